@@ -189,3 +189,39 @@ def fit_native_weights(native_scored: DataFrame, scorer: DataFrame) -> DataFrame
     w, loss = _solve_simplex_ls(g, b, float(r["yy"]))
     rmse = math.sqrt(max(loss, 0.0) / n)
     return spark.createDataFrame([(float(w[0]), float(w[1]), float(w[2]), n, rmse)], FIT_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+JOURNEY_CREDIT_CHECK_SQL = """
+WITH g AS (
+  SELECT n.conversion_id, count(*) AS n_sessions, sum(n.ihc) AS native_sum,
+         count(s.conv_id) AS scorer_rows, sum(s.ihc) AS scorer_sum
+  FROM native_scores n LEFT JOIN scorer_credit s
+    ON s.conv_id = n.conversion_id AND s.session_id = n.session_id
+  GROUP BY 1)
+SELECT *, coalesce(scorer_rows = n_sessions AND abs(scorer_sum - 1) <= 1e-6, false) AS complete FROM g
+"""
+
+SCORER_VS_NATIVE_SQL = """
+WITH c AS (SELECT DISTINCT conv_id FROM scorer_credit WHERE conv_id IN (SELECT conversion_id FROM jr)),
+sess AS (SELECT session_id, channel_name FROM clean_sessions WHERE channel_name IS NOT NULL),
+nat AS (SELECT s.channel_name, count(DISTINCT n.conv_id) AS n_conversions, sum(n.ihc) AS native_ihc
+        FROM native_credit n JOIN sess s USING (session_id) WHERE n.conv_id IN (SELECT conv_id FROM c) GROUP BY 1),
+sco AS (SELECT s.channel_name, sum(a.ihc) AS scorer_ihc
+        FROM scorer_credit a JOIN sess s USING (session_id) WHERE a.conv_id IN (SELECT conv_id FROM c) GROUP BY 1)
+SELECT channel_name, coalesce(n_conversions, 0) AS n_conversions,
+       coalesce(native_ihc, 0.0) AS native_ihc, coalesce(scorer_ihc, 0.0) AS scorer_ihc,
+       coalesce(scorer_ihc, 0.0) - coalesce(native_ihc, 0.0) AS diff
+FROM nat FULL OUTER JOIN sco USING (channel_name)
+"""
+
+REVENUE_RECONCILIATION_SQL = """
+SELECT
+  (SELECT count(*) FROM clean_conversions WHERE conv_id IN (SELECT conversion_id FROM jr)) AS n_journeys,
+  (SELECT coalesce(sum(revenue), 0.0) FROM clean_conversions WHERE conv_id IN (SELECT conversion_id FROM jr)) AS journey_revenue,
+  (SELECT coalesce(sum(n.ihc * c.revenue), 0.0) FROM native_credit n JOIN clean_conversions c USING (conv_id)) AS native_attributed,
+  (SELECT count(*) FROM clean_conversions WHERE conv_id IN (SELECT conv_id FROM scorer_credit)) AS scorer_conversions,
+  (SELECT coalesce(sum(revenue), 0.0) FROM clean_conversions WHERE conv_id IN (SELECT conv_id FROM scorer_credit)) AS scorer_covered_revenue,
+  (SELECT coalesce(sum(a.ihc * c.revenue), 0.0) FROM scorer_credit a JOIN clean_conversions c USING (conv_id)) AS scorer_attributed
+"""

@@ -247,3 +247,58 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CLEAN_SESSIONS_SQL = "SELECT * FROM clean_sessions"
+
+CLEAN_CONVERSIONS_SQL = "SELECT * FROM clean_conversions"
+
+CLEAN_SESSION_COSTS_SQL = """
+SELECT k.session_id, k.cost, coalesce(k.cost, 0.0) AS cost_filled,
+       k.session_id IN (SELECT session_id FROM clean_sessions) AS known_session
+FROM distinct_costs k
+"""
+
+QUARANTINE_ROWS_SQL = """
+SELECT DISTINCT 'session_sources' AS table_name, session_id AS row_key,
+       'invalid_timestamp' AS reason, ts_text AS raw
+FROM ts_sessions WHERE event_ts IS NULL
+UNION ALL
+SELECT DISTINCT 'conversions', conv_id, 'invalid_timestamp', ts_text
+FROM ts_conversions WHERE conv_ts IS NULL
+UNION ALL
+SELECT DISTINCT 'scorer_responses', CAST(response_id AS VARCHAR), 'invalid_json', substr(body, 1, 200)
+FROM resp_parsed WHERE body IS NOT NULL AND NOT parse_ok
+"""
+
+ORPHAN_SESSION_COSTS_SQL = """
+SELECT k.session_id, k.cost,
+       CASE WHEN k.session_id IN (SELECT session_id FROM session_sources)
+            THEN 'invalid_session' ELSE 'unknown_session' END AS reason
+FROM distinct_costs k
+WHERE k.session_id NOT IN (SELECT session_id FROM clean_sessions)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT table_name, rule, CAST(n AS BIGINT) AS n_violations FROM (
+  SELECT 'session_sources' AS table_name, 'primary_key' AS rule, count(*) - count(DISTINCT session_id) AS n FROM session_sources
+  UNION ALL SELECT 'session_sources', 'not_null:session_id', count(*) FILTER (WHERE session_id IS NULL) FROM session_sources
+  UNION ALL SELECT 'session_sources', 'not_null:user_id', count(*) FILTER (WHERE user_id IS NULL) FROM session_sources
+  UNION ALL SELECT 'session_sources', 'not_null:event_date', count(*) FILTER (WHERE event_date IS NULL) FROM session_sources
+  UNION ALL SELECT 'session_sources', 'not_null:event_time', count(*) FILTER (WHERE event_time IS NULL) FROM session_sources
+  UNION ALL SELECT 'session_sources', 'not_null:channel_name', count(*) FILTER (WHERE channel_name IS NULL) FROM session_sources
+  UNION ALL SELECT 'session_sources', 'not_null:holder_engagement', count(*) FILTER (WHERE holder_engagement IS NULL) FROM session_sources
+  UNION ALL SELECT 'session_sources', 'not_null:closer_engagement', count(*) FILTER (WHERE closer_engagement IS NULL) FROM session_sources
+  UNION ALL SELECT 'session_sources', 'not_null:impression_interaction', count(*) FILTER (WHERE impression_interaction IS NULL) FROM session_sources
+  UNION ALL SELECT 'conversions', 'primary_key', count(*) - count(DISTINCT conv_id) FROM conversions
+  UNION ALL SELECT 'conversions', 'not_null:conv_id', count(*) FILTER (WHERE conv_id IS NULL) FROM conversions
+  UNION ALL SELECT 'conversions', 'not_null:user_id', count(*) FILTER (WHERE user_id IS NULL) FROM conversions
+  UNION ALL SELECT 'conversions', 'not_null:conv_date', count(*) FILTER (WHERE conv_date IS NULL) FROM conversions
+  UNION ALL SELECT 'conversions', 'not_null:conv_time', count(*) FILTER (WHERE conv_time IS NULL) FROM conversions
+  UNION ALL SELECT 'conversions', 'not_null:revenue', count(*) FILTER (WHERE revenue IS NULL) FROM conversions
+  UNION ALL SELECT 'session_costs', 'primary_key', count(*) - count(DISTINCT session_id) FROM session_costs
+  UNION ALL SELECT 'session_costs', 'not_null:session_id', count(*) FILTER (WHERE session_id IS NULL) FROM session_costs
+)
+"""

@@ -357,3 +357,131 @@ def conversions_without_journey(sessions_clean: DataFrame, conversions_clean: Da
         .otherwise(F.lit("all_sessions_later"))
         .alias("reason"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+JOURNEY_STATISTICS_SQL = """
+SELECT conversion_id, list_sort(list(DISTINCT session_id)) AS session_ids,
+       count(DISTINCT session_id) AS num_unique_sessions
+FROM jr GROUP BY conversion_id
+"""
+
+JOURNEY_LENGTH_HISTOGRAM_SQL = """
+WITH len AS (SELECT conversion_id, count(DISTINCT session_id) AS l FROM jr GROUP BY 1),
+b AS (SELECT CASE WHEN min(l) = max(l) THEN min(l) - 0.5 ELSE min(l) END AS lo,
+             CASE WHEN min(l) = max(l) THEN max(l) + 0.5 ELSE max(l) END AS hi
+      FROM len HAVING count(*) > 0),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, lo, hi FROM b, range(10) t(i))
+SELECT bins.bin, lo + bin * (hi - lo) / 10 AS bin_lo, lo + (bin + 1) * (hi - lo) / 10 AS bin_hi,
+       CAST((SELECT count(*) FROM len, b
+             WHERE least(floor((l - b.lo) * 10 / (b.hi - b.lo)), 9) = bins.bin) AS BIGINT) AS n
+FROM bins
+"""
+
+JOURNEY_FUNNEL_SQL = """
+SELECT * FROM (VALUES
+  (1, 'sessions', (SELECT count(*) FROM clean_sessions)),
+  (2, 'conversions', (SELECT count(*) FROM clean_conversions)),
+  (3, 'joined_pairs', (SELECT count(*) FROM clean_sessions s JOIN clean_conversions c USING (user_id))),
+  (4, 'journey_rows', (SELECT count(*) FROM jr)),
+  (5, 'journeys', (SELECT count(DISTINCT conversion_id) FROM jr)),
+  (6, 'flagged_rows', (SELECT count(*) FROM jr WHERE conversion = 1))
+) t(stage_no, stage, n_rows)
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT session_id, channel_label, holder_engagement, closer_engagement, impression_interaction,
+       conversion_id, conversion, "timestamp"
+FROM jr ORDER BY conversion_id, session_id LIMIT 5
+"""
+
+CONVERSION_FLAG_ANOMALIES_SQL = """
+SELECT conversion_id, count(*) AS n_sessions, count(*) FILTER (WHERE conversion = 1) AS n_flagged,
+       CASE WHEN count(*) FILTER (WHERE conversion = 1) = 0 THEN 'none' ELSE 'several' END AS kind
+FROM jr GROUP BY conversion_id HAVING count(*) FILTER (WHERE conversion = 1) <> 1
+"""
+
+SHARED_SESSIONS_SQL = """
+SELECT session_id, count(DISTINCT conversion_id) AS n_journeys,
+       min(conversion_id) AS first_conversion_id, max(conversion_id) AS last_conversion_id
+FROM jr GROUP BY session_id HAVING count(DISTINCT conversion_id) >= 2
+"""
+
+TIME_TO_CONVERSION_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY event_ts, session_id) AS a,
+            row_number() OVER (PARTITION BY conversion_id ORDER BY event_ts DESC, session_id DESC) AS z
+  FROM jr)
+SELECT conversion_id, count(*) AS n_sessions,
+       max(CASE WHEN a = 1 THEN channel_label END) AS first_channel,
+       max(CASE WHEN z = 1 THEN channel_label END) AS last_channel,
+       CAST(date_diff('second', min(event_ts), max(conv_ts)) AS BIGINT) AS seconds_to_conversion,
+       count(DISTINCT channel_label) AS n_channels
+FROM o GROUP BY conversion_id
+"""
+
+CHANNEL_PATH_FREQUENCIES_SQL = """
+WITH p AS (
+  SELECT conversion_id,
+         string_agg(coalesce(channel_label, '(none)'), ' > ' ORDER BY event_ts, session_id) AS path,
+         CAST(count(*) AS INTEGER) AS n_steps, any_value(revenue) AS revenue
+  FROM jr GROUP BY conversion_id)
+SELECT path, n_steps, count(*) AS n_journeys, coalesce(sum(revenue), 0.0) AS revenue
+FROM p GROUP BY path, n_steps
+"""
+
+CHANNEL_COOCCURRENCE_SQL = """
+WITH l AS (SELECT DISTINCT conversion_id, channel_label FROM jr WHERE channel_label IS NOT NULL)
+SELECT a.channel_label AS channel_a, b.channel_label AS channel_b, count(*) AS n_journeys
+FROM l a JOIN l b ON a.conversion_id = b.conversion_id AND a.channel_label < b.channel_label
+GROUP BY 1, 2
+"""
+
+ASSISTED_CONVERSIONS_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY event_ts, session_id) AS a,
+            row_number() OVER (PARTITION BY conversion_id ORDER BY event_ts DESC, session_id DESC) AS z
+  FROM jr),
+ends AS (
+  SELECT conversion_id, max(CASE WHEN a = 1 THEN channel_label END) AS first_l,
+         max(CASE WHEN z = 1 THEN channel_label END) AS last_l, any_value(revenue) AS revenue
+  FROM o GROUP BY 1),
+l AS (SELECT DISTINCT conversion_id, channel_label FROM jr WHERE channel_label IS NOT NULL)
+SELECT l.channel_label, count(*) AS n_journeys,
+       count(*) FILTER (WHERE e.first_l = l.channel_label) AS first_touch,
+       count(*) FILTER (WHERE e.last_l = l.channel_label) AS last_touch,
+       count(*) FILTER (WHERE e.last_l IS NULL OR e.last_l <> l.channel_label) AS assisted,
+       coalesce(sum(e.revenue) FILTER (WHERE e.last_l = l.channel_label), 0.0) AS last_touch_revenue
+FROM l JOIN ends e USING (conversion_id) GROUP BY 1
+"""
+
+CONVERSIONS_WITHOUT_JOURNEY_SQL = """
+SELECT c.conv_id, c.user_id, c.revenue,
+       CASE WHEN c.user_id IN (SELECT user_id FROM clean_sessions) THEN 'all_sessions_later'
+            ELSE 'no_sessions' END AS reason
+FROM clean_conversions c
+WHERE c.conv_id NOT IN (SELECT conversion_id FROM jr)
+"""
+
+TOP_USERS_BY_SESSIONS_SQL = """
+WITH u AS (SELECT user_id, count(*) AS n_sessions FROM clean_sessions GROUP BY 1),
+c AS (SELECT user_id, count(*) AS n_conversions FROM clean_conversions GROUP BY 1)
+SELECT user_id, n_sessions, coalesce(n_conversions, 0) AS n_conversions,
+       n_sessions * coalesce(n_conversions, 0) AS n_pairs,
+       n_sessions / (SELECT count(*) FROM clean_sessions) AS share,
+       CAST(row_number() OVER (ORDER BY n_sessions DESC, user_id) AS INTEGER) AS rank
+FROM u LEFT JOIN c USING (user_id)
+QUALIFY rank <= 20
+"""
+
+CHANNEL_TRAFFIC_SQL = """
+SELECT s.channel_name, s.event_date AS date, count(*) AS n_sessions, count(DISTINCT s.user_id) AS n_users,
+       count(*) FILTER (WHERE s.holder_engagement = 1) AS n_holder,
+       count(*) FILTER (WHERE s.closer_engagement = 1) AS n_closer,
+       count(*) FILTER (WHERE s.impression_interaction = 1) AS n_impression,
+       count(*) FILTER (WHERE s.session_id IN (SELECT session_id FROM distinct_costs)) AS n_costed,
+       count(*) FILTER (WHERE s.session_id IN (SELECT session_id FROM distinct_costs WHERE cost IS NULL)
+                          AND s.session_id NOT IN (SELECT session_id FROM distinct_costs WHERE cost IS NOT NULL)) AS n_null_cost
+FROM clean_sessions s GROUP BY ALL
+"""

@@ -179,3 +179,34 @@ def join_split_date_time(
         "event_date",
         "event_time",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CUSTOMER_JOURNEYS_SQL = """
+SELECT session_id, channel_label, holder_engagement, closer_engagement, impression_interaction,
+       conversion_id, conversion, "timestamp"
+FROM jr
+"""
+
+LOOKBACK_JOURNEYS_SQL = """
+SELECT session_id, channel_label, holder_engagement, closer_engagement, impression_interaction,
+       conversion_id, conversion, "timestamp"
+FROM jr WHERE event_ts >= TIMESTAMP '2026-06-15 00:00:00' - INTERVAL 7 DAY
+"""
+
+EXTRACT_SESSION_CONVERSION_PAIRS_SQL = """
+SELECT s.session_id, s.user_id, s.channel_name, s.holder_engagement, s.closer_engagement,
+       s.impression_interaction, c.conv_id, c.revenue,
+       CAST(epoch_ms(s.event_ts) AS BIGINT) AS event_datetime,
+       CAST(epoch_ms(c.conv_ts) AS BIGINT) AS conv_datetime
+FROM clean_sessions s JOIN clean_conversions c USING (user_id)
+"""
+
+JOIN_SPLIT_DATE_TIME_SQL = """
+SELECT c.conv_id AS conversion_id, s.session_id, s.channel_name AS channel_label,
+       s.holder_engagement, s.closer_engagement, c.conv_date, c.conv_time, s.event_date, s.event_time
+FROM (SELECT DISTINCT * FROM session_sources) s
+JOIN (SELECT DISTINCT * FROM conversions) c
+  ON s.user_id = c.user_id AND s.event_date <= c.conv_date AND s.event_time <= c.conv_time
+"""

@@ -109,3 +109,12 @@ def attribution_native(journeys: DataFrame, weights: RuleWeights = RuleWeights()
     return score_journeys(journeys, weights, skew).select(
         F.col("conversion_id").alias("conv_id"), "session_id", "ihc"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+SCORE_JOURNEYS_SQL = """
+SELECT conversion_id, session_id, initializer, holder, closer, ihc FROM native_scores
+"""
+
+ATTRIBUTION_NATIVE_SQL = "SELECT * FROM native_credit"

@@ -18,7 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions.expressions import monday_of, ratio_or_zero, round_half_even
+from touchcredit.functions.expressions import (
+    monday_of,
+    ratio_or_zero,
+    round_units,
+    stable_sum,
+    units_to_double,
+)
 from touchcredit.operators.cleaning import distinct_conversions, distinct_costs
 
 REPORT_COLUMNS = ["channel_name", "date", "cost", "ihc", "ihc_revenue"]
@@ -73,7 +79,7 @@ def channel_daily_cost(sessions_clean: DataFrame, costs: DataFrame) -> DataFrame
     return (
         session_cost_rows(reported_sessions(sessions_clean), costs)
         .groupBy("channel_name", F.col("event_date").alias("date"))
-        .agg(F.sum("cost").alias("cost"))
+        .agg(units_to_double(stable_sum("cost")).alias("cost"))
     )
 
 
@@ -81,7 +87,7 @@ def channel_daily_credit(sessions_clean: DataFrame, credit: DataFrame) -> DataFr
     """Unrounded fractional orders per (channel_name, session date)."""
     rows = credit.select("session_id", "ihc").join(reported_sessions(sessions_clean), "session_id")
     return rows.groupBy("channel_name", F.col("event_date").alias("date")).agg(
-        F.coalesce(F.sum("ihc"), F.lit(0.0)).alias("ihc")
+        F.coalesce(units_to_double(stable_sum("ihc")), F.lit(0.0)).alias("ihc")
     )
 
 
@@ -92,7 +98,7 @@ def channel_daily_revenue(
     credit without a matching conversion drops out."""
     rows = credit_rows(reported_sessions(sessions_clean), credit, conversions, inner_revenue=True)
     return rows.groupBy("channel_name", F.col("event_date").alias("date")).agg(
-        F.coalesce(F.sum("ihc_revenue"), F.lit(0.0)).alias("ihc_revenue")
+        F.coalesce(units_to_double(stable_sum("ihc_revenue")), F.lit(0.0)).alias("ihc_revenue")
     )
 
 
@@ -105,7 +111,7 @@ def measure_sums(
     credit_keys: list[Column] | None = None,
     credit_needs_conversion: bool = False,
 ) -> DataFrame:
-    """Unrounded cost, ihc and ihc_revenue per group.
+    """Cost, ihc and ihc_revenue per group, as sums in 1e-9 units.
 
     ``cost_keys`` are expressions over (channel_name, event_date) naming the
     groups; ``credit_keys`` (default the same) may also use conv_date. A
@@ -114,30 +120,31 @@ def measure_sums(
     """
     credit_keys = credit_keys or cost_keys
     sess = reported_sessions(sessions_clean)
-    cost_g = session_cost_rows(sess, costs).groupBy(*cost_keys).agg(F.sum("cost").alias("cost"))
+    cost_g = session_cost_rows(sess, costs).groupBy(*cost_keys).agg(stable_sum("cost").alias("cost"))
     names = cost_g.columns[:-1]
     rows = credit_rows(sess, credit, conversions)
     if credit_needs_conversion:
         rows = rows.where("matched")
     credit_g = rows.groupBy(*credit_keys).agg(
-        F.sum("ihc").alias("ihc"), F.sum("ihc_revenue").alias("ihc_revenue")
+        stable_sum("ihc").alias("ihc"), stable_sum("ihc_revenue").alias("ihc_revenue")
     )
     credit_g = credit_g.toDF(*names, "ihc", "ihc_revenue")
+    zero = F.lit(0).cast("decimal(38,0)")
     return cost_g.join(credit_g, names, "full").select(
         *names,
         "cost",
-        F.coalesce(F.col("ihc"), F.lit(0.0)).alias("ihc"),
-        F.coalesce(F.col("ihc_revenue"), F.lit(0.0)).alias("ihc_revenue"),
+        F.coalesce(F.col("ihc"), zero).alias("ihc"),
+        F.coalesce(F.col("ihc_revenue"), zero).alias("ihc_revenue"),
     )
 
 
 def rounded_measures(sums: DataFrame, keys: list[str]) -> DataFrame:
-    """cost to 2 decimals, ihc and ihc_revenue to 3, half to even."""
+    """cost to 2 decimals, ihc and ihc_revenue to 3, half to even, exactly."""
     return sums.select(
         *keys,
-        round_half_even("cost", 2).alias("cost"),
-        round_half_even("ihc", 3).alias("ihc"),
-        round_half_even("ihc_revenue", 3).alias("ihc_revenue"),
+        round_units("cost", 2).alias("cost"),
+        round_units("ihc", 3).alias("ihc"),
+        round_units("ihc_revenue", 3).alias("ihc_revenue"),
     )
 
 
@@ -241,7 +248,112 @@ def channel_phase_credit(sessions_clean: DataFrame, normalized: DataFrame) -> Da
     rows = normalized.join(reported_sessions(sessions_clean), "session_id")
     return rows.groupBy("channel_name", F.col("event_date").alias("date")).agg(
         *[
-            F.coalesce(F.sum(m), F.lit(0.0)).alias(m)
+            F.coalesce(units_to_double(stable_sum(m)), F.lit(0.0)).alias(m)
             for m in ["initializer", "holder", "closer", "ihc"]
         ]
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _round_sql(x: str, digits: int) -> str:
+    return f"CAST(round_even({x}, {digits}) AS DOUBLE)"
+
+
+def _round_double_sql(x: str, digits: int) -> str:
+    return f"(round_even(({x}) * {10**digits}, 0) / {10**digits})"
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    r = f"(CASE WHEN {den} IS NULL OR {num} IS NULL OR {den} = 0 THEN NULL ELSE {num} / {den} END)"
+    return f"coalesce(CASE WHEN isfinite({r}) THEN {_round_double_sql(r, 3)} END, 0.0)"
+
+
+def _report_sql(credit: str, cost_keys: str, credit_keys: str, names: str, need_conv: bool = False) -> str:
+    """Reference SQL of a rounded channel report with KPIs.
+
+    ``cost_keys`` / ``credit_keys`` are select lists producing the group
+    columns ``names`` from the session (and conversion) columns.
+    """
+    conv_filter = "WHERE c.conv_id IS NOT NULL" if need_conv else ""
+    return f"""
+WITH sess AS (SELECT session_id, channel_name, event_date FROM clean_sessions WHERE channel_name IS NOT NULL),
+cost_g AS (
+  SELECT {cost_keys}, sum(CAST(coalesce(k.cost, 0.0) AS DECIMAL(38,9))) AS cost
+  FROM sess s JOIN distinct_costs k USING (session_id) GROUP BY ALL
+),
+credit_g AS (
+  SELECT {credit_keys}, sum(CAST(a.ihc AS DECIMAL(38,9))) AS ihc,
+         sum(CAST(a.ihc * c.revenue AS DECIMAL(38,9))) AS ihc_revenue
+  FROM {credit} a JOIN sess s USING (session_id)
+  LEFT JOIN distinct_conversions c ON c.conv_id = a.conv_id
+  {conv_filter}
+  GROUP BY ALL
+),
+sums AS (
+  SELECT {names}, cost, coalesce(ihc, 0) AS ihc, coalesce(ihc_revenue, 0) AS ihc_revenue
+  FROM cost_g FULL OUTER JOIN credit_g USING ({names})
+),
+rounded AS (
+  SELECT {names}, {_round_sql('cost', 2)} AS cost, {_round_sql('ihc', 3)} AS ihc,
+         {_round_sql('ihc_revenue', 3)} AS ihc_revenue FROM sums
+)
+SELECT *, {_ratio_sql('cost', 'ihc')} AS CPO, {_ratio_sql('ihc_revenue', 'cost')} AS ROAS FROM rounded
+"""
+
+
+_DAY = ("s.channel_name, s.event_date AS date", "s.channel_name, s.event_date AS date", "channel_name, date")
+
+CHANNEL_KPIS_SQL = _report_sql("scorer_credit", *_DAY)
+CHANNEL_REPORTING_SQL = (
+    "SELECT channel_name, date, cost, ihc, ihc_revenue FROM (" + CHANNEL_KPIS_SQL + ")"
+)
+CHANNEL_REPORT_NATIVE_SQL = _report_sql("native_credit", *_DAY)
+CHANNEL_TOTALS_SQL = _report_sql("scorer_credit", "s.channel_name", "s.channel_name", "channel_name")
+DAILY_TOTALS_SQL = _report_sql("scorer_credit", "s.event_date AS date", "s.event_date AS date", "date")
+CHANNEL_WEEKLY_KPIS_SQL = _report_sql(
+    "scorer_credit",
+    "s.channel_name, strftime(date_trunc('week', CAST(s.event_date AS DATE)), '%Y-%m-%d') AS week_start",
+    "s.channel_name, strftime(date_trunc('week', CAST(s.event_date AS DATE)), '%Y-%m-%d') AS week_start",
+    "channel_name, week_start",
+)
+REPORT_BY_CONVERSION_DATE_SQL = _report_sql(
+    "scorer_credit",
+    "s.channel_name, s.event_date AS date",
+    "s.channel_name, c.conv_date AS date",
+    "channel_name, date",
+    need_conv=True,
+)
+
+TOP_CHANNELS_DAILY_SQL = f"""
+SELECT date, CAST(rank AS INTEGER) AS rank, channel_name, ihc_revenue, ROAS FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY ihc_revenue DESC, channel_name) AS rank
+  FROM ({CHANNEL_KPIS_SQL})) WHERE rank <= 3
+"""
+
+CHANNEL_DAILY_COST_SQL = """
+SELECT s.channel_name, s.event_date AS date, sum(coalesce(k.cost, 0.0)) AS cost
+FROM clean_sessions s JOIN distinct_costs k USING (session_id)
+WHERE s.channel_name IS NOT NULL GROUP BY ALL
+"""
+
+CHANNEL_DAILY_CREDIT_SQL = """
+SELECT s.channel_name, s.event_date AS date, coalesce(sum(a.ihc), 0.0) AS ihc
+FROM scorer_credit a JOIN clean_sessions s USING (session_id)
+WHERE s.channel_name IS NOT NULL GROUP BY ALL
+"""
+
+CHANNEL_DAILY_REVENUE_SQL = """
+SELECT s.channel_name, s.event_date AS date, coalesce(sum(a.ihc * c.revenue), 0.0) AS ihc_revenue
+FROM scorer_credit a JOIN clean_sessions s USING (session_id)
+JOIN distinct_conversions c ON c.conv_id = a.conv_id
+WHERE s.channel_name IS NOT NULL GROUP BY ALL
+"""
+
+CHANNEL_PHASE_CREDIT_SQL = """
+SELECT s.channel_name, s.event_date AS date,
+       coalesce(sum(n.initializer), 0.0) AS initializer, coalesce(sum(n.holder), 0.0) AS holder,
+       coalesce(sum(n.closer), 0.0) AS closer, coalesce(sum(n.ihc), 0.0) AS ihc
+FROM normalized_scores n JOIN clean_sessions s USING (session_id)
+WHERE s.channel_name IS NOT NULL GROUP BY ALL
+"""

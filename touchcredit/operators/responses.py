@@ -190,3 +190,64 @@ def merge_attribution(native: DataFrame, scorer: DataFrame) -> DataFrame:
     return kept.withColumn("source", F.lit("native")).unionByName(
         scorer.select("conv_id", "session_id", "ihc", F.lit("scorer").alias("source"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PARSE_RESPONSES_SQL = """
+SELECT response_id, batch_id, attempt, parse_ok,
+       CASE WHEN parse_ok THEN env_status ELSE status_code END AS status,
+       CASE WHEN parse_ok AND json_type(body, '$.value') = 'ARRAY'
+            THEN CAST(json_array_length(body, '$.value') AS INTEGER) END AS n_values,
+       CASE WHEN parse_ok AND json_type(body, '$.partialFailureErrors') IS NOT NULL
+             AND json_type(body, '$.partialFailureErrors') <> 'NULL'
+            THEN CAST(json_extract(body, '$.partialFailureErrors') AS VARCHAR) END AS errors_json,
+       coalesce(parse_ok AND env_status IN (200, 206), false) AS accepted
+FROM resp_status
+"""
+
+FLATTEN_RESPONSES_SQL = """
+SELECT response_id, batch_id, attempt, position, conversion_id, session_id,
+       initializer, holder, closer, ihc
+FROM flat_scores
+"""
+
+NORMALIZE_SCORES_SQL = "SELECT * FROM normalized_scores"
+
+ATTRIBUTION_FROM_RESPONSES_SQL = "SELECT * FROM scorer_credit"
+
+SCORING_AUDIT_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN parse_ok THEN env_status ELSE status_code END AS status,
+         parse_ok AND coalesce(env_status IN (200, 206), false) AS accepted,
+         CASE WHEN parse_ok AND json_type(body, '$.value') = 'ARRAY'
+              THEN json_array_length(body, '$.value') END AS n_values,
+         CASE WHEN parse_ok AND json_type(body, '$.partialFailureErrors') = 'ARRAY'
+              THEN json_array_length(body, '$.partialFailureErrors') ELSE 0 END AS n_err
+  FROM resp_status)
+SELECT batch_id, count(*) AS n_attempts, bool_or(accepted) AS accepted,
+       max(attempt) FILTER (WHERE accepted) AS accepted_attempt,
+       CAST(coalesce(arg_max(n_values, attempt) FILTER (WHERE accepted), 0) AS INTEGER) AS n_score_rows,
+       CAST(coalesce(arg_max(n_err, attempt) FILTER (WHERE accepted), 0) AS INTEGER) AS n_failed_journeys,
+       arg_max(status, attempt) AS last_status,
+       arg_max(error, attempt) FILTER (WHERE error IS NOT NULL) AS last_error
+FROM p GROUP BY batch_id
+"""
+
+RESUME_UNSCORED_JOURNEYS_SQL = """
+WITH r AS (
+  SELECT j.conversion_id, count(*) AS n_sessions, count(t.session_id) AS n_scored
+  FROM jr j LEFT JOIN (SELECT DISTINCT conversion_id, session_id FROM latest_scores) t
+    USING (conversion_id, session_id)
+  GROUP BY 1)
+SELECT conversion_id, n_sessions, n_scored,
+       CASE WHEN n_scored = 0 THEN 'missing' ELSE 'partial' END AS status
+FROM r WHERE n_scored < n_sessions
+"""
+
+MERGE_ATTRIBUTION_SQL = """
+SELECT conv_id, session_id, ihc, 'native' AS source FROM native_credit
+WHERE conv_id NOT IN (SELECT conv_id FROM scorer_credit)
+UNION ALL
+SELECT conv_id, session_id, ihc, 'scorer' AS source FROM scorer_credit
+"""
