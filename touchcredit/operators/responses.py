@@ -62,7 +62,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _exploded(responses: DataFrame, outer: bool) -> DataFrame:
+def exploded_score_rows(responses: DataFrame, outer: bool) -> DataFrame:
+    """Score rows of accepted responses with their attempt's keys. With
+    ``outer`` an accepted attempt with an empty value yields one marker row
+    (null position), so it can still win its batch."""
     accepted = parsed_responses(responses).where("accepted")
     elems = F.try_variant_get(F.col("__v"), "$.value", "array<variant>")
     explode = F.posexplode_outer if outer else F.posexplode
@@ -83,25 +86,24 @@ def _exploded(responses: DataFrame, outer: bool) -> DataFrame:
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """Every score row of every accepted response, retries included."""
-    return _exploded(responses, outer=False).drop("requested_at")
+    return exploded_score_rows(responses, outer=False).drop("requested_at")
 
 
-def chosen_score_rows(responses: DataFrame) -> DataFrame:
-    """Score rows of each batch's highest accepted attempt, one per pair.
+def choose_score_rows(rows: DataFrame) -> DataFrame:
+    """From exploded score rows, those of each batch's highest accepted
+    attempt, one per (conversion_id, session_id): the later requested_at wins.
 
-    A batch whose highest accepted attempt has an empty value contributes
-    nothing, even if an earlier attempt had rows; that is why the explode is
-    an outer one before the attempt is chosen. A (conversion_id, session_id)
-    pair still repeated keeps the row of the later requested_at.
+    A batch whose highest accepted attempt has an empty value (a marker row)
+    contributes nothing, even if an earlier attempt had rows.
     """
-    rows = _exploded(responses, outer=True)
     by_batch = Window.partitionBy("batch_id")
     top = (
         rows.withColumn("__top", F.max("attempt").over(by_batch))
         .where((F.col("attempt") == F.col("__top")) & F.col("position").isNotNull())
         .drop("__top")
     )
-    # Hash-partition by conversion_id once; both windows below reuse it.
+    # Hash-partition by conversion_id once; the pair window and the
+    # per-conversion window of normalize_score_rows both reuse it.
     top = top.repartition("conversion_id")
     latest = Window.partitionBy("conversion_id", "session_id").orderBy(
         F.col("requested_at").desc(), F.col("response_id").desc(), F.col("position").desc()
@@ -113,10 +115,14 @@ def chosen_score_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def normalize_scores(responses: DataFrame) -> DataFrame:
+def chosen_score_rows(responses: DataFrame) -> DataFrame:
+    """Score rows of each batch's highest accepted attempt, one per pair."""
+    return choose_score_rows(exploded_score_rows(responses, outer=True))
+
+
+def normalize_score_rows(rows: DataFrame) -> DataFrame:
     """Each measure divided by its sum within the conversion (null when the
-    sum is 0 or null), so a journey scored in pieces sums to 1 again."""
-    rows = chosen_score_rows(responses)
+    sum is 0 or null; null inputs stay null)."""
     by_conv = Window.partitionBy("conversion_id")
     return rows.select(
         "conversion_id",
@@ -125,6 +131,12 @@ def normalize_scores(responses: DataFrame) -> DataFrame:
     )
 
 
+def normalize_scores(responses: DataFrame) -> DataFrame:
+    """Scorer measures rescaled to sum to 1 within every conversion, so a
+    journey scored in pieces sums to 1 again."""
+    return normalize_score_rows(chosen_score_rows(responses))
+
+
 def attribution_from_responses(responses: DataFrame) -> DataFrame:
     """The attribution table (conv_id, session_id, ihc) from scorer credit."""
     return normalize_scores(responses).select(

@@ -1,6 +1,590 @@
-"""Placeholder replaced below."""
-STREAM_CONVERSION_REVENUE_SQL = "SELECT 1"
-def _todo(spark, tables_dir, output_dir=None):
-    raise NotImplementedError
-stream_clean_sessions = stream_conversion_revenue = stream_channel_daily_cost = stream_channel_traffic = _todo
-stream_customer_journeys = stream_attribution_from_responses = stream_scoring_audit = stream_channel_report_native = _todo
+"""Structured Streaming versions of the cleaning, journey, cost, traffic,
+audit and credit jobs.
+
+Every stream reads its tables with the declared schema, validates rows and
+drops repeats with a keyed ``dropDuplicates`` whose state keeps every key
+seen (no watermark), so a copy that arrives much later is still recognised
+and no row is ever dropped for being late. Streams that join two inputs use
+stream-stream joins without watermarks, so either side may arrive first.
+
+Results:
+
+- append-only outputs (clean sessions, journey rows, quarantine) go to
+  Parquet file sinks, which are exactly-once with the checkpoint;
+- aggregates run in update mode; each micro-batch's changed rows are
+  written to ``<table>/changes/batch=<id>`` by ``foreachBatch``. A replayed
+  micro-batch rewrites the same folder with the same rows, so restarts
+  neither lose nor repeat output. ``read_latest`` resolves the newest value
+  of every key, which is the current result table.
+
+Checkpoints live under the run folder, on the shared storage named by
+``spark.checkpoint.dir`` unless the caller passes another folder. The
+registered jobs process everything available (``availableNow``) and return
+the final result table; the same builders run continuously with any other
+trigger.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from touchcredit.functions.expressions import (
+    flag_is_one,
+    parse_timestamp,
+    ratio_or_zero,
+    round_units,
+    stable_sum,
+    timestamp_text,
+    units,
+    units_to_double,
+)
+from touchcredit.operators import responses as resp_ops
+from touchcredit.operators.cleaning import CONVERSION_COLUMNS, SESSION_COLUMNS
+from touchcredit.operators.journeys import JOURNEY_COLUMNS
+from touchcredit.sources.tables import INPUT_TABLES, JOURNEY_ROW, new_run_dir
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream: the folder's files named ``<name>*.parquet``
+    in arrival order, with the declared schema."""
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(tables_dir)
+
+
+def _run(queries) -> None:
+    """Start the given (name, DataStreamWriter) pairs, wait for all to finish
+    the available input, and raise the first failure."""
+    started = [w.start() for w in queries]
+    try:
+        for q in started:
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise RuntimeError(str(q.exception()))
+    finally:
+        for q in started:
+            if q.isActive:
+                q.stop()
+
+
+def _writer(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None):
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True}))
+
+
+def change_log_sink(path: str):
+    """foreachBatch function writing a micro-batch's changed rows to its own
+    folder; rewriting the same batch id replaces the folder (idempotent)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{path}/changes/batch={batch_id:012d}"
+        )
+
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The current table of a change log: the newest row of every key
+    (only changes of micro-batches before ``before`` when given)."""
+    log = spark.read.parquet(f"{path}/changes")
+    if before is not None:
+        log = log.where(F.col("__batch") < before)
+    w = Window.partitionBy(*keys).orderBy(F.col("__batch").desc())
+    return log.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "__batch", "batch")
+
+
+def _has_changes(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/changes")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def delta_sum_sink(path: str, keys: list[str], measures: list[str]):
+    """foreachBatch function for append-only contribution rows: the batch's
+    per-group sums are added to each group's value as of the previous
+    micro-batches and written as this batch's change. A replay reads the
+    same earlier state, so it writes the same change (idempotent). Keys
+    compare null-safely, so a null channel is its own group."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delta = batch.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+        if _has_changes(spark, path):
+            prev = read_latest(spark, path, keys, before=batch_id).select(
+                *[F.col(k).alias(f"__p_{k}") for k in keys], *[F.col(m).alias(f"__p_{m}") for m in measures]
+            )
+            cond = F.lit(True)
+            for k in keys:
+                cond = cond & F.col(k).eqNullSafe(F.col(f"__p_{k}"))
+            delta = delta.join(prev, cond, "left").select(
+                *keys,
+                *[(F.col(m) + F.coalesce(F.col(f"__p_{m}"), F.lit(0).cast(batch.schema[m].dataType))).alias(m)
+                  for m in measures],
+            )
+        delta.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{path}/changes/batch={batch_id:012d}"
+        )
+
+    return write
+
+
+def _valid_sessions(src: DataFrame) -> DataFrame:
+    ts = parse_timestamp("event_date", "event_time")
+    return src.select(*SESSION_COLUMNS, ts.alias("event_ts")).where(F.col("event_ts").isNotNull())
+
+
+def _valid_conversions(src: DataFrame) -> DataFrame:
+    ts = parse_timestamp("conv_date", "conv_time")
+    return src.select(*CONVERSION_COLUMNS, ts.alias("conv_ts")).where(F.col("conv_ts").isNotNull())
+
+
+def _session_quarantine(src: DataFrame) -> DataFrame:
+    return (
+        src.where(parse_timestamp("event_date", "event_time").isNull())
+        .select(
+            F.lit("session_sources").alias("table_name"),
+            F.col("session_id").alias("row_key"),
+            F.lit("invalid_timestamp").alias("reason"),
+            timestamp_text("event_date", "event_time").alias("raw"),
+        )
+        .dropDuplicates(["table_name", "row_key", "reason"])
+    )
+
+
+def _conversion_quarantine(src: DataFrame) -> DataFrame:
+    return (
+        src.where(parse_timestamp("conv_date", "conv_time").isNull())
+        .select(
+            F.lit("conversions").alias("table_name"),
+            F.col("conv_id").alias("row_key"),
+            F.lit("invalid_timestamp").alias("reason"),
+            timestamp_text("conv_date", "conv_time").alias("raw"),
+        )
+        .dropDuplicates(["table_name", "row_key", "reason"])
+    )
+
+
+def _out(spark: SparkSession, label: str, output_dir: str | None) -> str:
+    return output_dir.rstrip("/") if output_dir else new_run_dir(spark, label)
+
+
+# ---------------------------------------------------------------- sessions
+
+def stream_clean_sessions(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Clean sessions appended to a table as they stream in; each session_id
+    once, invalid rows to the quarantine table."""
+    out = _out(spark, "stream_clean_sessions", output_dir)
+    src = table_stream(spark, tables_dir, "session_sources", max_files_per_trigger)
+    clean = _valid_sessions(src).dropDuplicates(["session_id"])
+    _run(
+        [
+            _writer(clean, "append", f"{out}/_checkpoints/clean", trigger).format("parquet").option(
+                "path", f"{out}/session_sources_clean"
+            ),
+            _writer(_session_quarantine(src), "append", f"{out}/_checkpoints/quarantine", trigger)
+            .format("parquet")
+            .option("path", f"{out}/quarantine"),
+        ]
+    )
+    return spark.read.parquet(f"{out}/session_sources_clean")
+
+
+def stream_conversion_revenue(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Running orders and revenue per conversion date, each conv_id once."""
+    out = _out(spark, "stream_conversion_revenue", output_dir)
+    src = table_stream(spark, tables_dir, "conversions", max_files_per_trigger)
+    per_day = (
+        _valid_conversions(src)
+        .dropDuplicates(["conv_id"])
+        .groupBy(F.col("conv_date").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_conversions"),
+            stable_sum("revenue").alias("__revenue"),
+            F.count_if(F.col("revenue").isNull()).alias("n_null_revenue"),
+        )
+    )
+    _run([_writer(per_day, "update", f"{out}/_checkpoints/agg", trigger).foreachBatch(change_log_sink(f"{out}/result"))])
+    return read_latest(spark, f"{out}/result", ["date"]).select(
+        "date",
+        "n_conversions",
+        F.coalesce(units_to_double("__revenue"), F.lit(0.0)).alias("revenue"),
+        "n_null_revenue",
+    )
+
+
+STREAM_CONVERSION_REVENUE_SQL = """
+SELECT conv_date AS date, count(*) AS n_conversions, coalesce(sum(revenue), 0.0) AS revenue,
+       count(*) FILTER (WHERE revenue IS NULL) AS n_null_revenue
+FROM clean_conversions GROUP BY conv_date
+"""
+
+
+# ---------------------------------------------------------------- costs and traffic
+
+def _costed_sessions(sessions: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each valid session with a cost row, once, whichever arrived first."""
+    s = _valid_sessions(sessions).dropDuplicates(["session_id"])
+    c = costs.select("session_id", "cost").dropDuplicates(["session_id"])
+    return s.join(c, "session_id")
+
+
+def stream_channel_daily_cost(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Per-channel daily cost kept current while sessions and cost rows stream in."""
+    out = _out(spark, "stream_channel_daily_cost", output_dir)
+    joined = _costed_sessions(
+        table_stream(spark, tables_dir, "session_sources", max_files_per_trigger),
+        table_stream(spark, tables_dir, "session_costs", max_files_per_trigger),
+    ).where(F.col("channel_name").isNotNull())
+    contributions = joined.select(
+        "channel_name", F.col("event_date").alias("date"), units(F.coalesce(F.col("cost"), F.lit(0.0))).alias("__cost")
+    )
+    _run(
+        [
+            _writer(contributions, "append", f"{out}/_checkpoints/agg", trigger).foreachBatch(
+                delta_sum_sink(f"{out}/result", ["channel_name", "date"], ["__cost"])
+            )
+        ]
+    )
+    return read_latest(spark, f"{out}/result", ["channel_name", "date"]).select(
+        "channel_name", "date", units_to_double("__cost").alias("cost")
+    )
+
+
+TRAFFIC_MEASURES = ["n_sessions", "n_users", "n_holder", "n_closer", "n_impression", "n_costed", "n_null_cost"]
+
+
+def stream_channel_traffic(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Live per-channel daily traffic counts.
+
+    Three append-only contribution streams are unioned and summed per
+    (channel, date): each new session (its flags), each new (channel, date,
+    user) triple (distinct users, exact), and each session whose cost row has
+    met it (costed, null cost).
+    """
+    out = _out(spark, "stream_channel_traffic", output_dir)
+    sessions = table_stream(spark, tables_dir, "session_sources", max_files_per_trigger)
+    costs = table_stream(spark, tables_dir, "session_costs", max_files_per_trigger)
+    valid = _valid_sessions(sessions)
+
+    def contribution(df, **values):
+        cols = [F.col("channel_name"), F.col("event_date").alias("date")]
+        for m in TRAFFIC_MEASURES:
+            cols.append((values.get(m, F.lit(0))).cast("bigint").alias(m))
+        return df.select(*cols)
+
+    per_session = contribution(
+        valid.dropDuplicates(["session_id"]),
+        n_sessions=F.lit(1),
+        n_holder=flag_is_one("holder_engagement"),
+        n_closer=flag_is_one("closer_engagement"),
+        n_impression=flag_is_one("impression_interaction"),
+    )
+    per_user = contribution(valid.dropDuplicates(["channel_name", "event_date", "user_id"]), n_users=F.lit(1))
+    per_cost = contribution(
+        _costed_sessions(sessions, costs),
+        n_costed=F.lit(1),
+        n_null_cost=F.when(F.col("cost").isNull(), F.lit(1)).otherwise(F.lit(0)),
+    )
+    contributions = per_session.unionByName(per_user).unionByName(per_cost)
+    _run(
+        [
+            _writer(contributions, "append", f"{out}/_checkpoints/agg", trigger).foreachBatch(
+                delta_sum_sink(f"{out}/result", ["channel_name", "date"], TRAFFIC_MEASURES)
+            )
+        ]
+    )
+    return read_latest(spark, f"{out}/result", ["channel_name", "date"]).select(
+        "channel_name", "date", *TRAFFIC_MEASURES
+    )
+
+
+# ---------------------------------------------------------------- journeys
+
+def journey_row_stream(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Journey rows from two streams: each (conversion, session) pair once,
+    emitted when the second of the two arrives, with no time limit between."""
+    s = _valid_sessions(sessions).dropDuplicates(["session_id"]).select(
+        "session_id",
+        F.col("user_id").alias("s_user"),
+        F.col("channel_name").alias("channel_label"),
+        "holder_engagement",
+        "closer_engagement",
+        "impression_interaction",
+        "event_ts",
+        "event_date",
+        F.concat("event_date", F.lit(" "), "event_time").alias("timestamp"),
+    )
+    c = _valid_conversions(conversions).dropDuplicates(["conv_id"]).select(
+        F.col("conv_id").alias("conversion_id"), F.col("user_id").alias("c_user"), "conv_ts", "conv_date"
+    )
+    pairs = s.join(c, (F.col("s_user") == F.col("c_user")) & (F.col("event_ts") <= F.col("conv_ts")))
+    return pairs.select(
+        "session_id",
+        "channel_label",
+        "holder_engagement",
+        "closer_engagement",
+        "impression_interaction",
+        "conversion_id",
+        (F.col("event_ts") == F.col("conv_ts")).cast("int").alias("conversion"),
+        "timestamp",
+        F.col("s_user").alias("user_id"),
+        "event_ts",
+        "conv_ts",
+        "event_date",
+        "conv_date",
+    )
+
+
+def stream_customer_journeys(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Journey rows appended to a table as sessions and conversions stream in."""
+    out = _out(spark, "stream_customer_journeys", output_dir)
+    sessions = table_stream(spark, tables_dir, "session_sources", max_files_per_trigger)
+    conversions = table_stream(spark, tables_dir, "conversions", max_files_per_trigger)
+    rows = journey_row_stream(sessions, conversions).select(*JOURNEY_COLUMNS)
+    _run(
+        [
+            _writer(rows, "append", f"{out}/_checkpoints/journeys", trigger).format("parquet").option(
+                "path", f"{out}/journeys"
+            ),
+            _writer(_session_quarantine(sessions), "append", f"{out}/_checkpoints/q_sessions", trigger)
+            .format("parquet")
+            .option("path", f"{out}/quarantine_sessions"),
+            _writer(_conversion_quarantine(conversions), "append", f"{out}/_checkpoints/q_conversions", trigger)
+            .format("parquet")
+            .option("path", f"{out}/quarantine_conversions"),
+        ]
+    )
+    return spark.read.schema(JOURNEY_ROW).parquet(f"{out}/journeys")
+
+
+# ---------------------------------------------------------------- scorer responses
+
+AUDIT_COLUMNS = [
+    "batch_id",
+    "n_attempts",
+    "accepted",
+    "accepted_attempt",
+    "n_score_rows",
+    "n_failed_journeys",
+    "last_status",
+    "last_error",
+]
+
+
+def audit_aggregate(parsed: DataFrame) -> DataFrame:
+    """Per-batch audit as an aggregate that a repeated response row cannot
+    change: attempts are counted as distinct response ids, the rest are
+    maxima."""
+    acc_attempt = F.when(F.col("accepted"), F.col("attempt"))
+    err_attempt = F.when(F.col("error").isNotNull(), F.col("attempt"))
+    return parsed.groupBy("batch_id").agg(
+        F.size(F.collect_set("response_id")).cast("bigint").alias("n_attempts"),
+        F.bool_or("accepted").alias("accepted"),
+        F.max(acc_attempt).alias("accepted_attempt"),
+        F.coalesce(F.max_by(F.col("n_values"), acc_attempt), F.lit(0)).cast("int").alias("n_score_rows"),
+        F.coalesce(F.max_by(F.col("n_failed_journeys"), acc_attempt), F.lit(0)).cast("int").alias("n_failed_journeys"),
+        F.max_by(F.col("status"), F.col("attempt")).cast("int").alias("last_status"),
+        F.max_by(F.col("error"), err_attempt).alias("last_error"),
+    )
+
+
+def stream_scoring_audit(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each request batch's attempts and outcome, updated as responses stream in."""
+    out = _out(spark, "stream_scoring_audit", output_dir)
+    parsed = resp_ops.parsed_responses(
+        table_stream(spark, tables_dir, "scorer_responses", max_files_per_trigger)
+    ).drop("__v", "body")
+    agg = audit_aggregate(parsed)
+    _run([_writer(agg, "update", f"{out}/_checkpoints/agg", trigger).foreachBatch(change_log_sink(f"{out}/result"))])
+    return read_latest(spark, f"{out}/result", ["batch_id"]).select(*AUDIT_COLUMNS)
+
+
+def _attribution_upsert(out: str):
+    """foreachBatch step of the scorer credit stream.
+
+    The micro-batch's score rows (with a marker row for an accepted attempt
+    with no rows) are added to the score-row store, idempotently per batch
+    id. The conversions touched by the request batches of this micro-batch
+    are then re-derived from the store: each touched batch's highest accepted
+    attempt, the latest row per pair and the per-conversion rescale, and
+    their credit is written as this micro-batch's change (a conversion left
+    with no rows is written as a tombstone).
+    """
+    store = f"{out}/score_rows"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id:012d}")
+        rows = spark.read.parquet(store).drop("batch")
+        rows = rows.dropDuplicates(["response_id", "position"])
+        touched_batches = batch.select("batch_id").distinct()
+        touched_convs = (
+            rows.join(touched_batches, "batch_id", "left_semi")
+            .where(F.col("conversion_id").isNotNull())
+            .select("conversion_id")
+            .distinct()
+        )
+        related = rows.join(
+            rows.join(touched_convs, "conversion_id", "left_semi").select("batch_id").distinct(),
+            "batch_id",
+            "left_semi",
+        )
+        credit = resp_ops.normalize_score_rows(resp_ops.choose_score_rows(related)).join(
+            touched_convs, "conversion_id", "left_semi"
+        )
+        current = credit.select(
+            F.col("conversion_id").alias("conv_id"), "session_id", "ihc", F.lit(False).alias("__tombstone")
+        )
+        gone = (
+            touched_convs.join(credit.select("conversion_id").distinct(), "conversion_id", "left_anti")
+            .select(
+                F.col("conversion_id").alias("conv_id"),
+                F.lit(None).cast("string").alias("session_id"),
+                F.lit(None).cast("double").alias("ihc"),
+                F.lit(True).alias("__tombstone"),
+            )
+        )
+        current.unionByName(gone).withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/attribution_customer_journey/changes/batch={batch_id:012d}")
+
+    return step
+
+
+def stream_attribution_from_responses(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The scorer attribution table kept current as responses stream in; a
+    later accepted attempt of a batch replaces the earlier one's credit and
+    split journeys are rescaled over all their pieces."""
+    out = _out(spark, "stream_attribution", output_dir)
+    src = table_stream(spark, tables_dir, "scorer_responses", max_files_per_trigger)
+    rows = resp_ops.exploded_score_rows(src, outer=True)
+    _run([_writer(rows, "append", f"{out}/_checkpoints/scores", trigger).foreachBatch(_attribution_upsert(out))])
+    log = spark.read.parquet(f"{out}/attribution_customer_journey/changes")
+    newest = Window.partitionBy("conv_id")
+    return (
+        log.withColumn("__last", F.max("__batch").over(newest))
+        .where((F.col("__batch") == F.col("__last")) & ~F.col("__tombstone"))
+        .select("conv_id", "session_id", "ihc")
+    )
+
+
+# ---------------------------------------------------------------- native report
+
+def _native_credit_upsert(out: str):
+    """foreachBatch step of the native report stream: new journey rows go to
+    the journey store (idempotently per batch id), then the native credit of
+    every conversion they touch is recomputed from the store, because a new
+    earlier session changes the whole journey's credit."""
+    store = f"{out}/journey_rows"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        from touchcredit.operators.native_scoring import score_journeys
+
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id:012d}")
+        touched = batch.select("conversion_id").distinct()
+        journey = spark.read.parquet(store).drop("batch").join(touched, "conversion_id", "left_semi")
+        scored = score_journeys(journey).select(
+            F.col("conversion_id").alias("conv_id"),
+            "session_id",
+            "channel_label",
+            "event_date",
+            "revenue",
+            "ihc",
+        )
+        scored.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{out}/credit/changes/batch={batch_id:012d}"
+        )
+
+    return step
+
+
+def stream_channel_report_native(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The native KPI report kept current while sessions, conversions and
+    costs stream in.
+
+    Two streams feed it: journey rows (native credit of touched journeys is
+    recomputed and written as a change) and costed sessions (cost per
+    channel and day in update mode). After they catch up, the report table
+    channel_reporting is replaced from the current cost and credit, so
+    earlier report rows are revised, not only appended.
+    """
+    out = _out(spark, "stream_report_native", output_dir)
+    sessions = table_stream(spark, tables_dir, "session_sources", max_files_per_trigger)
+    conversions = table_stream(spark, tables_dir, "conversions", max_files_per_trigger)
+    costs = table_stream(spark, tables_dir, "session_costs", max_files_per_trigger)
+
+    revenue = _valid_conversions(conversions).dropDuplicates(["conv_id"]).select(
+        F.col("conv_id").alias("r_conv"), F.col("user_id").alias("r_user"), "revenue", F.col("conv_ts").alias("r_ts")
+    )
+    rows = journey_row_stream(sessions, conversions)
+    rows = rows.join(
+        revenue,
+        (F.col("conversion_id") == F.col("r_conv")),
+    ).drop("r_conv", "r_user", "r_ts")
+    cost = (
+        _costed_sessions(sessions, costs)
+        .where(F.col("channel_name").isNotNull())
+        .select("channel_name", F.col("event_date").alias("date"), units(F.coalesce(F.col("cost"), F.lit(0.0))).alias("__cost"))
+    )
+    _run(
+        [
+            _writer(rows, "append", f"{out}/_checkpoints/journeys", trigger).foreachBatch(_native_credit_upsert(out)),
+            _writer(cost, "append", f"{out}/_checkpoints/cost", trigger).foreachBatch(
+                delta_sum_sink(f"{out}/cost", ["channel_name", "date"], ["__cost"])
+            ),
+        ]
+    )
+    cost_now = read_latest(spark, f"{out}/cost", ["channel_name", "date"])
+    credit_log = spark.read.parquet(f"{out}/credit/changes")
+    credit_now = (
+        credit_log.withColumn("__last", F.max("__batch").over(Window.partitionBy("conv_id")))
+        .where(F.col("__batch") == F.col("__last"))
+        .where(F.col("channel_label").isNotNull())
+    )
+    credit_g = credit_now.groupBy(F.col("channel_label").alias("channel_name"), F.col("event_date").alias("date")).agg(
+        stable_sum("ihc").alias("__ihc"), stable_sum(F.col("ihc") * F.col("revenue")).alias("__rev")
+    )
+    zero = F.lit(0).cast("decimal(38,0)")
+    report = cost_now.select("channel_name", "date", "__cost").join(credit_g, ["channel_name", "date"], "full").select(
+        "channel_name",
+        "date",
+        round_units("__cost", 2).alias("cost"),
+        round_units(F.coalesce(F.col("__ihc"), zero), 3).alias("ihc"),
+        round_units(F.coalesce(F.col("__rev"), zero), 3).alias("ihc_revenue"),
+    )
+    report.write.mode("overwrite").parquet(f"{out}/channel_reporting")
+    stored = spark.read.parquet(f"{out}/channel_reporting")
+    return stored.select(
+        "*",
+        ratio_or_zero("cost", "ihc").alias("CPO"),
+        ratio_or_zero("ihc_revenue", "cost").alias("ROAS"),
+    )
