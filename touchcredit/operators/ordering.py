@@ -9,6 +9,9 @@ partitions. Each partition is sorted locally and numbered with
 table with one row per (partition, group) then gives each piece the number
 of rows of its group in earlier partitions. That table has at most one row
 per partition for any group, so its window is tiny even for a hot group.
+
+The numbered rows are checkpointed before they are used twice: range
+bounds come from sampling, so two evaluations could number rows differently.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchcredit.sources.tables import reliable_checkpoint
+
 
 def rank_within_group(
     df: DataFrame,
@@ -29,7 +34,7 @@ def rank_within_group(
     which makes the numbering deterministic on recomputation."""
     keys = group_cols + order_cols
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = reliable_checkpoint(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("__pid", F.spark_partition_id())

@@ -150,6 +150,19 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the folder named by ``spark.checkpoint.dir``.
+
+    The rows are written once to shared storage, so every later use sees the
+    same rows even when the plan is not deterministic on recomputation, and a
+    lost executor does not force recomputing the lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str, root: str | None = None) -> str:
     """A fresh folder for one run's outputs, never reused by another run."""
     base = (root or f"{shared_dir(spark)}/touchcredit-runs").rstrip("/")
