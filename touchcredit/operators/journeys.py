@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import epoch_millis
-from touchcredit.operators.cleaning import clean_conversions, clean_sessions
+from touchcredit.operators.cleaning import (
+    CONVERSION_COLUMNS,
+    SESSION_COLUMNS,
+    clean_conversions,
+    clean_sessions,
+)
 from touchcredit.operators.skew import DEFAULT_SKEW, SkewSettings, salted_join
 
 JOURNEY_COLUMNS = [
@@ -40,6 +45,7 @@ def journey_frame(
     lookback_days: int = 0,
     as_of: datetime | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Journey rows with the working columns later jobs need.
 
@@ -47,6 +53,8 @@ def journey_frame(
     event_date and conv_date. With ``lookback_days`` > 0 only sessions at or
     after ``as_of`` minus that many days are kept; the bound is applied to the
     sessions before the join (and on the date text, so it reaches the scan).
+    ``hot_source`` may give a frame with user_id (such as the raw session
+    table) whose per-user counts pick the visitors to split.
     """
     s = sessions_clean.select(
         "session_id",
@@ -80,6 +88,7 @@ def journey_frame(
         ["session_id"],
         condition=F.col("event_ts") <= F.col("conv_ts"),
         settings=skew,
+        hot_source=hot_source.select("user_id") if hot_source is not None else None,
     )
     return pairs.select(
         "session_id",
@@ -107,7 +116,7 @@ def customer_journeys(
 ) -> DataFrame:
     """Flat journey rows keyed by (conversion_id, session_id) from raw tables."""
     return journey_frame(
-        clean_sessions(sessions), clean_conversions(conversions), lookback_days, as_of, skew
+        clean_sessions(sessions), clean_conversions(conversions), lookback_days, as_of, skew, sessions
     ).select(*JOURNEY_COLUMNS)
 
 
@@ -132,7 +141,7 @@ def session_conversion_pairs(
     c = clean_conversions(conversions).select(
         "conv_id", "user_id", "revenue", epoch_millis("conv_ts").alias("conv_datetime")
     )
-    return salted_join(s, c, ["user_id"], ["session_id"], settings=skew).select(
+    return salted_join(s, c, ["user_id"], ["session_id"], settings=skew, hot_source=sessions.select("user_id")).select(
         "session_id",
         "user_id",
         "channel_name",
@@ -155,7 +164,7 @@ def join_split_date_time(
     This keeps the notebook's split comparison, which loses earlier-day
     sessions with a later clock time; journeys use the full timestamp.
     """
-    s = sessions.dropDuplicates(["session_id"]).select(
+    s = sessions.select(*SESSION_COLUMNS).distinct().select(
         "session_id",
         "user_id",
         F.col("channel_name").alias("channel_label"),
@@ -164,11 +173,13 @@ def join_split_date_time(
         "event_date",
         "event_time",
     )
-    c = conversions.dropDuplicates(["conv_id"]).select(
+    c = conversions.select(*CONVERSION_COLUMNS).distinct().select(
         F.col("conv_id").alias("conversion_id"), "user_id", "conv_date", "conv_time"
     )
     cond = (F.col("event_date") <= F.col("conv_date")) & (F.col("event_time") <= F.col("conv_time"))
-    return salted_join(s, c, ["user_id"], ["session_id"], condition=cond, settings=skew).select(
+    return salted_join(
+        s, c, ["user_id"], ["session_id"], condition=cond, settings=skew, hot_source=sessions.select("user_id")
+    ).select(
         "conversion_id",
         "session_id",
         "channel_label",

@@ -65,18 +65,23 @@ def salted_join(
     how: str = "inner",
     hot: DataFrame | None = None,
     settings: SkewSettings = DEFAULT_SKEW,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``keys`` (plus ``condition``) with hot keys split.
 
     ``spread_by`` names large-side columns that differ between rows of one
     key (e.g. session_id); their hash picks the sub-key. ``hot`` may be given
     when the key counts are already known; else they are counted on
-    ``large``. ``condition`` is an extra predicate over column names that are
+    ``hot_source`` (default ``large``), a frame holding the key columns whose
+    per-key row counts decide hotness; counting the raw table's key column is
+    a pruned scan that avoids re-running ``large``'s own plan. ``condition``
+    is an extra predicate over column names that are
     unambiguous between the two sides. ``how`` is 'inner' or 'left' (rows of
     ``large`` kept). The key columns appear once in the result.
     """
     if hot is None:
-        counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+        source = large if hot_source is None else hot_source
+        counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
         hot = hot_keys(counts, keys, "__rows", settings)
     hot = F.broadcast(hot)
 

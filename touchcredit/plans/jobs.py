@@ -33,6 +33,7 @@ from touchcredit.sources.tables import (
     new_run_dir,
     read_table,
     read_tables,
+    reliable_checkpoint,
 )
 from touchcredit.sources.export import export_kpi_csv
 
@@ -47,6 +48,7 @@ class Inputs:
         self.spark = spark
         self.dir = tables_dir
         self.raw = read_tables(spark, tables_dir, names) if names else {}
+        self._journeys = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self.raw:
@@ -75,17 +77,28 @@ class Inputs:
     def conversions_clean(self) -> DataFrame:
         return cleaning.clean_conversions(self.conversions)
 
-    def journeys(self) -> DataFrame:
-        return journeys.journey_frame(self.sessions_clean(), self.conversions_clean())
+    def journeys(self, materialize: bool = False) -> DataFrame:
+        """Journey rows; with ``materialize`` they are computed once and
+        checkpointed, for jobs that read them more than once (the user join
+        is the most expensive step, so recomputing it costs more than
+        writing its result)."""
+        jf = journeys.journey_frame(
+            self.sessions_clean(), self.conversions_clean(), hot_source=self.sessions
+        )
+        if not materialize:
+            return jf
+        if self._journeys is None:
+            self._journeys = reliable_checkpoint(jf)
+        return self._journeys
 
     def scorer_credit(self) -> DataFrame:
         return responses.attribution_from_responses(self.responses)
 
     def native_scored(self) -> DataFrame:
-        return native_scoring.score_journeys(self.journeys())
+        return native_scoring.score_journeys(self.journeys(materialize=True))
 
     def native_credit(self) -> DataFrame:
-        return native_scoring.attribution_native(self.journeys())
+        return native_scoring.attribution_native(self.journeys(materialize=True))
 
 
 def _out(spark: SparkSession, label: str, output_dir: str | None) -> str:
@@ -180,7 +193,7 @@ def lookback_journeys(
     """Journey rows limited to sessions within ``lookback_days`` before ``as_of``."""
     inp = Inputs(spark, tables_dir, ["session_sources", "conversions"])
     return journeys.journey_frame(
-        inp.sessions_clean(), inp.conversions_clean(), lookback_days, as_of
+        inp.sessions_clean(), inp.conversions_clean(), lookback_days, as_of, hot_source=inp.sessions
     ).select(*journeys.JOURNEY_COLUMNS)
 
 
@@ -401,9 +414,15 @@ def channel_reporting(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 def channel_kpis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report with CPO and ROAS, exported as one sorted CSV file."""
+    """Report with CPO and ROAS, exported as one sorted CSV file.
+
+    The rounded report is stored first; the ratios, the export and the
+    returned rows all come from the stored table, so the sums run once.
+    """
     out = _out(spark, "channel_kpis", output_dir)
-    kpis = reporting.channel_kpis(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    report = reporting.channel_reporting(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    stored = tables.overwrite_table(report, f"{out}/channel_reporting", CHANNEL_REPORTING)
+    kpis = reporting.with_kpis(stored)
     export_kpi_csv(kpis, f"{out}/export")
     return kpis
 
@@ -446,7 +465,7 @@ def channel_phase_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, tables_dir: str, max_journeys: int = 100, max_sessions: int = 3000) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return batching.assign_batches(inp.journeys(), inp.sessions_clean(), max_journeys, max_sessions)
+    return batching.assign_batches(inp.journeys(materialize=True), inp.sessions_clean(), max_journeys, max_sessions)
 
 
 def greedy_reference_batches(
@@ -464,5 +483,6 @@ def batch_sizes(spark: SparkSession, tables_dir: str, output_dir: str | None = N
 
 def encode_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    batches = greedy_batches.greedy_reference_batches(inp.journeys(), _out(spark, "encode", output_dir))
-    return batching.encode_requests(batches, inp.journeys())
+    jf = inp.journeys(materialize=True)
+    batches = greedy_batches.greedy_reference_batches(jf, _out(spark, "encode", output_dir))
+    return batching.encode_requests(batches, jf)
