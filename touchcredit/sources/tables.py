@@ -108,22 +108,45 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose stored columns were already checked, keyed by path and the
+# modification time and size of its files, so a changed file is checked again.
+_CHECKED: set[tuple] = set()
+
+
+def _signature(spark: SparkSession, path: str) -> tuple | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (path, status.getModificationTime(), summary.getLength(), summary.getFileCount())
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema.
 
-    The footer schema is checked first (metadata only), so an absent table or
-    column raises ``MissingInputError`` instead of silently reading nulls.
+    The stored schema is checked first, so an absent table or column raises
+    ``MissingInputError`` instead of silently reading nulls. Reading a
+    footer schema costs a Spark job, so a table already checked in this
+    process is not checked again unless its files changed.
     """
     schema = INPUT_TABLES[name]
     path = table_path(base, name)
-    try:
-        stored = spark.read.parquet(path).schema
-    except Exception as exc:
-        raise MissingInputError(f"table {name} cannot be read at {path}: {exc}") from exc
-    have = {f.name: f.dataType for f in stored.fields}
-    missing = [f.name for f in schema.fields if f.name not in have]
-    if missing:
-        raise MissingInputError(f"table {name} lacks declared columns {missing}")
+    sig = _signature(spark, path)
+    if sig is None:
+        raise MissingInputError(f"table {name} is missing at {path}")
+    if sig not in _CHECKED:
+        try:
+            stored = spark.read.parquet(path).schema
+        except Exception as exc:
+            raise MissingInputError(f"table {name} cannot be read at {path}: {exc}") from exc
+        have = {f.name for f in stored.fields}
+        missing = [f.name for f in schema.fields if f.name not in have]
+        if missing:
+            raise MissingInputError(f"table {name} lacks declared columns {missing}")
+        _CHECKED.add(sig)
     return spark.read.schema(schema).parquet(path)
 
 
