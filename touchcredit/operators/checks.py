@@ -164,7 +164,8 @@ def fit_native_weights(native_scored: DataFrame, scorer: DataFrame) -> DataFrame
 
     The data enters only through one aggregate of the 3x3 Gram matrix and
     the cross products with the label (partial sums on every executor); the
-    tiny constrained problem is then solved exactly on the driver.
+    tiny constrained problem is then solved exactly on the driver, and a
+    second aggregate sums the residuals of the chosen weights.
     """
     rows = native_scored.select("conversion_id", "session_id", "initializer", "holder", "closer").join(
         scorer.select(F.col("conv_id").alias("conversion_id"), "session_id", F.col("ihc").alias("y")),
@@ -186,7 +187,11 @@ def fit_native_weights(native_scored: DataFrame, scorer: DataFrame) -> DataFrame
         for j in range(i, 3):
             g[i][j] = g[j][i] = float(r[f"g{i}{j}"])
     b = [float(r[f"b{i}"]) for i in range(3)]
-    w, loss = _solve_simplex_ls(g, b, float(r["yy"]))
+    w, _ = _solve_simplex_ls(g, b, float(r["yy"]))
+    # The loss is summed again from the residuals: the Gram-matrix form
+    # cancels badly when the fit is close.
+    fitted = F.lit(float(w[0])) * F.col("initializer") + F.lit(float(w[1])) * F.col("holder") + F.lit(float(w[2])) * F.col("closer")
+    loss = rows.agg(F.sum((F.col("y") - fitted) * (F.col("y") - fitted)).alias("l")).first()["l"] or 0.0
     rmse = math.sqrt(max(loss, 0.0) / n)
     return spark.createDataFrame([(float(w[0]), float(w[1]), float(w[2]), n, rmse)], FIT_SCHEMA)
 

@@ -27,29 +27,40 @@ SESSION_COLUMNS = [f.name for f in SESSION_SOURCES.fields]
 CONVERSION_COLUMNS = [f.name for f in CONVERSIONS.fields]
 
 
-def clean_sessions(sessions: DataFrame) -> DataFrame:
+def clean_sessions(sessions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid sessions, one row per session_id, with ``event_ts`` added.
 
     Stored columns are kept exactly as stored (no trimming or case folding).
+    ``columns`` (default all; session_id is always kept) limits the stored
+    columns returned: because key-equal rows are copies, the dedup can run on
+    that projection, so the scan reads only those columns plus the date and
+    time text.
     """
+    cols = _with_key(columns or SESSION_COLUMNS, "session_id")
     ts = parse_timestamp("event_date", "event_time")
     return (
-        sessions.select(*SESSION_COLUMNS, ts.alias("event_ts"))
+        sessions.select(*cols, ts.alias("event_ts"))
         .where(F.col("event_ts").isNotNull())
         .distinct()
     )
 
 
-def clean_conversions(conversions: DataFrame) -> DataFrame:
-    """Valid conversions, one row per conv_id, with ``conv_ts`` added."""
+def clean_conversions(conversions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid conversions, one row per conv_id, with ``conv_ts`` added;
+    ``columns`` as in ``clean_sessions``."""
+    cols = _with_key(columns or CONVERSION_COLUMNS, "conv_id")
     ts = parse_timestamp("conv_date", "conv_time")
     return (
-        conversions.select(*CONVERSION_COLUMNS, ts.alias("conv_ts"))
+        conversions.select(*cols, ts.alias("conv_ts"))
         .where(F.col("conv_ts").isNotNull())
         .distinct()
     )
 
 
+def _with_key(columns: list[str], key: str) -> list[str]:
+    return columns if key in columns else [key, *columns]
+
+
 def distinct_costs(costs: DataFrame) -> DataFrame:
     """session_costs with repeated rows counted once."""
     return costs.select(*[f.name for f in SESSION_COSTS.fields]).distinct()

@@ -71,11 +71,11 @@ class Inputs:
     def responses(self) -> DataFrame:
         return self.table("scorer_responses")
 
-    def sessions_clean(self) -> DataFrame:
-        return cleaning.clean_sessions(self.sessions)
+    def sessions_clean(self, columns: list[str] | None = None) -> DataFrame:
+        return cleaning.clean_sessions(self.sessions, columns)
 
-    def conversions_clean(self) -> DataFrame:
-        return cleaning.clean_conversions(self.conversions)
+    def conversions_clean(self, columns: list[str] | None = None) -> DataFrame:
+        return cleaning.clean_conversions(self.conversions, columns)
 
     def journeys(self, materialize: bool = False) -> DataFrame:
         """Journey rows; with ``materialize`` they are computed once and
@@ -266,12 +266,16 @@ def assisted_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversions_without_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return journey_stats.conversions_without_journey(inp.sessions_clean(), inp.conversions_clean())
+    return journey_stats.conversions_without_journey(
+        inp.sessions_clean(["session_id", "user_id"]), inp.conversions_clean()
+    )
 
 
 def top_users_by_sessions(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return journey_stats.top_users_by_sessions(inp.sessions_clean(), inp.conversions_clean(), k)
+    return journey_stats.top_users_by_sessions(
+        inp.sessions_clean(["session_id", "user_id"]), inp.conversions_clean(["conv_id", "user_id"]), k
+    )
 
 
 def channel_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +284,9 @@ def channel_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return journey_stats.approx_channel_reach(Inputs(spark, tables_dir).sessions_clean())
+    return journey_stats.approx_channel_reach(
+        Inputs(spark, tables_dir).sessions_clean(["session_id", "user_id", "channel_name", "event_date"])
+    )
 
 
 def approx_journey_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +295,7 @@ def approx_journey_length_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_session_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return journey_stats.approx_session_cost_quantiles(inp.sessions_clean(), inp.costs)
+    return journey_stats.approx_session_cost_quantiles(inp.sessions_clean(["session_id", "channel_name"]), inp.costs)
 
 
 # ---------------------------------------------------------------- credit
@@ -386,24 +392,30 @@ def fit_native_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+# Session columns the reports read; the scan prunes the others.
+REPORT_SESSION_COLUMNS = ["session_id", "channel_name", "event_date"]
+
+
 def _report_inputs(inp: Inputs, native: bool):
     credit = inp.native_credit() if native else inp.scorer_credit()
-    return inp.sessions_clean(), inp.costs, credit, inp.conversions
+    return inp.sessions_clean(REPORT_SESSION_COLUMNS), inp.costs, credit, inp.conversions
 
 
 def channel_daily_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return reporting.channel_daily_cost(inp.sessions_clean(), inp.costs)
+    return reporting.channel_daily_cost(inp.sessions_clean(REPORT_SESSION_COLUMNS), inp.costs)
 
 
 def channel_daily_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return reporting.channel_daily_credit(inp.sessions_clean(), inp.scorer_credit())
+    return reporting.channel_daily_credit(inp.sessions_clean(REPORT_SESSION_COLUMNS), inp.scorer_credit())
 
 
 def channel_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return reporting.channel_daily_revenue(inp.sessions_clean(), inp.scorer_credit(), inp.conversions)
+    return reporting.channel_daily_revenue(
+        inp.sessions_clean(REPORT_SESSION_COLUMNS), inp.scorer_credit(), inp.conversions
+    )
 
 
 def channel_reporting(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -458,7 +470,9 @@ def top_channels_daily(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
 
 def channel_phase_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return reporting.channel_phase_credit(inp.sessions_clean(), responses.normalize_scores(inp.responses))
+    return reporting.channel_phase_credit(
+        inp.sessions_clean(REPORT_SESSION_COLUMNS), responses.normalize_scores(inp.responses)
+    )
 
 
 # ---------------------------------------------------------------- batches
@@ -518,7 +532,9 @@ def join_sessions_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     null cost counts as 0. Sessions without a cost row and cost rows without
     a session drop out."""
     inp = Inputs(spark, tables_dir, ["session_sources", "session_costs"])
-    return reporting.session_cost_rows(reporting.reported_sessions(inp.sessions_clean()), inp.costs)
+    return reporting.session_cost_rows(
+        reporting.reported_sessions(inp.sessions_clean(REPORT_SESSION_COLUMNS)), inp.costs
+    )
 
 
 def journey_session_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
