@@ -54,3 +54,16 @@ def test_rank_within_group_matches_window(spark, data_root):
     j = got.select("session_id", "rank").join(want.withColumnRenamed("rank", "want"), "session_id")
     assert j.count() == sc.count()
     assert j.where(F.col("rank") != F.col("want")).count() == 0
+
+
+def test_salted_rescale_equals_default(spark, data_root):
+    from touchcredit.operators import responses
+    from touchcredit.sources.tables import read_table
+
+    archive = read_table(spark, f"{data_root}/odd", "scorer_responses")
+    rows = responses.chosen_score_rows(archive)
+    a = responses.normalize_score_rows(rows, skew=TINY)
+    b = responses.normalize_score_rows(rows)
+    diff = a.join(b.withColumnRenamed("ihc", "ihc_b").select("conversion_id", "session_id", "ihc_b"), ["conversion_id", "session_id"], "full")
+    r = diff.agg(F.count(F.lit(1)), F.count("ihc"), F.count("ihc_b"), F.max(F.abs(F.col("ihc") - F.col("ihc_b")))).first()
+    assert r[0] == r[1] == r[2] and r[0] > 0 and r[3] < 1e-12

@@ -6,9 +6,9 @@ and 206 carry no usable scores; batches may be retried or re-run by hand. The
 jobs here never fail on a bad body: it simply yields no score rows and shows
 up in the audit.
 
-Score rows are deduplicated and rescaled inside one hash partitioning by
-conversion_id: a window keyed by (conversion_id, session_id) and one keyed
-by conversion_id both reuse it, so the chain costs a single shuffle.
+Score rows are deduplicated per (conversion_id, session_id) with a partial
+aggregate and rescaled per conversion with an aggregate joined back, hot
+conversions split, so no conversion's rows need to sit in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions import envelopes as env
+from touchcredit.operators.skew import DEFAULT_SKEW, SkewSettings, hot_keys, salted_join
 
 MEASURES = ["initializer", "holder", "closer", "ihc"]
 
@@ -91,10 +92,14 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
 def choose_score_rows(rows: DataFrame) -> DataFrame:
     """From exploded score rows, those of each batch's highest accepted
-    attempt, one per (conversion_id, session_id): the later requested_at wins.
+    attempt, one per (conversion_id, session_id): the later requested_at wins
+    (then the higher response_id, then the later position).
 
     A batch whose highest accepted attempt has an empty value (a marker row)
-    contributes nothing, even if an earlier attempt had rows.
+    contributes nothing, even if an earlier attempt had rows. The attempt
+    window is per request batch, which the request caps keep small; the pair
+    choice is a partially aggregated ``max_by``, so repeated pairs are merged
+    on the map side.
     """
     by_batch = Window.partitionBy("batch_id")
     top = (
@@ -102,17 +107,13 @@ def choose_score_rows(rows: DataFrame) -> DataFrame:
         .where((F.col("attempt") == F.col("__top")) & F.col("position").isNotNull())
         .drop("__top")
     )
-    # Hash-partition by conversion_id once; the pair window and the
-    # per-conversion window of normalize_score_rows both reuse it.
-    top = top.repartition("conversion_id")
-    latest = Window.partitionBy("conversion_id", "session_id").orderBy(
-        F.col("requested_at").desc(), F.col("response_id").desc(), F.col("position").desc()
-    )
-    return (
-        top.withColumn("__rn", F.row_number().over(latest))
-        .where(F.col("__rn") == 1)
-        .drop("__rn")
+    kept = ["response_id", "batch_id", "attempt", "requested_at", "position", *MEASURES]
+    latest = top.groupBy("conversion_id", "session_id").agg(
+        F.max_by(
+            F.struct(*kept), F.struct("requested_at", "response_id", "position")
+        ).alias("__r")
     )
+    return latest.select("conversion_id", "session_id", *[F.col(f"__r.{c}").alias(c) for c in kept])
 
 
 def chosen_score_rows(responses: DataFrame) -> DataFrame:
@@ -120,14 +121,23 @@ def chosen_score_rows(responses: DataFrame) -> DataFrame:
     return choose_score_rows(exploded_score_rows(responses, outer=True))
 
 
-def normalize_score_rows(rows: DataFrame) -> DataFrame:
+def normalize_score_rows(rows: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Each measure divided by its sum within the conversion (null when the
-    sum is 0 or null; null inputs stay null)."""
-    by_conv = Window.partitionBy("conversion_id")
-    return rows.select(
+    sum is 0 or null; null inputs stay null).
+
+    The sums are a partially aggregated ``groupBy``; they are joined back with
+    hot conversions split (``salted_join``), so a conversion holding a large
+    share of the score rows is not handled by one task.
+    """
+    sums = rows.groupBy("conversion_id").agg(
+        F.count(F.lit(1)).alias("__n"), *[F.sum(m).alias(f"__s_{m}") for m in MEASURES]
+    )
+    hot = hot_keys(sums, ["conversion_id"], "__n", skew)
+    joined = salted_join(rows, sums, ["conversion_id"], ["session_id"], hot=hot, settings=skew, how="left")
+    return joined.select(
         "conversion_id",
         "session_id",
-        *[F.try_divide(F.col(m), F.nullif(F.sum(m).over(by_conv), F.lit(0.0))).alias(m) for m in MEASURES],
+        *[F.try_divide(F.col(m), F.nullif(F.col(f"__s_{m}"), F.lit(0.0))).alias(m) for m in MEASURES],
     )
 
 

@@ -331,7 +331,7 @@ def journey_row_stream(sessions: DataFrame, conversions: DataFrame) -> DataFrame
         F.concat("event_date", F.lit(" "), "event_time").alias("timestamp"),
     )
     c = _valid_conversions(conversions).dropDuplicates(["conv_id"]).select(
-        F.col("conv_id").alias("conversion_id"), F.col("user_id").alias("c_user"), "conv_ts", "conv_date"
+        F.col("conv_id").alias("conversion_id"), F.col("user_id").alias("c_user"), "conv_ts", "conv_date", "revenue"
     )
     pairs = s.join(c, (F.col("s_user") == F.col("c_user")) & (F.col("event_ts") <= F.col("conv_ts")))
     return pairs.select(
@@ -348,6 +348,7 @@ def journey_row_stream(sessions: DataFrame, conversions: DataFrame) -> DataFrame
         "conv_ts",
         "event_date",
         "conv_date",
+        "revenue",
     )
 
 
@@ -542,14 +543,7 @@ def stream_channel_report_native(
     conversions = table_stream(spark, tables_dir, "conversions", max_files_per_trigger)
     costs = table_stream(spark, tables_dir, "session_costs", max_files_per_trigger)
 
-    revenue = _valid_conversions(conversions).dropDuplicates(["conv_id"]).select(
-        F.col("conv_id").alias("r_conv"), F.col("user_id").alias("r_user"), "revenue", F.col("conv_ts").alias("r_ts")
-    )
     rows = journey_row_stream(sessions, conversions)
-    rows = rows.join(
-        revenue,
-        (F.col("conversion_id") == F.col("r_conv")),
-    ).drop("r_conv", "r_user", "r_ts")
     cost = (
         _costed_sessions(sessions, costs)
         .where(F.col("channel_name").isNotNull())
