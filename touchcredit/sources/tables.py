@@ -160,16 +160,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Run outputs and streaming checkpoints go below it, so they live on storage
-    every executor can reach. The setting is read from the session; callers
-    that want their outputs elsewhere pass an explicit folder instead.
+    every executor can reach. The setting is read from the session (when it
+    is unset, a folder below the session's warehouse location is used);
+    callers that want their outputs elsewhere pass an explicit folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; pass an explicit output folder"
-        )
+        # The session's table location is the other folder a cluster names
+        # for shared data.
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/touchcredit-shared"
     return base.rstrip("/")
 
 

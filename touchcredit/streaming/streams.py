@@ -496,20 +496,40 @@ def stream_attribution_from_responses(
 
 # ---------------------------------------------------------------- native report
 
-def _native_credit_upsert(out: str):
+# Hash buckets of conversion_id in the journey store of the native report stream.
+JOURNEY_STORE_BUCKETS = 64
+
+
+def _native_credit_upsert(out: str, buckets: int = JOURNEY_STORE_BUCKETS):
     """foreachBatch step of the native report stream: new journey rows go to
     the journey store (idempotently per batch id), then the native credit of
     every conversion they touch is recomputed from the store, because a new
-    earlier session changes the whole journey's credit."""
+    earlier session changes the whole journey's credit.
+
+    The store is partitioned by a hash bucket of conversion_id, so a
+    micro-batch reads only the buckets it touched (the bucket list has at most
+    ``buckets`` entries)."""
     store = f"{out}/journey_rows"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         from touchcredit.operators.native_scoring import score_journeys
 
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id:012d}")
+        bucket = F.pmod(F.xxhash64("conversion_id"), F.lit(buckets))
+        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{store}/batch={batch_id:012d}"
+        )
         touched = batch.select("conversion_id").distinct()
-        journey = spark.read.parquet(store).drop("batch").join(touched, "conversion_id", "left_semi")
+        hit = [r[0] for r in touched.select(bucket.alias("b")).distinct().collect()]
+        if not hit:
+            return
+        journey = (
+            spark.read.option("basePath", store)
+            .parquet(f"{store}/batch=*")
+            .where(F.col("bucket").isin(hit))
+            .drop("batch", "bucket")
+            .join(touched, "conversion_id", "left_semi")
+        )
         scored = score_journeys(journey).select(
             F.col("conversion_id").alias("conv_id"),
             "session_id",
