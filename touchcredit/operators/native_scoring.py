@@ -60,13 +60,16 @@ def score_journeys(
     journeys: DataFrame,
     weights: RuleWeights = RuleWeights(),
     skew: SkewSettings = DEFAULT_SKEW,
+    keep_summary: bool = False,
 ) -> DataFrame:
     """Native credit per journey row.
 
     ``journeys`` needs conversion_id, session_id, event_ts and the two
     engagement flags (the working frame of ``journey_frame``). Returns
     conversion_id, session_id, initializer, holder, closer, ihc, plus the
-    remaining input columns.
+    remaining input columns; with ``keep_summary`` also the journey's length
+    ``__n`` and its first and last (event_ts, session_id), ``__first`` and
+    ``__last``.
     """
     summaries = journey_summaries(journeys)
     hot = hot_keys(summaries, ["conversion_id"], "__n", skew)
@@ -101,6 +104,8 @@ def score_journeys(
         )
         / F.lit(total),
     )
+    if keep_summary:
+        return scored.drop("__h", "__k")
     return scored.drop("__n", "__h", "__k", "__first", "__last")
 
 

@@ -21,6 +21,7 @@ from touchcredit.operators import (
     greedy_batches,
     journey_stats,
     journeys,
+    model_comparison,
     native_scoring,
     reporting,
     responses,
@@ -575,3 +576,19 @@ def sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI report ordered by channel_name, then date (binary text order)."""
     kpis = reporting.channel_kpis(*_report_inputs(Inputs(spark, tables_dir), native=False))
     return kpis.orderBy("channel_name", "date")
+
+
+def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, orders and revenue under first touch, last touch, linear
+    and the built-in rule."""
+    inp = Inputs(spark, tables_dir, ["session_sources", "conversions"])
+    return model_comparison.attribution_model_comparison(
+        inp.journeys(materialize=True), inp.conversions_clean(["conv_id", "revenue"])
+    )
+
+
+def channel_conversion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and whole days before the conversion: journey rows,
+    conversions and native credit."""
+    inp = Inputs(spark, tables_dir, ["session_sources", "conversions"])
+    return model_comparison.channel_conversion_lag(inp.journeys(materialize=True))
