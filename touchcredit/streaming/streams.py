@@ -437,10 +437,12 @@ def _attribution_upsert(out: str):
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id:012d}")
+        here = f"{store}/batch={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(here)
         rows = spark.read.parquet(store).drop("batch")
         rows = rows.dropDuplicates(["response_id", "position"])
-        touched_batches = batch.select("batch_id").distinct()
+        # Read back: another action on the batch frame would parse it again.
+        touched_batches = spark.read.parquet(here).select("batch_id").distinct()
         touched_convs = (
             rows.join(touched_batches, "batch_id", "left_semi")
             .where(F.col("conversion_id").isNotNull())
@@ -516,11 +518,17 @@ def _native_credit_upsert(out: str, buckets: int = JOURNEY_STORE_BUCKETS):
 
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64("conversion_id"), F.lit(buckets))
-        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{store}/batch={batch_id:012d}"
-        )
-        touched = batch.select("conversion_id").distinct()
-        hit = [r[0] for r in touched.select(bucket.alias("b")).distinct().collect()]
+        here = f"{store}/batch={batch_id:012d}"
+        # One file per touched bucket: without the repartition every task
+        # would write a file into every bucket.
+        batch.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(here)
+        # The micro-batch is read back from its files: every action on the
+        # batch frame itself would run the stateful join again.
+        written = spark.read.parquet(here)
+        touched = written.select("conversion_id").distinct()
+        hit = [r[0] for r in written.select("bucket").distinct().collect()]
         if not hit:
             return
         journey = (
