@@ -45,6 +45,15 @@ def clean_sessions(sessions: DataFrame, columns: list[str] | None = None) -> Dat
     )
 
 
+def valid_sessions(sessions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Sessions with a valid timestamp and ``event_ts``, repeats kept, for
+    jobs that deduplicate by session_id themselves (where a keyed dedup can
+    share its exchange with a join on session_id)."""
+    cols = _with_key(columns or SESSION_COLUMNS, "session_id")
+    ts = parse_timestamp("event_date", "event_time")
+    return sessions.select(*cols, ts.alias("event_ts")).where(F.col("event_ts").isNotNull())
+
+
 def clean_conversions(conversions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid conversions, one row per conv_id, with ``conv_ts`` added;
     ``columns`` as in ``clean_sessions``."""
@@ -67,8 +76,11 @@ def distinct_costs(costs: DataFrame) -> DataFrame:
 
 
 def distinct_conversions(conversions: DataFrame) -> DataFrame:
-    """conversions with repeated rows counted once (no validity check)."""
-    return conversions.select(*CONVERSION_COLUMNS).distinct()
+    """conversions with repeated rows counted once (no validity check).
+
+    Keyed on conv_id (copies are identical), so the exchange of the dedup is
+    the one a join on conv_id needs."""
+    return conversions.select(*CONVERSION_COLUMNS).dropDuplicates(["conv_id"])
 
 
 def clean_session_costs(costs: DataFrame, sessions: DataFrame) -> DataFrame:

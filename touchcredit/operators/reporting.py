@@ -5,12 +5,11 @@ Credit and revenue are booked on the session's channel and (by default) the
 session's date. The report accepts any attribution table
 (conv_id, session_id, ihc), whoever scored it.
 
-Plan shape: the session side is projected to (session_id, channel, date)
-once and joined to costs and to credit by session_id; credit is joined to
-conversions with a left join so one aggregate yields both the order and the
-revenue sums. Each measure is partially aggregated per group before its
-shuffle, and the two sides meet in one full outer join on the small,
-already aggregated group keys.
+Plan shape: credit is joined to its conversion first; cost rows and credit
+rows then form one fact stream that meets the deduplicated sessions in a
+single join on session_id (the session dedup is keyed, so its exchange
+serves the join), and one partially aggregated groupBy per report grain
+yields cost, orders and revenue together.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from touchcredit.functions.expressions import (
     ratio_or_zero,
     round_units,
     stable_sum,
+    units,
     units_to_double,
 )
 from touchcredit.operators.cleaning import distinct_conversions, distinct_costs
@@ -31,10 +31,19 @@ REPORT_COLUMNS = ["channel_name", "date", "cost", "ihc", "ihc_revenue"]
 KPI_COLUMNS = REPORT_COLUMNS + ["CPO", "ROAS"]
 
 
-def reported_sessions(sessions_clean: DataFrame) -> DataFrame:
-    """Valid sessions with a channel name: (session_id, channel_name, event_date)."""
-    return sessions_clean.where(F.col("channel_name").isNotNull()).select(
-        "session_id", "channel_name", "event_date"
+def reported_sessions(sessions: DataFrame) -> DataFrame:
+    """Valid sessions with a channel name, one per session_id:
+    (session_id, channel_name, event_date).
+
+    ``sessions`` are validated sessions; repeats are allowed and dropped here
+    with ``dropDuplicates(session_id)`` (copies are identical). Its partial
+    aggregate removes repeats before the exchange, and the exchange is on
+    session_id, so the joins on session_id that follow reuse it.
+    """
+    return (
+        sessions.where(F.col("channel_name").isNotNull())
+        .select("session_id", "channel_name", "event_date")
+        .dropDuplicates(["session_id"])
     )
 
 
@@ -107,34 +116,50 @@ def measure_sums(
     costs: DataFrame,
     credit: DataFrame,
     conversions: DataFrame,
-    cost_keys: list[Column],
-    credit_keys: list[Column] | None = None,
+    keys: list[tuple[str, Column, Column]],
     credit_needs_conversion: bool = False,
 ) -> DataFrame:
     """Cost, ihc and ihc_revenue per group, as sums in 1e-9 units.
 
-    ``cost_keys`` are expressions over (channel_name, event_date) naming the
-    groups; ``credit_keys`` (default the same) may also use conv_date. A
-    group exists when it has a cost row or a credit row; cost is null when
-    the group has no cost row, ihc and ihc_revenue are 0 when nothing adds.
+    ``keys`` are (name, expression for cost rows, expression for credit
+    rows); the expressions may use channel_name and event_date, and for
+    credit rows also conv_date. A group exists when it has a cost row or a
+    credit row; cost is null when the group has no cost row, ihc and
+    ihc_revenue are 0 when nothing adds.
+
+    Cost rows and credit rows (credit already joined to its conversion) form
+    one fact stream that meets the sessions in a single join on session_id,
+    and one aggregate per group replaces a full outer join of two aggregates.
     """
-    credit_keys = credit_keys or cost_keys
     sess = reported_sessions(sessions_clean)
-    cost_g = session_cost_rows(sess, costs).groupBy(*cost_keys).agg(stable_sum("cost").alias("cost"))
-    names = cost_g.columns[:-1]
-    rows = credit_rows(sess, credit, conversions)
-    if credit_needs_conversion:
-        rows = rows.where("matched")
-    credit_g = rows.groupBy(*credit_keys).agg(
-        stable_sum("ihc").alias("ihc"), stable_sum("ihc_revenue").alias("ihc_revenue")
+    conv = distinct_conversions(conversions).select("conv_id", "revenue", "conv_date")
+    credit_c = credit.select("conv_id", "session_id", "ihc").join(
+        conv, "conv_id", "inner" if credit_needs_conversion else "left"
+    )
+    null_units = F.lit(None).cast("decimal(38,0)")
+    cost_facts = distinct_costs(costs).select(
+        "session_id",
+        F.lit(True).alias("__is_cost"),
+        units(F.coalesce(F.col("cost"), F.lit(0.0))).alias("__cost"),
+        null_units.alias("__ihc"),
+        null_units.alias("__rev"),
+        F.lit(None).cast("string").alias("conv_date"),
     )
-    credit_g = credit_g.toDF(*names, "ihc", "ihc_revenue")
+    credit_facts = credit_c.select(
+        "session_id",
+        F.lit(False).alias("__is_cost"),
+        null_units.alias("__cost"),
+        units("ihc").alias("__ihc"),
+        units(F.col("ihc") * F.col("revenue")).alias("__rev"),
+        "conv_date",
+    )
+    rows = cost_facts.unionByName(credit_facts).join(sess, "session_id")
+    group = [F.when(F.col("__is_cost"), c).otherwise(r).alias(n) for n, c, r in keys]
     zero = F.lit(0).cast("decimal(38,0)")
-    return cost_g.join(credit_g, names, "full").select(
-        *names,
-        "cost",
-        F.coalesce(F.col("ihc"), zero).alias("ihc"),
-        F.coalesce(F.col("ihc_revenue"), zero).alias("ihc_revenue"),
+    return rows.groupBy(*group).agg(
+        F.sum("__cost").alias("cost"),
+        F.coalesce(F.sum("__ihc"), zero).alias("ihc"),
+        F.coalesce(F.sum("__rev"), zero).alias("ihc_revenue"),
     )
 
 
@@ -158,17 +183,19 @@ def with_kpis(report: DataFrame) -> DataFrame:
     )
 
 
+def _day_keys() -> list[tuple[str, Column, Column]]:
+    """Group keys of the daily report: channel and the session's date."""
+    return [
+        ("channel_name", F.col("channel_name"), F.col("channel_name")),
+        ("date", F.col("event_date"), F.col("event_date")),
+    ]
+
+
 def channel_reporting(
     sessions_clean: DataFrame, costs: DataFrame, credit: DataFrame, conversions: DataFrame
 ) -> DataFrame:
     """Rounded daily cost, orders and revenue per channel (session date)."""
-    sums = measure_sums(
-        sessions_clean,
-        costs,
-        credit,
-        conversions,
-        [F.col("channel_name"), F.col("event_date").alias("date")],
-    )
+    sums = measure_sums(sessions_clean, costs, credit, conversions, _day_keys())
     return rounded_measures(sums, ["channel_name", "date"])
 
 
@@ -190,8 +217,8 @@ def report_by_conversion_date(
         costs,
         credit,
         conversions,
-        [F.col("channel_name"), F.col("event_date").alias("date")],
-        credit_keys=[F.col("channel_name"), F.col("conv_date").alias("date")],
+        [("channel_name", F.col("channel_name"), F.col("channel_name")),
+         ("date", F.col("event_date"), F.col("conv_date"))],
         credit_needs_conversion=True,
     )
     return with_kpis(rounded_measures(sums, ["channel_name", "date"]))
@@ -201,7 +228,9 @@ def channel_totals(
     sessions_clean: DataFrame, costs: DataFrame, credit: DataFrame, conversions: DataFrame
 ) -> DataFrame:
     """Whole-span totals per channel with CPO and ROAS."""
-    sums = measure_sums(sessions_clean, costs, credit, conversions, [F.col("channel_name")])
+    sums = measure_sums(
+        sessions_clean, costs, credit, conversions, [("channel_name", F.col("channel_name"), F.col("channel_name"))]
+    )
     return with_kpis(rounded_measures(sums, ["channel_name"]))
 
 
@@ -209,9 +238,7 @@ def daily_totals(
     sessions_clean: DataFrame, costs: DataFrame, credit: DataFrame, conversions: DataFrame
 ) -> DataFrame:
     """Per day over all named channels, with blended CPO and ROAS."""
-    sums = measure_sums(
-        sessions_clean, costs, credit, conversions, [F.col("event_date").alias("date")]
-    )
+    sums = measure_sums(sessions_clean, costs, credit, conversions, [("date", F.col("event_date"), F.col("event_date"))])
     return with_kpis(rounded_measures(sums, ["date"]))
 
 
@@ -219,12 +246,13 @@ def channel_weekly_kpis(
     sessions_clean: DataFrame, costs: DataFrame, credit: DataFrame, conversions: DataFrame
 ) -> DataFrame:
     """Per channel and Monday-to-Sunday week of the session date."""
+    week = monday_of("event_date")
     sums = measure_sums(
         sessions_clean,
         costs,
         credit,
         conversions,
-        [F.col("channel_name"), monday_of("event_date").alias("week_start")],
+        [("channel_name", F.col("channel_name"), F.col("channel_name")), ("week_start", week, week)],
     )
     return with_kpis(rounded_measures(sums, ["channel_name", "week_start"]))
 

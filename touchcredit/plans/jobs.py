@@ -75,6 +75,11 @@ class Inputs:
     def sessions_clean(self, columns: list[str] | None = None) -> DataFrame:
         return cleaning.clean_sessions(self.sessions, columns)
 
+    def report_sessions(self) -> DataFrame:
+        """Validated sessions with the columns reports read; the reports
+        deduplicate them by session_id themselves."""
+        return cleaning.valid_sessions(self.sessions, REPORT_SESSION_COLUMNS)
+
     def conversions_clean(self, columns: list[str] | None = None) -> DataFrame:
         return cleaning.clean_conversions(self.conversions, columns)
 
@@ -399,23 +404,23 @@ REPORT_SESSION_COLUMNS = ["session_id", "channel_name", "event_date"]
 
 def _report_inputs(inp: Inputs, native: bool):
     credit = inp.native_credit() if native else inp.scorer_credit()
-    return inp.sessions_clean(REPORT_SESSION_COLUMNS), inp.costs, credit, inp.conversions
+    return inp.report_sessions(), inp.costs, credit, inp.conversions
 
 
 def channel_daily_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return reporting.channel_daily_cost(inp.sessions_clean(REPORT_SESSION_COLUMNS), inp.costs)
+    return reporting.channel_daily_cost(inp.report_sessions(), inp.costs)
 
 
 def channel_daily_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return reporting.channel_daily_credit(inp.sessions_clean(REPORT_SESSION_COLUMNS), inp.scorer_credit())
+    return reporting.channel_daily_credit(inp.report_sessions(), inp.scorer_credit())
 
 
 def channel_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     return reporting.channel_daily_revenue(
-        inp.sessions_clean(REPORT_SESSION_COLUMNS), inp.scorer_credit(), inp.conversions
+        inp.report_sessions(), inp.scorer_credit(), inp.conversions
     )
 
 
@@ -472,7 +477,7 @@ def top_channels_daily(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
 def channel_phase_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     return reporting.channel_phase_credit(
-        inp.sessions_clean(REPORT_SESSION_COLUMNS), responses.normalize_scores(inp.responses)
+        inp.report_sessions(), responses.normalize_scores(inp.responses)
     )
 
 
@@ -534,7 +539,7 @@ def join_sessions_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     a session drop out."""
     inp = Inputs(spark, tables_dir, ["session_sources", "session_costs"])
     return reporting.session_cost_rows(
-        reporting.reported_sessions(inp.sessions_clean(REPORT_SESSION_COLUMNS)), inp.costs
+        reporting.reported_sessions(inp.report_sessions()), inp.costs
     )
 
 
