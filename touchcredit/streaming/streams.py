@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchcredit.functions.expressions import (
     flag_is_one,
@@ -422,37 +423,93 @@ def stream_scoring_audit(
     return read_latest(spark, f"{out}/result", ["batch_id"]).select(*AUDIT_COLUMNS)
 
 
-def _attribution_upsert(out: str):
+# Hash buckets of the score-row store (by request batch) and of its
+# conversion index (by conversion) in the scorer credit stream.
+SCORE_STORE_BUCKETS = 64
+
+
+def _bucket_of(col: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(col), F.lit(buckets))
+
+
+def _read_buckets(spark: SparkSession, store: str, hit: list, schema: T.StructType) -> DataFrame:
+    """The rows of a ``batch=*/bucket=*`` store lying in the given buckets.
+
+    The schema is given so that a store whose folders hold no rows yet
+    still reads as an empty frame.
+    """
+    full = T.StructType(
+        list(schema.fields) + [T.StructField("batch", T.StringType()), T.StructField("bucket", T.IntegerType())]
+    )
+    return (
+        spark.read.schema(full)
+        .option("basePath", store)
+        .parquet(f"{store}/batch=*")
+        .where(F.col("bucket").isin(hit))
+        .drop("batch", "bucket")
+    )
+
+
+def _attribution_upsert(out: str, buckets: int = SCORE_STORE_BUCKETS):
     """foreachBatch step of the scorer credit stream.
 
     The micro-batch's score rows (with a marker row for an accepted attempt
-    with no rows) are added to the score-row store, idempotently per batch
-    id. The conversions touched by the request batches of this micro-batch
-    are then re-derived from the store: each touched batch's highest accepted
-    attempt, the latest row per pair and the per-conversion rescale, and
-    their credit is written as this micro-batch's change (a conversion left
-    with no rows is written as a tombstone).
+    with no rows) are added to the score-row store, bucketed by request
+    batch, and their (conversion, batch) pairs to an index bucketed by
+    conversion; both writes are idempotent per batch id. The conversions in
+    the request batches of this micro-batch are then re-derived from every
+    batch that holds them: each batch's highest accepted attempt, the latest
+    row per pair and the per-conversion rescale. Their credit is written as
+    this micro-batch's change (a conversion left with no rows as a
+    tombstone). Each lookup reads only the buckets of the batches or
+    conversions involved; a bucket list has at most ``buckets`` entries.
     """
     store = f"{out}/score_rows"
+    index = f"{out}/conversion_batches"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         here = f"{store}/batch={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(here)
-        rows = spark.read.parquet(store).drop("batch")
-        rows = rows.dropDuplicates(["response_id", "position"])
+        batch.withColumn("bucket", _bucket_of("batch_id", buckets)).repartition("bucket").write.mode(
+            "overwrite"
+        ).partitionBy("bucket").parquet(here)
         # Read back: another action on the batch frame would parse it again.
-        touched_batches = spark.read.parquet(here).select("batch_id").distinct()
+        row_schema = batch.schema
+        written = spark.read.schema(
+            T.StructType(list(row_schema.fields) + [T.StructField("bucket", T.IntegerType())])
+        ).parquet(here)
+        index_schema = T.StructType([batch.schema["conversion_id"], batch.schema["batch_id"]])
+        (
+            written.where(F.col("conversion_id").isNotNull())
+            .select("conversion_id", "batch_id")
+            .distinct()
+            .withColumn("bucket", _bucket_of("conversion_id", buckets))
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{index}/batch={batch_id:012d}")
+        )
+        touched_batches = written.select("batch_id").distinct()
+        hit = [r[0] for r in written.select("bucket").distinct().collect()]
         touched_convs = (
-            rows.join(touched_batches, "batch_id", "left_semi")
+            _read_buckets(spark, store, hit, row_schema)
+            .join(touched_batches, "batch_id", "left_semi")
             .where(F.col("conversion_id").isNotNull())
             .select("conversion_id")
             .distinct()
         )
-        related = rows.join(
-            rows.join(touched_convs, "conversion_id", "left_semi").select("batch_id").distinct(),
-            "batch_id",
-            "left_semi",
+        conv_hit = [r[0] for r in touched_convs.select(_bucket_of("conversion_id", buckets)).distinct().collect()]
+        related_batches = (
+            _read_buckets(spark, index, conv_hit, index_schema)
+            .join(touched_convs, "conversion_id", "left_semi")
+            .select("batch_id")
+            .distinct()
+        )
+        batch_hit = [r[0] for r in related_batches.select(_bucket_of("batch_id", buckets)).distinct().collect()]
+        related = (
+            _read_buckets(spark, store, batch_hit, row_schema)
+            .join(related_batches, "batch_id", "left_semi")
+            .dropDuplicates(["response_id", "position"])
         )
         credit = resp_ops.normalize_score_rows(resp_ops.choose_score_rows(related)).join(
             touched_convs, "conversion_id", "left_semi"
@@ -526,7 +583,10 @@ def _native_credit_upsert(out: str, buckets: int = JOURNEY_STORE_BUCKETS):
         ).parquet(here)
         # The micro-batch is read back from its files: every action on the
         # batch frame itself would run the stateful join again.
-        written = spark.read.parquet(here)
+        row_schema = batch.schema
+        written = spark.read.schema(
+            T.StructType(list(row_schema.fields) + [T.StructField("bucket", T.IntegerType())])
+        ).parquet(here)
         touched = written.select("conversion_id").distinct()
         hit = [r[0] for r in written.select("bucket").distinct().collect()]
         if not hit:
