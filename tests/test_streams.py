@@ -63,8 +63,7 @@ def _conversion_revenue_batch(spark, tables_dir):
     )
 
 
-@pytest.mark.parametrize("name", sorted(STREAMS))
-def test_stream_restart_gives_batch_result(spark, data_root, delivery, tmp_path, name):
+def _restart_matches_batch(spark, data_root, delivery, tmp_path, name):
     dest, first, later = delivery
     stream_job, batch_job = STREAMS[name]
     tables = tmp_path / "tables"
@@ -84,3 +83,31 @@ def test_stream_restart_gives_batch_result(spark, data_root, delivery, tmp_path,
     got = stream_job(spark, str(tables), output_dir=out, max_files_per_trigger=1)
     ref = _conversion_revenue_batch(spark, f"{data_root}/odd") if batch_job is None else batch_job(spark, f"{data_root}/odd")
     assert_same_rows(got.collect(), ref.collect(), got.columns, ref.columns, rel=1e-7, abs_tol=1e-7)
+    return out
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_restart_gives_batch_result(spark, data_root, delivery, tmp_path, name):
+    _restart_matches_batch(spark, data_root, delivery, tmp_path, name)
+
+
+# Streams whose result tables are change logs.
+CHANGE_LOG_STREAMS = [
+    "stream_attribution_from_responses",
+    "stream_channel_daily_cost",
+    "stream_channel_report_native",
+    "stream_channel_traffic",
+    "stream_conversion_revenue",
+    "stream_scoring_audit",
+]
+
+
+@pytest.mark.parametrize("name", CHANGE_LOG_STREAMS)
+def test_compacted_change_logs_give_batch_result(spark, data_root, delivery, tmp_path, monkeypatch, name):
+    """With a snapshot before every micro-batch, readers resolve the current
+    table from snapshots plus the later change folders only."""
+    import glob
+
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 1)
+    out = _restart_matches_batch(spark, data_root, delivery, tmp_path, name)
+    assert glob.glob(f"{out}/**/snapshots/upto=*/_SUCCESS", recursive=True)

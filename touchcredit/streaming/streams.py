@@ -15,7 +15,11 @@ Results:
   written to ``<table>/changes/batch=<id>`` by ``foreachBatch``. A replayed
   micro-batch rewrites the same folder with the same rows, so restarts
   neither lose nor repeat output. ``read_latest`` resolves the newest value
-  of every key, which is the current result table.
+  of every key, which is the current result table. Every
+  ``COMPACT_EVERY`` micro-batches a step first writes a snapshot of the
+  newest rows of the batches before it; readers take the newest complete
+  snapshot plus only the change folders from it on (partition pruning), so
+  resolving the current table does not grow with the age of the stream.
 
 Checkpoints live under the run folder, on the shared storage named by
 ``spark.checkpoint.dir`` unless the caller passes another folder. The
@@ -75,11 +79,68 @@ def _writer(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None):
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
-def change_log_sink(path: str):
+# Micro-batches between snapshots of a change log.
+COMPACT_EVERY = 50
+
+
+def _complete_snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids ``upto`` of the snapshots of a change log whose write
+    finished (a ``_SUCCESS`` marker is present)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}/snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("upto=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        ):
+            found.append(int(name[len("upto="):]))
+    return found
+
+
+def read_log(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The rows of every key's newest micro-batch in a change log (only
+    micro-batches before ``before`` when given), with ``__batch`` kept.
+
+    Starts from the newest complete snapshot at or before ``before`` and
+    reads only the change folders from it on."""
+    log = spark.read.parquet(f"{path}/changes")
+    snaps = [u for u in _complete_snapshots(spark, path) if before is None or u <= before]
+    if snaps:
+        upto = max(snaps)
+        snap = spark.read.parquet(f"{path}/snapshots/upto={upto:012d}")
+        log = log.where(F.col("batch").cast("bigint") >= upto).drop("batch").unionByName(snap)
+    else:
+        log = log.drop("batch")
+    if before is not None:
+        log = log.where(F.col("__batch") < before)
+    newest = Window.partitionBy(*keys)
+    return log.withColumn("__last", F.max("__batch").over(newest)).where(
+        F.col("__batch") == F.col("__last")
+    ).drop("__last")
+
+
+def compact_log(spark: SparkSession, path: str, keys: list[str], batch_id: int, every: int | None = None) -> None:
+    """Snapshot the change log as of the micro-batches before ``batch_id``
+    when ``batch_id`` is a multiple of ``every``. A replayed batch rewrites
+    the same snapshot from the same earlier batches (idempotent)."""
+    every = every or COMPACT_EVERY
+    if batch_id <= 0 or batch_id % every or not _has_changes(spark, path):
+        return
+    read_log(spark, path, keys, before=batch_id).write.mode("overwrite").parquet(
+        f"{path}/snapshots/upto={batch_id:012d}"
+    )
+
+
+def change_log_sink(path: str, keys: list[str]):
     """foreachBatch function writing a micro-batch's changed rows to its own
     folder; rewriting the same batch id replaces the folder (idempotent)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        compact_log(batch.sparkSession, path, keys, batch_id)
         batch.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{path}/changes/batch={batch_id:012d}"
         )
@@ -90,11 +151,7 @@ def change_log_sink(path: str):
 def read_latest(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
     """The current table of a change log: the newest row of every key
     (only changes of micro-batches before ``before`` when given)."""
-    log = spark.read.parquet(f"{path}/changes")
-    if before is not None:
-        log = log.where(F.col("__batch") < before)
-    w = Window.partitionBy(*keys).orderBy(F.col("__batch").desc())
-    return log.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "__batch", "batch")
+    return read_log(spark, path, keys, before).drop("__batch")
 
 
 def _has_changes(spark: SparkSession, path: str) -> bool:
@@ -113,6 +170,7 @@ def delta_sum_sink(path: str, keys: list[str], measures: list[str]):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        compact_log(spark, path, keys, batch_id)
         delta = batch.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
         if _has_changes(spark, path):
             prev = read_latest(spark, path, keys, before=batch_id).select(
@@ -214,7 +272,7 @@ def stream_conversion_revenue(
             F.count_if(F.col("revenue").isNull()).alias("n_null_revenue"),
         )
     )
-    _run([_writer(per_day, "update", f"{out}/_checkpoints/agg", trigger).foreachBatch(change_log_sink(f"{out}/result"))])
+    _run([_writer(per_day, "update", f"{out}/_checkpoints/agg", trigger).foreachBatch(change_log_sink(f"{out}/result", ["date"]))])
     return read_latest(spark, f"{out}/result", ["date"]).select(
         "date",
         "n_conversions",
@@ -419,7 +477,7 @@ def stream_scoring_audit(
         table_stream(spark, tables_dir, "scorer_responses", max_files_per_trigger)
     ).drop("__v", "body")
     agg = audit_aggregate(parsed)
-    _run([_writer(agg, "update", f"{out}/_checkpoints/agg", trigger).foreachBatch(change_log_sink(f"{out}/result"))])
+    _run([_writer(agg, "update", f"{out}/_checkpoints/agg", trigger).foreachBatch(change_log_sink(f"{out}/result", ["batch_id"]))])
     return read_latest(spark, f"{out}/result", ["batch_id"]).select(*AUDIT_COLUMNS)
 
 
@@ -469,6 +527,7 @@ def _attribution_upsert(out: str, buckets: int = SCORE_STORE_BUCKETS):
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        compact_log(spark, f"{out}/attribution_customer_journey", ["conv_id"], batch_id)
         here = f"{store}/batch={batch_id:012d}"
         batch.withColumn("bucket", _bucket_of("batch_id", buckets)).repartition("bucket").write.mode(
             "overwrite"
@@ -544,11 +603,9 @@ def stream_attribution_from_responses(
     src = table_stream(spark, tables_dir, "scorer_responses", max_files_per_trigger)
     rows = resp_ops.exploded_score_rows(src, outer=True)
     _run([_writer(rows, "append", f"{out}/_checkpoints/scores", trigger).foreachBatch(_attribution_upsert(out))])
-    log = spark.read.parquet(f"{out}/attribution_customer_journey/changes")
-    newest = Window.partitionBy("conv_id")
     return (
-        log.withColumn("__last", F.max("__batch").over(newest))
-        .where((F.col("__batch") == F.col("__last")) & ~F.col("__tombstone"))
+        read_log(spark, f"{out}/attribution_customer_journey", ["conv_id"])
+        .where(~F.col("__tombstone"))
         .select("conv_id", "session_id", "ihc")
     )
 
@@ -574,6 +631,7 @@ def _native_credit_upsert(out: str, buckets: int = JOURNEY_STORE_BUCKETS):
         from touchcredit.operators.native_scoring import score_journeys
 
         spark = batch.sparkSession
+        compact_log(spark, f"{out}/credit", ["conv_id"], batch_id)
         bucket = F.pmod(F.xxhash64("conversion_id"), F.lit(buckets))
         here = f"{store}/batch={batch_id:012d}"
         # One file per touched bucket: without the repartition every task
@@ -646,12 +704,7 @@ def stream_channel_report_native(
         ]
     )
     cost_now = read_latest(spark, f"{out}/cost", ["channel_name", "date"])
-    credit_log = spark.read.parquet(f"{out}/credit/changes")
-    credit_now = (
-        credit_log.withColumn("__last", F.max("__batch").over(Window.partitionBy("conv_id")))
-        .where(F.col("__batch") == F.col("__last"))
-        .where(F.col("channel_label").isNotNull())
-    )
+    credit_now = read_log(spark, f"{out}/credit", ["conv_id"]).where(F.col("channel_label").isNotNull())
     credit_g = credit_now.groupBy(F.col("channel_label").alias("channel_name"), F.col("event_date").alias("date")).agg(
         stable_sum("ihc").alias("__ihc"), stable_sum(F.col("ihc") * F.col("revenue")).alias("__rev")
     )
