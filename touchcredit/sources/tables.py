@@ -8,6 +8,7 @@ is done.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,29 +161,27 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Run outputs and streaming checkpoints go below it, so they live on storage
-    every executor can reach. The setting is read from the session (when it
-    is unset, a folder below the session's warehouse location is used);
-    callers that want their outputs elsewhere pass an explicit folder.
+    every executor can reach. Where the setting is missing, a local session
+    uses a folder below its warehouse; a cluster has to name one.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        # The session's table location is the other folder a cluster names
-        # for shared data.
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/touchcredit-shared"
     return base.rstrip("/")
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """``df.checkpoint()`` into the folder named by ``spark.checkpoint.dir``.
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back.
 
-    The rows are written once to shared storage, so every later use sees the
-    same rows even when the plan is not deterministic on recomputation, and a
-    lost executor does not force recomputing the lineage.
+    Later steps read only the columns they need, see the same rows even where
+    the plan is not repeatable, and survive the loss of an executor. Spark
+    also knows the size of what was written when it picks a join.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_run_dir(spark: SparkSession, label: str, root: str | None = None) -> str:
