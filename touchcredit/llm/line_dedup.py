@@ -51,12 +51,12 @@ def without_boilerplate(
     each = F.array_union(F.array(F.lit(None).cast("bigint")), F.coalesce(hashes, F.array().cast("array<bigint>")))
     lines = stored(keyed.select(F.col("_host").alias("host"), F.col("_page").alias("page"), F.explode(each).alias("line")), "lines")
     found = stored(boilerplate(lines, max_ratio, min_pages), "boilerplate")
-    drops = stored(lines.join(found, ["host", "line"]).groupBy("page").agg(F.collect_set("line").alias("_lines")), "boilerplate-of-pages")
-    joined = keyed.join(drops, keyed["_page"] == drops["page"], "left")
+    drops = stored(lines.join(found, ["host", "line"]).groupBy(F.col("page").alias("_of_page")).agg(F.collect_set("line").alias("_lines")), "boilerplate-of-pages")
+    joined = keyed.join(drops, F.col("_page") == F.col("_of_page"), "left")
     kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_lines", _line_hash(x)) | (F.btrim(x, F.lit(BLANKS)) == ""))
     cleaned = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     dropped = F.when(F.col("_lines").isNull(), 0).otherwise(F.size(F.split(text, "\n")) - F.size(kept))
-    return joined.withColumns({text: cleaned, "_dropped": dropped}).drop("_host", "_page", "page", "_lines")
+    return joined.withColumns({text: cleaned, "_dropped": dropped}).drop("_host", "_page", "_of_page", "_lines")
 
 
 def cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
