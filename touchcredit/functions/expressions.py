@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A timestamp text 'yyyy-MM-dd HH:mm:ss': four-digit year, two-digit month and
 # day, hour 00-23, minute and second 00-59.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

@@ -34,7 +34,7 @@ from touchcredit.sources.tables import (
     new_run_dir,
     read_table,
     read_tables,
-    reliable_checkpoint,
+    stored,
 )
 from touchcredit.sources.export import export_kpi_csv
 
@@ -85,7 +85,7 @@ class Inputs:
 
     def journeys(self, materialize: bool = False) -> DataFrame:
         """Journey rows; with ``materialize`` they are computed once and
-        checkpointed, for jobs that read them more than once (the user join
+        stored, for jobs that read them more than once (the user join
         is the most expensive step, so recomputing it costs more than
         writing its result)."""
         jf = journeys.journey_frame(
@@ -94,7 +94,7 @@ class Inputs:
         if not materialize:
             return jf
         if self._journeys is None:
-            self._journeys = reliable_checkpoint(jf)
+            self._journeys = stored(jf, "journeys")
         return self._journeys
 
     def scorer_credit(self) -> DataFrame:
