@@ -62,7 +62,7 @@ def mixed(docs: DataFrame, seed: int = 0, max_repeats: int = MAX_REPEATS) -> Dat
     """``docs`` (doc_id, source, text or _size) with _size, _source_size, _target and _copies added."""
     if "_size" not in docs.columns:
         docs = docs.withColumn("_size", word_count())
-    keyed = docs.withColumns({"_group": F.xxhash64("source"), "_key": F.xxhash64(*[c for c in ("doc_id", "text") if c in docs.columns])})
+    keyed = docs.withColumns({"_group": F.xxhash64("source"), "_key": F.xxhash64(*[c for c in ("doc_id", "text", "_row") if c in docs.columns])})
     ranked = rank_within_group(keyed, ["_group"], ["_size", "_key"], "_rank")
     targets = stored(source_targets(ranked.groupBy("source").agg(F.sum("_size").alias("source_size")), max_repeats=max_repeats), "mix-targets")
     targets = targets.select(F.xxhash64("source").alias("_group"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"))
@@ -75,9 +75,14 @@ def mixed(docs: DataFrame, seed: int = 0, max_repeats: int = MAX_REPEATS) -> Dat
 
 
 def mixture(docs: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, with its columns."""
-    taken = mixed(docs).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).select(*[f"`{c}`" for c in docs.columns])
+    """The mix itself: each row of ``docs`` as often as it is taken, with its columns.
+
+    ``_row`` tells the rows of ``docs`` apart.
+    """
+    plan = mixed(docs.select("doc_id", "source", "_row", word_count().alias("_size")))
+    taken = stored(plan.where("_copies > 0").select("_row", F.col("_copies").cast("int").alias("_copies")), "mix-plan")
+    again = docs.join(taken, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    return again.select(*[f"`{c}`" for c in docs.columns])
 
 
 def mix_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,8 +105,8 @@ def tokenized(docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str | N
         tokens = word_tokens(spec)
         for batch in batches:
             rows, size = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokens.of(text.as_py()) + end
+            for doc_id, ids in zip(batch["doc_id"], tokens.each(t.as_py() for t in batch["text"])):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id.as_py(), piece, at // 4, len(part) // 4, part))

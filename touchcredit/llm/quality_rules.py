@@ -103,6 +103,10 @@ def measures(texts: pa.Array) -> pa.Array:
     return pa.array([measure_text(t.as_py()) for t in texts], pa.struct([(c, pa.int64()) for c in MEASURES]))
 
 
+# Else Spark measures a text again for each part of a condition that it moves.
+measures = measures.asNondeterministic()
+
+
 def binomial_tail(k: int, n: int, p: float) -> float:
     """P(X <= k) for X ~ Bin(n, p), summed from its largest term downwards.
 
@@ -208,6 +212,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns."""
-    found = stored(measured(docs), "quality-measures")
-    return judged(found, certified_cutoffs(found, labels)).where("_kept").select(*[f"`{c}`" for c in docs.columns])
+    """The rows of ``docs`` that the rules keep, with their columns.
+
+    Texts are measured once for the cutoffs and again when these are applied:
+    that is cheaper than storing or shuffling the texts in between.
+    """
+    found = stored(measured(docs).select("doc_id", "lang", "_measures"), "quality-measures")
+    cutoffs = stored(certified_cutoffs(found, labels), "quality-cutoffs")
+    return judged(measured(docs), cutoffs).where("_kept").select(*[f"`{c}`" for c in docs.columns])

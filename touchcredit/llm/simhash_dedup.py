@@ -167,12 +167,14 @@ def grouped(docs: DataFrame, max_bits: int = 4) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each near-duplicate group: that of the smallest doc_id.
 
-    Of several rows with that doc_id one stays, whichever is read first.
+    ``_row`` tells the rows of ``docs`` apart. Of several with the smallest
+    doc_id, the first by ``_row`` stays; a null doc_id comes after all others.
     """
-    rows = stored(docs.withColumns({"_row": F.monotonically_increasing_id(), "_print": fingerprints("text")}), "simhash")
-    groups = grouped(rows.select("doc_id", "_row", F.col("_print").alias("fingerprint")))
-    first = groups.groupBy("component").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
-    return rows.join(first.select("_row"), "_row", "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    rows = stored(docs.select("doc_id", "_row", fingerprints("text").alias("fingerprint")), "simhash")
+    groups = stored(grouped(rows).select("component", "doc_id", "_row"), "simhash-groups")
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    others = stored(groups.join(first, "component").where("_row <> first._row").select("_row"), "near-duplicates")
+    return docs.join(others, "_row", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

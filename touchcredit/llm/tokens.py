@@ -8,11 +8,12 @@ the words it has met, which saves most of the work: words repeat.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import cache
-
-import numpy as np
+from struct import pack
 
 WORDS_KEPT = 400_000
+WORDS_AT_ONCE = 200_000
 
 
 def tokenizer_spec(path: str | None = None) -> str:
@@ -24,25 +25,55 @@ def tokenizer_spec(path: str | None = None) -> str:
         return f.read()
 
 
+def parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word of letters without the punctuation after it, and that; any other word whole.
+
+    The tokenizer parts letters from punctuation and lowers all letters, so
+    "word", "Word" and "word," have their letters' tokens in common.
+    """
+    stem = word.rstrip(b".,;:!?")
+    if stem.isalpha():  # of bytes: ASCII letters
+        return stem.lower(), word[len(stem) :]
+    if stem.decode("utf-8", "replace").isalpha():
+        return stem, word[len(stem) :]
+    return word, b""
+
+
 class WordTokens(dict):
     """From a word (UTF-8) to its token ids, as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, spec: str):
-        super().__init__()
+        super().__init__({b"": b""})
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
 
-    def of(self, text: str | None) -> bytes:
-        """The token ids of a text, without special tokens at its ends."""
-        words = (text or "").encode("utf-8", "surrogatepass").split()  # bytes: ASCII white space only
-        missing = list({w for w in words if w not in self})
-        if len(self) + len(missing) > WORDS_KEPT:
+    def learn(self, words: set[bytes]) -> None:
+        """Tokenizes the words that are not known yet, all at once."""
+        if len(self) > WORDS_KEPT:
             self.clear()
-            missing = list(set(words))
-        encoded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, encoded))
-        return b"".join(map(self.__getitem__, words))
+            self[b""] = b""
+        missing = {w: parts(w) for w in words if w not in self}
+        new = list({p for pair in missing.values() for p in pair if p not in self})
+        encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
+        self.update((p, pack(f"<{len(e)}I", *e.ids)) for p, e in zip(new, encoded))
+        self.update((w, self[stem] + self[tail]) for w, (stem, tail) in missing.items())
+
+    def each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The token ids of each text, without special tokens at its ends."""
+        held, size = [], 0
+        for text in texts:
+            held.append((text or "").encode("utf-8", "surrogatepass").split())  # bytes: ASCII white space only
+            size += len(held[-1])
+            if size > WORDS_AT_ONCE:
+                yield from self._ids(held)
+                held, size = [], 0
+        yield from self._ids(held)
+
+    def _ids(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        self.learn(set().union(*texts))
+        for words in texts:
+            yield b"".join(map(self.__getitem__, words))
 
 
 @cache
