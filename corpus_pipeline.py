@@ -3,7 +3,7 @@
     import corpus_pipeline
     sequences = corpus_pipeline.run(spark, "/data/corpus")
 
-The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source,
+Stages take documents as read from Parquet files. The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source,
 n_chars) and ``labels`` (doc_id, quality). Each stage works on all rows that the
 one before it kept, and all but the last return the columns of ``documents``.
 """
@@ -17,6 +17,16 @@ from touchcredit.llm import line_dedup, mixing, packing, quality_rules, simhash_
 from touchcredit.sources.tables import stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with the place where each row is stored in ``_row``.
+
+    The place names the row for good, so a stage can decide on narrow rows and
+    come back for the texts it keeps.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    return docs.withColumn("_row", place)
+
+
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return quality_rules.keep_good(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
@@ -30,12 +40,12 @@ def lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return simhash_dedup.one_of_each(docs)
+    return simhash_dedup.one_of_each(numbered(docs)).drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mixture(docs)
+    return mixing.mixture(numbered(docs)).drop("_row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
