@@ -7,6 +7,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from touchcredit.functions.expressions import stable_sum
+from touchcredit.operators import reporting
 from touchcredit.plans import jobs
 from touchcredit.plans.jobs import Inputs
 
@@ -34,6 +36,18 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert scans and all("holder_engagement" not in ln for ln in scans)
 
 
+def test_native_report_takes_revenue_from_the_journeys(spark, data_root):
+    inp = Inputs(spark, f"{data_root}/sf0.001")
+    plan = _plan(reporting.journey_reporting(inp.report_sessions(), inp.costs, inp.native_scored()))
+    assert "session_id" in plan and "conv_id" not in plan
+
+
+@pytest.mark.parametrize("n", [7, 3_000_000])
+def test_shares_of_a_long_journey_add_up(spark, n):
+    total = spark.range(n).agg(stable_sum(F.lit(1.0) / F.lit(float(n)) / 3).alias("s")).first().s
+    assert float(total) == pytest.approx(1 / 3, abs=1e-9)
+
+
 def test_native_credit_sums_to_one(spark, data_root):
     credit = Inputs(spark, f"{data_root}/odd").native_credit()
     sums = credit.groupBy("conv_id").agg(F.sum("ihc").alias("s"))

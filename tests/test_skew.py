@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators import cleaning, journeys, native_scoring
 from touchcredit.operators.ordering import rank_within_group
-from touchcredit.operators.skew import SkewSettings, salted_join
+from touchcredit.operators.skew import SkewSettings, hot_keys, salted_join
 from touchcredit.sources.tables import read_tables
 
 # Thresholds low enough that the placeholder visitor and its journeys are split.
-TINY = SkewSettings(hot_rows=50, rows_per_salt=20, max_salts=64, max_hot_keys=10)
+TINY = SkewSettings(hot_rows=50, rows_per_salt=20)
 
 
 def _tables(spark, data_root):
@@ -67,3 +67,21 @@ def test_salted_rescale_equals_default(spark, data_root):
     diff = a.join(b.withColumnRenamed("ihc", "ihc_b").select("conversion_id", "session_id", "ihc_b"), ["conversion_id", "session_id"], "full")
     r = diff.agg(F.count(F.lit(1)), F.count("ihc"), F.count("ihc_b"), F.max(F.abs(F.col("ihc") - F.col("ihc_b")))).first()
     assert r[0] == r[1] == r[2] and r[0] > 0 and r[3] < 1e-12
+
+
+def test_every_hot_key_is_split(spark):
+    counts = spark.range(3000).select(F.col("id").alias("k"), F.lit(30).alias("n"))
+    assert hot_keys(counts, ["k"], "n", SkewSettings(hot_rows=20, rows_per_salt=10)).where("__n_salts = 3").count() == 3000
+
+
+def test_hot_key_list_is_bounded_by_shares(spark):
+    counts = spark.range(1, 201).select(F.col("id").alias("k"), (F.col("id") * 100).alias("n"))
+    hot = hot_keys(counts, ["k"], "n", SkewSettings(hot_rows=20, rows_per_salt=10, max_parts=150)).collect()
+    assert {r.k for r in hot} == {k for k in range(1, 201) if k * 100 > 20100 * 100 / 150}
+
+
+def test_join_with_thousands_of_hot_keys(spark):
+    large = spark.range(20_000).select(F.col("id"), (F.col("id") % 2000).alias("k"))
+    small = spark.range(2000).select(F.col("id").alias("k"), F.lit(1).alias("one"))
+    joined = salted_join(large, small, ["k"], ["id"], settings=SkewSettings(hot_rows=5, rows_per_salt=2))
+    assert joined.agg(F.count("*"), F.count_distinct("id")).first() == (20_000, 20_000)

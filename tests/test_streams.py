@@ -111,3 +111,13 @@ def test_compacted_change_logs_give_batch_result(spark, data_root, delivery, tmp
     monkeypatch.setattr(streams, "COMPACT_EVERY", 1)
     out = _restart_matches_batch(spark, data_root, delivery, tmp_path, name)
     assert glob.glob(f"{out}/**/snapshots/upto=*/_SUCCESS", recursive=True)
+
+
+def test_tables_stored_as_folders_before_the_first_order(spark, data_root, tmp_path):
+    for t in TABLES:
+        df = spark.read.parquet(f"{data_root}/odd/{t}.parquet")
+        (df.where("false") if t == "conversions" else df).repartition(3).write.parquet(f"{tmp_path}/{t}.parquet")
+    got = streams.stream_channel_report_native(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    want = jobs.channel_report_native(spark, str(tmp_path))
+    assert want.count() > 0
+    assert_same_rows(got.collect(), want.collect(), got.columns, want.columns)

@@ -90,20 +90,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Sums of money and credit are taken in integer units of 1e-9 so they do not
-# depend on the order in which partitions are added up, and rounding half to
-# even is then exact integer arithmetic. DECIMAL(38,0) cannot overflow where
-# a BIGINT of nano-units would (near 9.2e9 per group).
-UNITS_PER_ONE = 10**9
+# Sums of money and credit are taken in decimals, so they do not depend on the
+# order in which partitions are added up. A double becomes the shortest decimal
+# that names it, so 16.315 is a tie when rounded to cents. 18 places keep the
+# shares of a journey of billions of sessions; 20 digits are left for the total.
+EXACT = "decimal(38,18)"
 
 
 def units(c: str | Column) -> Column:
-    """A double as a whole number of 1e-9 units (rint), as DECIMAL(38,0)."""
-    return F.rint(_col(c) * F.lit(float(UNITS_PER_ONE))).cast("decimal(38,0)")
+    """A double as a decimal of 18 places."""
+    return _col(c).cast(EXACT)
 
 
 def stable_sum(c: str | Column) -> Column:
-    """Order-independent sum of a double column, in 1e-9 units (DECIMAL(38,0)).
+    """Order-independent sum of a double column, as a decimal.
 
     Null when every input is null, like ``sum``.
     """
@@ -111,21 +111,13 @@ def stable_sum(c: str | Column) -> Column:
 
 
 def units_to_double(u: str | Column) -> Column:
-    return _col(u).cast("double") / F.lit(float(UNITS_PER_ONE))
+    return _col(u).cast("double")
 
 
 def round_units(u: str | Column, digits: int) -> Column:
-    """A sum in 1e-9 units rounded half to even to ``digits`` decimals, as double.
+    """A decimal sum rounded half to even to ``digits`` decimals, as double.
 
-    q = floor(u / 10**k) and r = u - q * 10**k with k = 9 - digits; q moves
-    up when r is more than half a step, or exactly half and q is odd.
+    It is rounded to 9 places first: three thirds of 0.0005 are a tie, although
+    each third was cut off at some place.
     """
-    u = _col(u)
-    step = 10 ** (9 - digits)
-    step_lit = F.lit(step).cast("decimal(38,0)")
-    r = F.pmod(u, step_lit)
-    q = ((u - r) / step_lit).cast("decimal(38,0)")
-    twice = r * F.lit(2).cast("decimal(38,0)")
-    up = (twice > step_lit) | ((twice == step_lit) & (F.pmod(q, F.lit(2).cast("decimal(38,0)")) == 1))
-    rounded = F.when(up, q + F.lit(1).cast("decimal(38,0)")).otherwise(q)
-    return rounded.cast("double") / F.lit(float(10**digits))
+    return F.bround(F.bround(_col(u), 9), digits).cast("double")

@@ -50,7 +50,7 @@ def journey_frame(
     """Journey rows with the working columns later jobs need.
 
     Columns: the eight journey columns plus user_id, event_ts, conv_ts,
-    event_date and conv_date. With ``lookback_days`` > 0 only sessions at or
+    event_date, conv_date and conv_revenue. With ``lookback_days`` > 0 only sessions at or
     after ``as_of`` minus that many days are kept; the bound is applied to the
     sessions before the join (and on the date text, so it reaches the scan).
     ``hot_source`` may give a frame with user_id (such as the raw session
@@ -80,6 +80,7 @@ def journey_frame(
         "user_id",
         "conv_ts",
         "conv_date",
+        F.col("revenue").alias("conv_revenue"),
     )
     pairs = salted_join(
         s,
@@ -104,6 +105,7 @@ def journey_frame(
         "conv_ts",
         "event_date",
         "conv_date",
+        "conv_revenue",
     )
 
 

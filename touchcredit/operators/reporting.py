@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import (
+    EXACT,
     monday_of,
     ratio_or_zero,
     round_units,
@@ -119,7 +120,7 @@ def measure_sums(
     keys: list[tuple[str, Column, Column]],
     credit_needs_conversion: bool = False,
 ) -> DataFrame:
-    """Cost, ihc and ihc_revenue per group, as sums in 1e-9 units.
+    """Cost, ihc and ihc_revenue per group, as decimal sums.
 
     ``keys`` are (name, expression for cost rows, expression for credit
     rows); the expressions may use channel_name and event_date, and for
@@ -136,7 +137,7 @@ def measure_sums(
     credit_c = credit.select("conv_id", "session_id", "ihc").join(
         conv, "conv_id", "inner" if credit_needs_conversion else "left"
     )
-    null_units = F.lit(None).cast("decimal(38,0)")
+    null_units = F.lit(None).cast(EXACT)
     cost_facts = distinct_costs(costs).select(
         "session_id",
         F.lit(True).alias("__is_cost"),
@@ -154,8 +155,11 @@ def measure_sums(
         "conv_date",
     )
     rows = cost_facts.unionByName(credit_facts).join(sess, "session_id")
-    group = [F.when(F.col("__is_cost"), c).otherwise(r).alias(n) for n, c, r in keys]
-    zero = F.lit(0).cast("decimal(38,0)")
+    return _summed(rows, [F.when(F.col("__is_cost"), c).otherwise(r).alias(n) for n, c, r in keys])
+
+
+def _summed(rows: DataFrame, group: list[Column]) -> DataFrame:
+    zero = F.lit(0).cast(EXACT)
     return rows.groupBy(*group).agg(
         F.sum("__cost").alias("cost"),
         F.coalesce(F.sum("__ihc"), zero).alias("ihc"),
@@ -199,6 +203,31 @@ def channel_reporting(
     return rounded_measures(sums, ["channel_name", "date"])
 
 
+def journey_reporting(sessions_clean: DataFrame, costs: DataFrame, scored: DataFrame) -> DataFrame:
+    """As ``channel_reporting``, from scored journey rows.
+
+    They hold channel, date and revenue themselves, so only the costs have to
+    meet the sessions.
+    """
+    null_units = F.lit(None).cast(EXACT)
+    spent = session_cost_rows(reported_sessions(sessions_clean), costs).select(
+        "channel_name",
+        F.col("event_date").alias("date"),
+        units("cost").alias("__cost"),
+        null_units.alias("__ihc"),
+        null_units.alias("__rev"),
+    )
+    earned = scored.where(F.col("channel_label").isNotNull()).select(
+        F.col("channel_label").alias("channel_name"),
+        F.col("event_date").alias("date"),
+        null_units.alias("__cost"),
+        units("ihc").alias("__ihc"),
+        units(F.col("ihc") * F.col("conv_revenue")).alias("__rev"),
+    )
+    sums = _summed(spent.unionByName(earned), [F.col("channel_name"), F.col("date")])
+    return rounded_measures(sums, ["channel_name", "date"])
+
+
 def channel_kpis(
     sessions_clean: DataFrame, costs: DataFrame, credit: DataFrame, conversions: DataFrame
 ) -> DataFrame:
@@ -307,12 +336,12 @@ def _report_sql(credit: str, cost_keys: str, credit_keys: str, names: str, need_
     return f"""
 WITH sess AS (SELECT session_id, channel_name, event_date FROM clean_sessions WHERE channel_name IS NOT NULL),
 cost_g AS (
-  SELECT {cost_keys}, sum(CAST(coalesce(k.cost, 0.0) AS DECIMAL(38,9))) AS cost
+  SELECT {cost_keys}, CAST(sum(CAST(coalesce(k.cost, 0.0) AS DECIMAL(38,18))) AS DECIMAL(38,9)) AS cost
   FROM sess s JOIN distinct_costs k USING (session_id) GROUP BY ALL
 ),
 credit_g AS (
-  SELECT {credit_keys}, sum(CAST(a.ihc AS DECIMAL(38,9))) AS ihc,
-         sum(CAST(a.ihc * c.revenue AS DECIMAL(38,9))) AS ihc_revenue
+  SELECT {credit_keys}, CAST(sum(CAST(a.ihc AS DECIMAL(38,18))) AS DECIMAL(38,9)) AS ihc,
+         CAST(sum(CAST(a.ihc * c.revenue AS DECIMAL(38,18))) AS DECIMAL(38,9)) AS ihc_revenue
   FROM {credit} a JOIN sess s USING (session_id)
   LEFT JOIN distinct_conversions c ON c.conv_id = a.conv_id
   {conv_filter}

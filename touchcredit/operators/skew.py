@@ -7,16 +7,17 @@ plain hash or sort-merge join sends every row of such a key to one task.
 ``salted_join`` splits hot keys: rows of the large side for a hot key are
 spread over ``n_salts`` sub-keys by a hash of a row-unique column, and the
 matching rows of the other side are copied once per sub-key. Only keys hot on
-the large side are salted, so the copies stay few. The hot-key list is a
-top-k of a partially aggregated key count, hence at most ``max_hot_keys``
-rows, which is what makes broadcasting it safe at any data size.
+the large side are salted, so the copies stay few. A key is hot only if it
+holds more than one in ``max_parts`` of the rows of all large keys, so there
+are fewer than ``max_parts`` hot keys at any data size: the list can be
+broadcast, and no key is left out of it by a cut.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,35 +25,30 @@ from pyspark.sql import functions as F
 class SkewSettings:
     """Tuning of hot-key splitting.
 
-    A key is hot when it has more than ``hot_rows`` rows on the large side; it
-    is split into ceil(rows / rows_per_salt) sub-keys, at most ``max_salts``.
-    At most ``max_hot_keys`` keys (the largest) are split.
+    A key is large when it has more than ``hot_rows`` rows on the large side.
+    It is split into parts of ``rows_per_salt`` rows, or of one in
+    ``max_parts`` of all large keys' rows if that is more.
     """
 
     hot_rows: int = 200_000
     rows_per_salt: int = 100_000
-    max_salts: int = 4096
-    max_hot_keys: int = 1000
+    max_parts: int = 50_000
 
 
 DEFAULT_SKEW = SkewSettings()
 
 
 def hot_keys(key_counts: DataFrame, keys: list[str], count_col: str, settings: SkewSettings) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows and their salt counts.
+    """Hot keys and the number of parts each is split into.
 
-    ``key_counts`` has one row per key with its row count. The result is a
-    top-k, so its size is bounded by ``max_hot_keys`` whatever the input size.
+    ``key_counts`` has one row per key with its row count. The window sees only
+    large keys, at most one for every ``hot_rows`` rows.
     """
-    n_salts = F.least(
-        F.lit(settings.max_salts),
-        F.ceil(F.col(count_col) / F.lit(settings.rows_per_salt)).cast("int"),
-    )
-    return (
-        key_counts.where(F.col(count_col) > settings.hot_rows)
-        .orderBy(F.col(count_col).desc(), *keys)
-        .limit(settings.max_hot_keys)
-        .select(*keys, n_salts.alias("__n_salts"))
+    in_all = F.sum(count_col).over(Window.partitionBy())
+    part = F.greatest(F.lit(settings.rows_per_salt), F.ceil(in_all / settings.max_parts))
+    large = key_counts.where(F.col(count_col) > settings.hot_rows).withColumn("__part", part)
+    return large.where(F.col(count_col) > F.col("__part")).select(
+        *keys, F.ceil(F.col(count_col) / F.col("__part")).cast("int").alias("__n_salts")
     )
 
 

@@ -402,9 +402,8 @@ def fit_native_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 REPORT_SESSION_COLUMNS = ["session_id", "channel_name", "event_date"]
 
 
-def _report_inputs(inp: Inputs, native: bool):
-    credit = inp.native_credit() if native else inp.scorer_credit()
-    return inp.report_sessions(), inp.costs, credit, inp.conversions
+def _report_inputs(inp: Inputs):
+    return inp.report_sessions(), inp.costs, inp.scorer_credit(), inp.conversions
 
 
 def channel_daily_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +426,7 @@ def channel_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_reporting(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily channel report from scorer credit, stored (overwritten)."""
     out = _out(spark, "channel_reporting", output_dir)
-    report = reporting.channel_reporting(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    report = reporting.channel_reporting(*_report_inputs(Inputs(spark, tables_dir)))
     return tables.overwrite_table(report, f"{out}/channel_reporting", CHANNEL_REPORTING)
 
 
@@ -438,7 +437,7 @@ def channel_kpis(spark: SparkSession, tables_dir: str, output_dir: str | None =
     returned rows all come from the stored table, so the sums run once.
     """
     out = _out(spark, "channel_kpis", output_dir)
-    report = reporting.channel_reporting(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    report = reporting.channel_reporting(*_report_inputs(Inputs(spark, tables_dir)))
     stored = tables.overwrite_table(report, f"{out}/channel_reporting", CHANNEL_REPORTING)
     kpis = reporting.with_kpis(stored)
     export_kpi_csv(kpis, f"{out}/export")
@@ -447,30 +446,31 @@ def channel_kpis(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 def channel_report_native(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The KPI report with native credit; the report table is overwritten."""
+    inp = Inputs(spark, tables_dir)
     out = _out(spark, "channel_report_native", output_dir)
-    report = reporting.channel_reporting(*_report_inputs(Inputs(spark, tables_dir), native=True))
+    report = reporting.journey_reporting(inp.report_sessions(), inp.costs, inp.native_scored())
     stored = tables.overwrite_table(report, f"{out}/channel_reporting", CHANNEL_REPORTING)
     return reporting.with_kpis(stored)
 
 
 def channel_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.channel_totals(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    return reporting.channel_totals(*_report_inputs(Inputs(spark, tables_dir)))
 
 
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.daily_totals(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    return reporting.daily_totals(*_report_inputs(Inputs(spark, tables_dir)))
 
 
 def channel_weekly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.channel_weekly_kpis(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    return reporting.channel_weekly_kpis(*_report_inputs(Inputs(spark, tables_dir)))
 
 
 def report_by_conversion_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.report_by_conversion_date(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    return reporting.report_by_conversion_date(*_report_inputs(Inputs(spark, tables_dir)))
 
 
 def top_channels_daily(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    kpis = reporting.channel_kpis(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    kpis = reporting.channel_kpis(*_report_inputs(Inputs(spark, tables_dir)))
     return reporting.top_channels_daily(kpis, k)
 
 
@@ -579,7 +579,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 def sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI report ordered by channel_name, then date (binary text order)."""
-    kpis = reporting.channel_kpis(*_report_inputs(Inputs(spark, tables_dir), native=False))
+    kpis = reporting.channel_kpis(*_report_inputs(Inputs(spark, tables_dir)))
     return kpis.orderBy("channel_name", "date")
 
 

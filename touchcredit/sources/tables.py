@@ -7,7 +7,6 @@ is done.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 
@@ -115,9 +114,7 @@ _CHECKED: set[tuple] = set()
 
 
 def _signature(spark: SparkSession, path: str) -> tuple | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     if not fs.exists(hpath):
         return None
     summary = fs.getContentSummary(hpath)
@@ -190,14 +187,6 @@ def new_run_dir(spark: SparkSession, label: str, root: str | None = None) -> str
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def create_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
     """Create the five tables as empty Parquet folders where they are missing.
 
@@ -215,16 +204,22 @@ def create_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
     return paths
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that a path belongs to, and the path as it names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    local = _local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Replace a Parquet table in full and return it as read back."""
     if schema is not None:

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit.functions.expressions import (
+    EXACT,
     flag_is_one,
     parse_timestamp,
     ratio_or_zero,
@@ -47,13 +48,19 @@ from touchcredit.functions.expressions import (
 from touchcredit.operators import responses as resp_ops
 from touchcredit.operators.cleaning import CONVERSION_COLUMNS, SESSION_COLUMNS
 from touchcredit.operators.journeys import JOURNEY_COLUMNS
-from touchcredit.sources.tables import INPUT_TABLES, JOURNEY_ROW, new_run_dir
+from touchcredit.sources.tables import INPUT_TABLES, JOURNEY_ROW, is_folder, new_run_dir, table_path
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a stream: the folder's files named ``<name>*.parquet``
-    in arrival order, with the declared schema."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A table read as a stream in arrival order, with the declared schema: the
+    files of the folder ``<name>.parquet`` if there is one, else the files named
+    ``<name>*.parquet``."""
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        tables_dir = path
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)
@@ -647,15 +654,11 @@ def _native_credit_upsert(out: str, buckets: int = JOURNEY_STORE_BUCKETS):
         ).parquet(here)
         touched = written.select("conversion_id").distinct()
         hit = [r[0] for r in written.select("bucket").distinct().collect()]
-        if not hit:
-            return
-        journey = (
-            spark.read.option("basePath", store)
-            .parquet(f"{store}/batch=*")
-            .where(F.col("bucket").isin(hit))
-            .drop("batch", "bucket")
-            .join(touched, "conversion_id", "left_semi")
-        )
+        # Without any journey yet, an empty change still creates the credit log.
+        rows = written
+        if hit:
+            rows = spark.read.option("basePath", store).parquet(f"{store}/batch=*").where(F.col("bucket").isin(hit))
+        journey = rows.drop("batch", "bucket").join(touched, "conversion_id", "left_semi")
         scored = score_journeys(journey).select(
             F.col("conversion_id").alias("conv_id"),
             "session_id",
@@ -708,7 +711,7 @@ def stream_channel_report_native(
     credit_g = credit_now.groupBy(F.col("channel_label").alias("channel_name"), F.col("event_date").alias("date")).agg(
         stable_sum("ihc").alias("__ihc"), stable_sum(F.col("ihc") * F.col("revenue")).alias("__rev")
     )
-    zero = F.lit(0).cast("decimal(38,0)")
+    zero = F.lit(0).cast(EXACT)
     report = cost_now.select("channel_name", "date", "__cost").join(credit_g, ["channel_name", "date"], "full").select(
         "channel_name",
         "date",
