@@ -186,10 +186,11 @@ def delta_sum_sink(path: str, keys: list[str], measures: list[str]):
             cond = F.lit(True)
             for k in keys:
                 cond = cond & F.col(k).eqNullSafe(F.col(f"__p_{k}"))
+            # All changes keep one type: adding decimals would take a place off them.
+            types = {m: delta.schema[m].dataType for m in measures}
             delta = delta.join(prev, cond, "left").select(
                 *keys,
-                *[(F.col(m) + F.coalesce(F.col(f"__p_{m}"), F.lit(0).cast(batch.schema[m].dataType))).alias(m)
-                  for m in measures],
+                *[(F.col(m) + F.coalesce(F.col(f"__p_{m}"), F.lit(0).cast(t))).cast(t).alias(m) for m, t in types.items()],
             )
         delta.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{path}/changes/batch={batch_id:012d}"
