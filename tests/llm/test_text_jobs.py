@@ -239,11 +239,17 @@ def test_scores_equal_plain_stupid_backoff(spark):
     total = sum(words.values())
     for r in ngram_scores.scored(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect():
         w = (texts[r.doc_id] or "").split()
-        want = sum(log(pairs[p] / before[p[0]]) if pairs[p] > 1 else log(0.4 * words[p[1]] / total) for p in zip(["<s>", *w], w))
+        want = sum(log(pairs[p] / before[p[0]]) if pairs[p] else log(0.4 * words[p[1]] / total) for p in zip(["<s>", *w], w))
         assert r.n_words == len(w)
         assert r.score == pytest.approx(want) if w else r.score is None
 
 
+def test_rare_words_and_pairs_keep_their_own_counts(spark):
+    texts = [" ".join(map(str, range(250_000))), "x seldom", "x seldom", "x once"]
+    got = {r.doc_id: r.score for r in ngram_scores.scored(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()}
+    assert got[1] == pytest.approx(log(3 / 4) + log(2 / 3)) and got[3] == pytest.approx(log(3 / 4) + log(1 / 3))
+
+
 # Odd rows
 
 

@@ -1,17 +1,15 @@
-"""Scores texts by a bigram language model with stupid backoff, as joins.
+"""Scores texts by a bigram language model of the corpus they belong to, as joins.
 
-The score of a word is c(previous, word) / c(previous) if the pair occurs at
-least twice in the corpus, else 0.4 times the word's share of all words. Pairs
-seen once are left out of the count table, as is usual: in a text that was
-itself counted they say nothing. Backed-off words rarer than one in 200,000
-count as one in 200,000, so the table of word shares has at most 200,000 rows
-at any corpus size and can be sent to all tasks.
+The score of a word is c(previous, word) / c(previous), with the counts of all
+pairs of the corpus, however rare. That is stupid backoff: it turns to the shares
+of single words only for pairs that the corpus lacks, and each text scored here
+is part of the corpus.
 
 A pair is one 64-bit number: 36 bits of the hash of the first word and 28 of
-the second's. All pairs of all texts are dealt out by it once. The same
-partitions are counted and joined with the counts, and the scores are summed up
-per text. Different words share their 36 bits once in thousands of cases for a
-billion words, which hardly moves a mean.
+the second's. Of a hundred million different words, one in 700 shares its 36
+bits with another, which hardly moves a mean. Pairs are counted within tasks
+before they are shuffled, and the counts are joined back by pair, so no
+table has to fit into one task.
 
 Odd input: a null, empty or blank text has no words and a null score; the first
 word of a text follows a start mark; repeated rows are scored alike, and count
@@ -25,9 +23,6 @@ from pyspark.sql import functions as F
 
 from touchcredit.sources.tables import stored
 
-BACKOFF = 0.4
-RAREST = 200_000  # a backed-off word counts as one in so many at least
-MIN_COUNT = 2
 SECOND_BITS = 28
 
 
@@ -50,20 +45,12 @@ def scored(docs: DataFrame) -> DataFrame:
     start = F.array(F.lit(0).cast("bigint"))
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), word_hashes("text").alias("h"))
     pair = F.zip_with(F.slice(F.concat(start, "h"), F.lit(1), F.size("h")), "h", lambda a, b: F.shiftleft(first_part(a), SECOND_BITS).bitwiseOR(second_part(b)))
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = texts.select("key", F.explode(pair).alias("pair")).repartition(partitions, "pair")
-
-    counts = stored(pairs.groupBy("pair").agg(F.count("*").alias("n")), "pair-counts")
-    previous = counts.groupBy(first_part(F.col("pair")).alias("first")).agg(F.sum("n").alias("n_first"))
-    words = counts.groupBy(second_part(F.col("pair")).alias("second")).agg(F.sum("n").alias("n_second"))
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    common = F.broadcast(words.where(F.col("n_second") * RAREST >= total))  # at most RAREST rows
-
-    known = counts.where(F.col("n") >= MIN_COUNT).withColumn("first", first_part(F.col("pair")))
-    known = known.join(previous, "first").select("pair", F.ln(F.col("n") / F.col("n_first")).alias("known"))
-    each = pairs.join(known, "pair", "left").withColumn("second", second_part(F.col("pair"))).join(common, "second", "left")
-    share = F.greatest(F.coalesce("n_second", F.lit(0)) / F.lit(float(total)), F.lit(1 / RAREST))
-    sums = each.groupBy("key").agg(F.avg(F.coalesce("known", F.ln(BACKOFF * share))).alias("score_per_word"))
+    pairs = texts.select("key", F.explode(pair).alias("pair"))
+
+    counts = stored(pairs.groupBy("pair").agg(F.count("*").alias("n")), "pair-counts").withColumn("first", first_part(F.col("pair")))
+    previous = counts.groupBy("first").agg(F.sum("n").alias("n_first"))
+    known = counts.join(previous, "first").select("pair", "n", "n_first")
+    sums = pairs.join(known, "pair").groupBy("key").agg(F.avg(F.ln(F.col("n") / F.col("n_first"))).alias("score_per_word"))
     rows = texts.select("doc_id", "key", F.size("h").cast("bigint").alias("n_words"))
     return rows.join(sums, "key", "left").select("doc_id", "n_words", (F.col("score_per_word") * F.col("n_words")).alias("score"), "score_per_word")
 
