@@ -33,6 +33,16 @@ def test_standing_text_belongs_to_the_template(spark):
     assert {r._text for r in got} == {f"Body {i}" for i in range(20)}
 
 
+def test_text_that_articles_share_stays(spark):
+    recipe = "<{e}><h1>Cake {i}</h1><h2>Ingredients</h2><ul><li>{i} eggs</li></ul></{e}>"
+    rows = [(100 * k + i, f"https://{e}.example/{i}", recipe.format(e=e, i=i)) for k, e in enumerate(["article", "main", "div"]) for i in range(20)]
+    quoted = "<main><h1>Same</h1><p>All copies</p><blockquote>A quote</blockquote><div>After it</div></main>"
+    rows += [(300 + i, f"https://copies.example/{i}", quoted if i < 12 else f"<main><h1>Other {i}</h1><p>Text {i}</p></main>") for i in range(20)]
+    got = {r.page_id: r._text for r in html_text.extracted(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert [got[k + 5] for k in (0, 100, 200)] == ["Cake 5 Ingredients 5 eggs"] * 3
+    assert got[303] == "Same All copies A quote After it"
+
+
 def test_repeats_fold_and_missing_parts_become_optional():
     names = [n for n, _ in html_text.folded(list("axyxyxybb"))]
     assert names == list("axyb")

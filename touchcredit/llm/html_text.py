@@ -6,7 +6,10 @@ merged into a wrapper: a regular expression without alternatives. Two streams
 are aligned; where they match, the blocks become one slot; where one has
 something that the other lacks, it becomes an optional slot; where a group of
 blocks repeats, it becomes a repeated slot. A slot whose text is the same on
-many pages while others vary is part of the template, like a standing notice.
+many different pages is part of the template, like a standing notice, if it lies
+outside what varies: after it, or before it where the site marks no main part.
+What stands between varying slots or within an article is the article's own, such
+as a heading that all recipes share.
 
 The main text of a page is what it has in variable slots within an article, or,
 where a site marks no article, outside menus, headers, footers, sidebars,
@@ -34,7 +37,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.sources.tables import stored
 
-STANDING_PAGES = 10  # a text on so many pages, and no other in its place, is part of the template
+STANDING_PAGES = 10  # a text on so many different pages, and no other in its place, may be part of the template
 SHARES = 64
 
 TAG = re.compile(
@@ -157,10 +160,19 @@ def merged(a: list[tuple], b: list[tuple]) -> list[tuple]:
 
 
 def standing(wrapper: list[tuple]) -> list[bool]:
-    """Which slots hold the template's own text: always the same, while another main slot varies."""
-    same = [low == high and pages >= STANDING_PAGES for _, pages, low, high in wrapper]
-    varies = any(low != high and name[0] != "-" for name, _, low, high in wrapper)
-    return [s and varies for s in same]
+    """Which slots hold the template's own text: always the same, and outside the slots that vary."""
+    varying: dict[str, list[int]] = {}
+    for i, (name, _, low, high) in enumerate(wrapper):
+        if low != high:
+            varying.setdefault(name[0], []).append(i)
+
+    def outside(i: int, name: str) -> bool:
+        places = varying.get(name[0])
+        if not places or "article" in name[1:].split("/"):
+            return False
+        return i > places[-1] or name[0] == " " and i < places[0]
+
+    return [low == high and pages >= STANDING_PAGES and outside(i, name) for i, (name, pages, low, high) in enumerate(wrapper)]
 
 
 def main_text(page: str | None, names: list[str], fixed: list[bool]) -> str:
@@ -176,7 +188,10 @@ def main_text(page: str | None, names: list[str], fixed: list[bool]) -> str:
 
 
 def slot_rows(pages: DataFrame) -> DataFrame:
-    """(host, shape, place, name, text): a row for each slot of each page, texts as hashes."""
+    """(host, shape, page, place, name, text): a row for each slot of each page, texts as hashes.
+
+    ``page`` is the hash of all text outside menus, notices and the like, so copies share it.
+    """
 
     def read(batches):
         for batch in batches:
@@ -185,13 +200,14 @@ def slot_rows(pages: DataFrame) -> DataFrame:
                 found = blocks(page.as_py())
                 slots = folded([n for n, _ in found])
                 shape = xxhash.xxh64_intdigest("\n".join(n for n, _ in slots)) >> 1
+                page_hash = xxhash.xxh64_intdigest("\n".join(t for n, t in found if n[0] != "-")) >> 1
                 for place, (name, places) in enumerate(slots):
                     text = xxhash.xxh64_intdigest("\n".join(found[i][1] for i in places)) >> 1
-                    rows.append((host, shape, place, name, text))
+                    rows.append((host, shape, page_hash, place, name, text))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "shape", "place", "name", "text"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "shape", "page", "place", "name", "text"])
 
-    return pages.select("host", "html").mapInArrow(read, "host string, shape bigint, place bigint, name string, text bigint")
+    return pages.select("host", "html").mapInArrow(read, "host string, shape bigint, page bigint, place bigint, name string, text bigint")
 
 
 WRAPPER = "host string, part bigint, place bigint, name string, pages bigint, low bigint, high bigint"
@@ -214,7 +230,7 @@ def merge_parts(table: pa.Table) -> pa.Table:
 def wrappers(pages: DataFrame) -> DataFrame:
     """(host, names, fixed): the slots of each host's wrapper, and which hold its template's own text."""
     shapes = slot_rows(pages).groupBy("host", F.col("shape").alias("part"), "place", "name").agg(
-        F.count("*").alias("pages"), F.min("text").alias("low"), F.max("text").alias("high")
+        F.count_distinct("page").alias("pages"), F.min("text").alias("low"), F.max("text").alias("high")
     )
     shared = shapes.withColumn("share", F.pmod("part", F.lit(SHARES)))
     partial = shared.groupBy("host", "share").applyInArrow(merge_parts, WRAPPER)
