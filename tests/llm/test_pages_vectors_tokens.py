@@ -43,6 +43,22 @@ def test_text_that_articles_share_stays(spark):
     assert got[303] == "Same All copies A quote After it"
 
 
+def test_names_of_layout_do_not_hide_the_article():
+    def main(page):
+        return html_text.main_text(page, [], [])
+
+    for name in ("site has-sidebar", "no-sidebar", "with-header", "sidebar-right", "banner"):
+        for e in ("article", "main", "div"):
+            page = f'<div class="{name}"><{e}><h1>Title</h1><p>Text</p></{e}></div><div class="ad">Buy</div>'
+            assert main(page) == "Title Text"
+    page = '<article><h1>Title</h1><p>Text</p><section id="related-work"><h2>Others</h2></section><div class="related-posts">More</div></article>'
+    assert main(page) == "Title Text Others"
+    assert main('<article><h1>Title</h1></article><div id="comments"><article><p>No</p></article></div>') == "Title"
+    assert main('<article></article><div class="ad">Buy</div>') == ""
+    comments = '<div class="comment"><b>I</b><p>No</p></div>' * 9
+    assert main(f'<div><h1>Title</h1><p>Text</p></div><div id="comments">{comments}</div>') == "Title Text"
+
+
 def test_repeats_fold_and_missing_parts_become_optional():
     names = [n for n, _ in html_text.folded(list("axyxyxybb"))]
     assert names == list("axyb")

@@ -13,7 +13,10 @@ as a heading that all recipes share.
 
 The main text of a page is what it has in variable slots within an article, or,
 where a site marks no article, outside menus, headers, footers, sidebars,
-notices, adverts, forms and comments.
+notices, adverts, forms and comments. Elements are known as such by their tag, or
+by a class, id or role that says nothing else: ``related-posts`` is aside,
+``related-work`` and ``has-sidebar`` are not. A name never puts an element aside
+that holds the page's main part, the headline of its article or most of its slots.
 
 A page counts towards the wrapper by its stream's shape: pages of one shape are
 summed up before shapes are merged, first within shares of a host, then per
@@ -55,12 +58,20 @@ ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login masthead menu "
     "nav navbar navigation newsletter notice notices popup promo related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that go with the names above without naming any content.
+PLAIN_WORDS = frozenset(
+    "area bar block body bottom box button buttons container content desktop global group icon icons inner item items left link links list main mobile "
+    "module outer page panel post posts primary region right secondary section site slot sub text title top unit wrap wrapper".split()
+)
 MAIN_ELEMENTS = frozenset("article main".split())
 
 
 def named_aside(attributes: str) -> bool:
-    values = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", values))
+    for name in " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & ASIDE_NAMES and words <= ASIDE_NAMES | PLAIN_WORDS:
+            return True
+    return False
 
 
 def blocks(page: str | None) -> list[tuple[str, str]]:
@@ -70,8 +81,10 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
     within an article, and with a space elsewhere.
     """
     page = page or ""
-    found: list[tuple[str, str]] = []
-    around: list[tuple[str, str, str]] = []  # element, its name in paths, kind
+    found: list[tuple[list[tuple[str, str, int]], str, str]] = []
+    around: list[tuple[str, str, int]] = []  # element, kind ("?" if only its name puts it aside), where it starts
+    holds_main: set[int] = set()
+    near_article: set[int] = set()  # articles, and elements around and within them
     line: list[str] = []
     leaf = ""
 
@@ -79,9 +92,9 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         text = " ".join(entities.unescape("".join(line)).split())
         line.clear()
         if text:
-            kinds = {k for _, _, k in around}
-            sign = "-" if "-" in kinds else "+" if "+" in kinds else " "
-            found.append((sign + "/".join([n for _, n, _ in around] + [leaf]), text))
+            found.append((around.copy(), leaf, text))
+            if leaf == "h1" and any(k == "+" for _, k, _ in around):
+                holds_main.update(start for _, _, start in around)
 
     at = 0
     for tag in TAG.finditer(page):
@@ -103,12 +116,34 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
                     pass
         else:
             leaf = ""
-            aside = element in ASIDE_ELEMENTS or element not in ("html", "body") and named_aside(tag[4])
-            kind = "-" if aside else "+" if element in MAIN_ELEMENTS else ""
-            around.append((element, element + ("!" if aside else ""), kind))
+            if element == "main":
+                holds_main.update(start for _, _, start in around)
+            named = element not in ("html", "body", "main") and named_aside(tag[4])
+            kind = "-" if element in ASIDE_ELEMENTS else "?" if named else "+" if element in MAIN_ELEMENTS else ""
+            around.append((element, kind, at))
+            if any(k == "+" for _, k, _ in around):
+                near_article.update(start for _, _, start in around)
     line.append(page[at:])
     close_block()
-    return found
+
+    slots: set[tuple] = set()  # outside menus and the like
+    held: dict[int, set[tuple]] = {}  # those in each element that only its name puts aside
+    for path, leaf, _ in found:
+        if all(k != "-" for _, k, _ in path):
+            slot = (*[(e, k) for e, k, _ in path], leaf)
+            slots.add(slot)
+            for _, kind, start in path:
+                if kind == "?":
+                    held.setdefault(start, set()).add(slot)
+    holds_main.update(s for s, own in held.items() if 2 * len(own) > len(slots) and (s in near_article or not near_article))
+
+    def named_block(path: list[tuple[str, str, int]], leaf: str) -> str:
+        kinds = [("+" if e in MAIN_ELEMENTS else "") if k == "?" and start in holds_main else k for e, k, start in path]
+        aside = [k in ("-", "?") for k in kinds]
+        sign = "-" if any(aside) else "+" if "+" in kinds else " "
+        return sign + "/".join([e + "!" * a for (e, _, _), a in zip(path, aside)] + [leaf])
+
+    return [(named_block(path, leaf), text) for path, leaf, text in found]
 
 
 def folded(names: list[str]) -> list[tuple[str, list[int]]]:
