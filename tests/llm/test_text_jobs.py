@@ -90,7 +90,15 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     got = {r.doc_id: r for r in line_dedup.without_boilerplate(documents(spark, rows)).collect()}
     assert got[5].text == "page 5\n\nrare 1" and got[5]._dropped == 1
     assert got[120].text == "copied page\nin full"
-    assert got[201].text == "Share this\nother 1"  # few pages there
+    assert got[201].text == "other 1"
+
+
+def test_small_sites_lose_their_boilerplate_too(spark):
+    rows = [(100 * n + i, f"page {i}\n{'in some' if i < 3 else i}\nfooter", "en", f"site of {n}") for n in (2, 3, 9) for i in range(n)]
+    got = {r.doc_id: r.text for r in line_dedup.without_boilerplate(documents(spark, rows)).collect()}
+    assert got[201] == "page 1\nin some\nfooter"  # two pages show no pattern
+    assert got[301] == "page 1"
+    assert got[901] == "page 1\nin some" and got[908] == "page 8\n8"
 
 
 # SimHash

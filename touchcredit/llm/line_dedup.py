@@ -2,8 +2,11 @@
 
 For each host, the pages that contain a line are divided by the pages of the
 host; above a ratio the line is boilerplate there and goes from every page of
-that host. Pages with the same text count once, so a page that was merely
-copied many times does not lose its content: finding copies is another job.
+that host. On a small host a line exceeds the ratio by chance, so it must also be
+on a number of pages: 3 if half of the host's pages or more have it, and in
+proportion more the fewer have it, up to ``min_pages``. Pages with the same text
+count once, so a page that was merely copied many times does not lose its
+content: finding copies is another job.
 
 Only line hashes are shuffled. Counting is partially aggregated, so a line on a
 third of all pages costs one row per task, and the boilerplate found is joined
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from touchcredit.sources.tables import stored
 
 BLANKS = " \t\r\x0b\x0c"
+FEWEST = 3  # pages with a line that half of a host's pages have
 
 
 def _line_hash(line: Column) -> Column:
@@ -30,7 +34,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def boilerplate(lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """(host, line) of the lines on more than ``max_ratio`` of a host's pages.
+    """(host, line) of the lines on more than ``max_ratio`` of a host's pages, and on enough of them.
 
     ``lines`` has a row (host, page, line) for each different line of a page,
     and one with a null line for each page.
@@ -38,8 +42,9 @@ def boilerplate(lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame
     seen = lines.distinct()
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("pages"))
     totals = counts.where("line IS NULL").select("host", F.col("pages").alias("all_pages"))
-    often = counts.where(F.col("line").isNotNull() & (F.col("pages") >= min_pages))
-    return often.join(totals, "host").where(F.col("pages") > max_ratio * F.col("all_pages")).select("host", "line")
+    often = counts.where(F.col("line").isNotNull() & (F.col("pages") >= min(FEWEST, min_pages)))
+    enough = F.least(F.lit(float(min_pages)), FEWEST / 2 * F.col("all_pages") / F.col("pages"))
+    return often.join(totals, "host").where((F.col("pages") > max_ratio * F.col("all_pages")) & (F.col("pages") >= enough)).select("host", "line")
 
 
 def without_boilerplate(
