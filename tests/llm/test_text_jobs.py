@@ -231,6 +231,18 @@ def test_license_notices_are_found_in_any_text(spark):
     assert got == [(i, "MIT") for i in range(40)] + [(50, "GPL-3.0")]
 
 
+def test_notices_in_comments_of_source_code_are_found(spark):
+    long = [(name, text.split()) for name, text in license_scan.NOTICES if len(text.split()) > 9]
+    rows, want = [], set()
+    for name, words in long:
+        for mark in (" * ", "# ", "// ", "//", "-- "):
+            lines = [" ".join(words[i : i + 6]) for i in range(0, len(words), 6)]
+            want.add((len(rows), name))
+            rows.append((len(rows), "/*\n" + "\n".join(mark + line for line in lines) + "\n */", "en", "s"))
+    got = {(r.doc_id, r.license) for r in license_scan.license_matches(documents(spark, rows)).collect()}
+    assert got == want
+
+
 # Language model
 
 

@@ -17,13 +17,15 @@ All of it is built of DataFrame expressions, and only windows that retrieve a
 notice are shuffled. The notices are an argument read by the driver: thousands
 at most, never a table that grows with the texts.
 
-Odd input: letter case and punctuation around words do not count; null, empty
+Odd input: letter case and punctuation do not count, nor do words of nothing else,
+such as the marks that start each line of a comment in source code; null, empty
 and short texts match nothing; a row repeated with id and text is reported once;
 rows with a null doc_id are told apart by their text.
 """
 
 from __future__ import annotations
 
+import string
 from functools import reduce
 from operator import or_
 
@@ -35,7 +37,7 @@ from touchcredit.llm.license_notices import NOTICES
 SHINGLE = 5
 STEP = 4  # shingles of a window
 BANDS = 32
-PUNCTUATION = ".,;:!?()\"'"
+PUNCTUATION = string.punctuation + "“”‘’«»–—•·©"
 
 
 def plain_words(text: str) -> Column:
