@@ -232,7 +232,7 @@ def test_license_notices_are_found_in_any_text(spark):
 
 
 def test_notices_in_comments_of_source_code_are_found(spark):
-    long = [(name, text.split()) for name, text in license_scan.NOTICES if len(text.split()) > 9]
+    long = [(name, text.translate({ord(c): None for c in "{}"}).split()) for name, text in license_scan.NOTICES if len(text.split()) > 9]
     rows, want = [], set()
     for name, words in long:
         for mark in (" * ", "# ", "// ", "//", "-- "):
@@ -243,6 +243,26 @@ def test_notices_in_comments_of_source_code_are_found(spark):
     assert got == want
 
 
+def test_relatives_among_licences_are_told_apart(spark):
+    later = "GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    second = "in the documentation and/or other materials provided with the distribution. "
+    third = "3. Neither the name of X nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    cases = [
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 1.", set()),
+        (later.format("", 2), {"GPL-2.0-or-later"}),
+        (later.format("", 3), {"GPL-3.0-or-later"}),
+        (later.format("Lesser ", 2.1), {"LGPL-2.1-or-later"}),
+        (later.format("Affero ", 3), {"AGPL-3.0-or-later"}),
+        (opening + second + end, {"BSD", "BSD-2-Clause"}),
+        (opening + second + third + end, {"BSD", "BSD-3-Clause"}),
+    ]
+    found = license_scan.license_matches(documents(spark, [(i, t, "en", "s") for i, (t, _) in enumerate(cases)])).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(cases))] == [want for _, want in cases]
+
+
 # Language model
 
 

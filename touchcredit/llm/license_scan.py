@@ -9,7 +9,8 @@ four is missed by a band with probability 3/4, so by all 32 bands in one case
 of 10,000; a window that is all notice is never missed.
 
 The shingles of retrieved windows are then compared exactly. A notice is
-reported if a stretch of text contains 80 % of its shingles. A stretch is twice
+reported if a stretch of text contains 80 % of its shingles, and those with the
+words that tell it from its relatives. A stretch is twice
 as long as the notice, and stretches overlap by half, so each notice lies whole
 in one.
 
@@ -61,13 +62,23 @@ def shingle(window: str, at: int) -> Column:
 
 
 def notice_shingles(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
-    """(notice, license, shingle, size): a row for each different shingle of each notice."""
-    rows = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, text string")
-    cut = rows.withColumn("words", plain_words("text")).select("notice", "license", F.explode(windows("words")).alias("w"))
-    each = cut.select("notice", "license", F.explode(F.array(*[shingle("w", k) for k in range(STEP)])).alias("shingle"))
-    each = each.where("shingle IS NOT NULL").distinct()
-    sizes = each.groupBy("notice").agg(F.count("*").alias("size"))
-    return each.join(sizes, "notice")
+    """(notice, license, shingle, size, telling, tells): a row for each different shingle of each notice.
+
+    ``telling`` shingles end with a word in braces, or start the notice and hold
+    it; ``tells`` is their number.
+    """
+    rows = []
+    for i, (name, text) in enumerate(notices):
+        bare = [(w.lower().translate(str.maketrans("", "", PUNCTUATION)), "{" in w) for w in text.split()]
+        words = [w for w in bare if w[0]]
+        telling = {max(0, at - SHINGLE + 1) for at, (_, marked) in enumerate(words) if marked}
+        shingles: dict[tuple[str, ...], bool] = {}
+        for at in range(len(words) - SHINGLE + 1):
+            key = tuple(w for w, _ in words[at : at + SHINGLE])
+            shingles[key] = shingles.get(key, False) or at in telling
+        rows += [(i, name, list(k), len(shingles), t, sum(shingles.values())) for k, t in shingles.items()]
+    each = spark.createDataFrame(rows, "notice int, license string, w array<string>, size bigint, telling boolean, tells bigint")
+    return each.select("notice", "license", shingle("w", 0).alias("shingle"), "size", "telling", "tells")
 
 
 def license_matches(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, min_containment: float = 0.8) -> DataFrame:
@@ -89,14 +100,14 @@ def license_matches(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     shingles = hashed.where(reduce(or_, retrieved)).select(
         "doc_id", "_text", "_at", F.posexplode(F.array(*[f"_s{k}" for k in range(STEP)])).alias("_k", "shingle")
     )
-    table = docs.sparkSession.createDataFrame(wanted, "notice int, license string, shingle bigint, size bigint")
+    table = docs.sparkSession.createDataFrame(wanted, "notice int, license string, shingle bigint, size bigint, telling boolean, tells bigint")
     hits = shingles.join(F.broadcast(table), "shingle").withColumn("word", F.col("_at") * STEP + F.col("_k"))
     stretch = F.floor(F.col("word") / F.col("size"))
     stretches = hits.withColumn("_stretch", F.explode(F.array(stretch, stretch - 1)))
-    found = stretches.groupBy("doc_id", "_text", "license", "notice", "size", "_stretch").agg(
-        F.count_distinct("shingle").alias("n"), F.min("word").alias("word")
+    found = stretches.groupBy("doc_id", "_text", "license", "notice", "size", "tells", "_stretch").agg(
+        F.count_distinct("shingle").alias("n"), F.count_distinct(F.when(F.col("telling"), F.col("shingle"))).alias("told"), F.min("word").alias("word")
     )
-    best = found.withColumn("containment", F.col("n") / F.col("size")).where(F.col("containment") >= min_containment)
+    best = found.withColumn("containment", F.col("n") / F.col("size")).where((F.col("containment") >= min_containment) & (F.col("told") == F.col("tells")))
     return (
         best.groupBy("doc_id", "_text", "license")
         .agg(F.max("containment").alias("containment"), F.min("word").cast("bigint").alias("word"))
