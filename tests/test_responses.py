@@ -7,8 +7,10 @@ import json
 
 import pytest
 
-from touchcredit.operators import responses
+from helpers import assert_same_rows
+from touchcredit.operators import cleaning, responses
 from touchcredit.sources.tables import SCORER_RESPONSES
+from touchcredit.streaming import streams
 
 
 def row(c, s, i, h, cl, ihc):
@@ -86,3 +88,27 @@ def test_later_accepted_attempt_replaces_earlier(spark):
     )
     rows = responses.chosen_score_rows(df).collect()
     assert sorted((r.response_id, r.session_id) for r in rows) == [(2, "s1"), (2, "s2")]
+
+
+@pytest.fixture(scope="module")
+def odd_archive(spark):
+    # Made-up scorer replies: keys repeated at both levels, score rows without ids, and text after the object.
+    repeated = '{"statusCode": 500, "statusCode": 200, "value": [{"conversion_id": "c1", "session_id": "s1", "ihc": 9, "ihc": 0.5}]}'
+    no_id = json.dumps({"statusCode": 200, "value": [row(None, "s1", 1.0, 1.0, 0.0, 0.6), row(None, "s2", 0.0, 1.0, 1.0, 0.2), row("", "s3", 1.0, 1.0, 1.0, 0.3)]})
+    empty = json.dumps({"statusCode": 200, "value": []})
+    bodies = [repeated, no_id, empty, '{"statusCode": 200, "value": []} <html>']
+    return spark.createDataFrame([(i, i, 1, at(i), 200, body, None) for i, body in enumerate(bodies)], SCORER_RESPONSES)
+
+
+def test_repeated_keys_are_valid_json(odd_archive):
+    parsed = {r.response_id: (r.parse_ok, r.status, r.n_values) for r in responses.parse_responses(odd_archive).collect()}
+    assert parsed == {0: (True, 200, 1), 1: (True, 200, 3), 2: (True, 200, 0), 3: (False, 200, None)}
+    assert [r.row_key for r in cleaning.quarantine_rows(responses=odd_archive).collect()] == ["3"]
+
+
+def test_rows_without_conversion_id_are_one_group(spark, odd_archive, tmp_path):
+    want = [(None, "s1", 0.75), (None, "s2", 0.25), ("", "s3", 1.0), ("c1", "s1", 1.0)]
+    assert_same_rows(responses.attribution_from_responses(odd_archive).collect(), want)
+    odd_archive.repartition(2).write.parquet(f"{tmp_path}/scorer_responses.parquet")
+    stream = streams.stream_attribution_from_responses(spark, str(tmp_path), output_dir=f"{tmp_path}/out", max_files_per_trigger=1)
+    assert_same_rows(stream.collect(), want)

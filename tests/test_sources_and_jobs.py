@@ -101,3 +101,15 @@ def test_merge_is_repeatable(spark, data_root):
     once = responses.merge_attribution(inp.native_credit(), scorer)
     twice = responses.merge_attribution(once.select("conv_id", "session_id", "ihc"), scorer)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_table_profile_equals_plain_counts(spark, data_root):
+    from conftest import duck_over
+
+    names = {"BIGINT": "bigint", "VARCHAR": "string", "INTEGER": "int", "DOUBLE": "double", "TIMESTAMP": "timestamp_ntz"}
+    con, want = duck_over(f"{data_root}/odd"), []
+    for table in ["session_sources", "conversions", "session_costs", "scorer_responses"]:
+        for i, (column, kind) in enumerate(con.sql(f"DESCRIBE {table}").project("column_name, column_type").fetchall(), 1):
+            counts = con.sql(f'SELECT count(*), count("{column}"), count(DISTINCT "{column}") FROM {table}').fetchall()[0]
+            want.append((table, column, names[kind], i, *counts))
+    assert_same_rows(jobs.table_profile(spark, f"{data_root}/odd").collect(), want)

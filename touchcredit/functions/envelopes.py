@@ -9,7 +9,7 @@ JSON instead of failing the job, and fields are then read with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Statuses whose envelope carries usable score rows.
@@ -21,15 +21,23 @@ SCORE_ROW_TYPE = (
 )
 
 
-def parse_body(body: str | Column) -> Column:
-    """VARIANT of a JSON body; null for a null, invalid or truncated body."""
-    return F.try_parse_json(_col(body))
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def with_parsed_body(responses: DataFrame, name: str) -> DataFrame:
+    """Adds the VARIANT ``name`` of each JSON ``body``; null for a null, invalid or truncated one.
+
+    An object may repeat a key, and the last value counts. Spark takes that from a
+    session setting each time a plan is optimized, so the setting stays on.
+    """
+    responses.sparkSession.conf.set(REPEATED_KEYS, "true")
+    return responses.withColumn(name, F.try_parse_json("body"))
 
 
 def is_json_object(body: str | Column, parsed: Column) -> Column:
-    """True when the body is non-null and parses as a JSON object."""
+    """True when the body is non-null and parses as a JSON object, with no text after it."""
     body = _col(body)
-    return body.isNotNull() & parsed.isNotNull() & body.rlike(r"^\s*\{")
+    return body.isNotNull() & parsed.isNotNull() & body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z")
 
 
 def status_code(parsed: Column) -> Column:

@@ -135,9 +135,9 @@ def quarantine_rows(
             )
         )
     if responses is not None:
-        parsed = env.parse_body("body")
+        parsed = env.with_parsed_body(responses.select("response_id", "body"), "__v")
         parts.append(
-            responses.where(F.col("body").isNotNull() & ~env.is_json_object("body", parsed)).select(
+            parsed.where(F.col("body").isNotNull() & ~env.is_json_object("body", F.col("__v"))).select(
                 F.lit("scorer_responses").alias("table_name"),
                 F.col("response_id").cast("string").alias("row_key"),
                 F.lit("invalid_json").alias("reason"),
@@ -228,12 +228,6 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _type_name(dt) -> str:
-    """Spark SQL type name; timestamps with and without zone are both 'timestamp'."""
-    name = dt.simpleString()
-    return "timestamp" if name == "timestamp_ntz" else name
-
-
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Stored type, position, row count, non-null and distinct count per column.
 
@@ -254,7 +248,7 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
                     *[
                         F.struct(
                             F.lit(f.name).alias("column_name"),
-                            F.lit(_type_name(f.dataType)).alias("data_type"),
+                            F.lit(f.dataType.simpleString()).alias("data_type"),
                             F.lit(i + 1).alias("position"),
                             F.col(f"nn{i}").alias("n_non_null"),
                             F.col(f"nd{i}").alias("n_distinct"),

@@ -13,7 +13,7 @@ conversions split, so no conversion's rows need to sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions import envelopes as env
@@ -26,15 +26,8 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body as a VARIANT column ``__v`` and its
     derived fields. The variant is kept as a column so the body is parsed
     once even when several fields are read from it."""
-    with_v = responses.select(
-        "response_id",
-        "batch_id",
-        "attempt",
-        "requested_at",
-        "status_code",
-        "body",
-        "error",
-        env.parse_body("body").alias("__v"),
+    with_v = env.with_parsed_body(
+        responses.select("response_id", "batch_id", "attempt", "requested_at", "status_code", "body", "error"), "__v"
     )
     ok = env.is_json_object("body", F.col("__v"))
     code = env.status_code(F.col("__v"))
@@ -121,21 +114,32 @@ def chosen_score_rows(responses: DataFrame) -> DataFrame:
     return choose_score_rows(exploded_score_rows(responses, outer=True))
 
 
+def id_key(c: str) -> Column:
+    """An id as a text that is never null, so that rows without an id join as one group."""
+    return F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
+
+
+def id_of_key(c: str) -> Column:
+    return F.when(F.col(c) != "", F.substr(F.col(c), F.lit(2)))
+
+
 def normalize_score_rows(rows: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Each measure divided by its sum within the conversion (null when the
     sum is 0 or null; null inputs stay null).
 
     The sums are a partially aggregated ``groupBy``; they are joined back with
     hot conversions split (``salted_join``), so a conversion holding a large
-    share of the score rows is not handled by one task.
+    share of the score rows is not handled by one task. Rows without a
+    conversion_id are one group.
     """
+    rows = rows.withColumn("conversion_id", id_key("conversion_id"))
     sums = rows.groupBy("conversion_id").agg(
         F.count(F.lit(1)).alias("__n"), *[F.sum(m).alias(f"__s_{m}") for m in MEASURES]
     )
     hot = hot_keys(sums, ["conversion_id"], "__n", skew)
     joined = salted_join(rows, sums, ["conversion_id"], ["session_id"], hot=hot, settings=skew, how="left")
     return joined.select(
-        "conversion_id",
+        id_of_key("conversion_id").alias("conversion_id"),
         "session_id",
         *[F.try_divide(F.col(m), F.nullif(F.col(f"__s_{m}"), F.lit(0.0))).alias(m) for m in MEASURES],
     )

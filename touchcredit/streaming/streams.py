@@ -610,11 +610,13 @@ def stream_attribution_from_responses(
     out = _out(spark, "stream_attribution", output_dir)
     src = table_stream(spark, tables_dir, "scorer_responses", max_files_per_trigger)
     rows = resp_ops.exploded_score_rows(src, outer=True)
+    # Only the marker row of an empty answer has a null key.
+    rows = rows.withColumn("conversion_id", F.when(F.col("position").isNotNull(), resp_ops.id_key("conversion_id")))
     _run([_writer(rows, "append", f"{out}/_checkpoints/scores", trigger).foreachBatch(_attribution_upsert(out))])
     return (
         read_log(spark, f"{out}/attribution_customer_journey", ["conv_id"])
         .where(~F.col("__tombstone"))
-        .select("conv_id", "session_id", "ihc")
+        .select(resp_ops.id_of_key("conv_id").alias("conv_id"), "session_id", "ihc")
     )
 
 
