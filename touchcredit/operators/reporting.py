@@ -361,11 +361,18 @@ SELECT *, {_ratio_sql('cost', 'ihc')} AS CPO, {_ratio_sql('ihc_revenue', 'cost')
 
 _DAY = ("s.channel_name, s.event_date AS date", "s.channel_name, s.event_date AS date", "channel_name, date")
 
-CHANNEL_KPIS_SQL = _report_sql("scorer_credit", *_DAY)
+
+
+def report_sql(credit: str) -> str:
+    """Reference SQL of the daily channel report with KPIs from a credit table or subquery."""
+    return _report_sql(credit, *_DAY)
+
+
+CHANNEL_KPIS_SQL = report_sql("scorer_credit")
 CHANNEL_REPORTING_SQL = (
     "SELECT channel_name, date, cost, ihc, ihc_revenue FROM (" + CHANNEL_KPIS_SQL + ")"
 )
-CHANNEL_REPORT_NATIVE_SQL = _report_sql("native_credit", *_DAY)
+CHANNEL_REPORT_NATIVE_SQL = report_sql("native_credit")
 CHANNEL_TOTALS_SQL = _report_sql("scorer_credit", "s.channel_name", "s.channel_name", "channel_name")
 DAILY_TOTALS_SQL = _report_sql("scorer_credit", "s.event_date AS date", "s.event_date AS date", "date")
 CHANNEL_WEEKLY_KPIS_SQL = _report_sql(
