@@ -21,6 +21,7 @@ from touchcredit.operators import (
     greedy_batches,
     journey_stats,
     journeys,
+    markov,
     model_comparison,
     native_scoring,
     reporting,
@@ -597,3 +598,10 @@ def channel_conversion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     conversions and native credit."""
     inp = Inputs(spark, tables_dir, ["session_sources", "conversions"])
     return model_comparison.channel_conversion_lag(inp.journeys(materialize=True))
+
+
+def markov_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per channel, by how many orders would be lost without it."""
+    inp = Inputs(spark, tables_dir, ["session_sources", "conversions"])
+    sessions = inp.sessions_clean(["session_id", "user_id", "channel_name"])
+    return markov.markov_attribution(sessions, inp.conversions_clean())
