@@ -203,16 +203,18 @@ def channel_reporting(
     return rounded_measures(sums, ["channel_name", "date"])
 
 
-def journey_reporting(sessions_clean: DataFrame, costs: DataFrame, scored: DataFrame) -> DataFrame:
-    """As ``channel_reporting``, from scored journey rows.
+def journey_facts(sessions_clean: DataFrame, costs: DataFrame, scored: DataFrame) -> DataFrame:
+    """Cost rows and scored journey rows as one table of amounts per channel and session date.
 
-    They hold channel, date and revenue themselves, so only the costs have to
-    meet the sessions.
+    Journey rows hold channel, date and revenue themselves, so only the costs have
+    to meet the sessions. ``known_on`` is the day whose run first sees the amount:
+    a cost with its session, credit with its conversion.
     """
     null_units = F.lit(None).cast(EXACT)
     spent = session_cost_rows(reported_sessions(sessions_clean), costs).select(
         "channel_name",
         F.col("event_date").alias("date"),
+        F.col("event_date").alias("known_on"),
         units("cost").alias("__cost"),
         null_units.alias("__ihc"),
         null_units.alias("__rev"),
@@ -220,14 +222,37 @@ def journey_reporting(sessions_clean: DataFrame, costs: DataFrame, scored: DataF
     earned = scored.where(F.col("channel_label").isNotNull()).select(
         F.col("channel_label").alias("channel_name"),
         F.col("event_date").alias("date"),
+        F.col("conv_date").alias("known_on"),
         null_units.alias("__cost"),
         units("ihc").alias("__ihc"),
         units(F.col("ihc") * F.col("conv_revenue")).alias("__rev"),
     )
-    sums = _summed(spent.unionByName(earned), [F.col("channel_name"), F.col("date")])
+    return spent.unionByName(earned)
+
+
+def journey_reporting(sessions_clean: DataFrame, costs: DataFrame, scored: DataFrame) -> DataFrame:
+    """As ``channel_reporting``, from scored journey rows."""
+    sums = _summed(journey_facts(sessions_clean, costs, scored), [F.col("channel_name"), F.col("date")])
     return rounded_measures(sums, ["channel_name", "date"])
 
 
+def report_history(facts: DataFrame, from_day: str, to_day: str) -> DataFrame:
+    """The KPI report of every day from ``from_day`` to ``to_day``, as that day's run would have given it.
+
+    Amounts are first summed by the day that they became known. Each such sum then
+    counts in the reports of that day and all later ones, so all reports come from
+    one pass over the facts. Returns run_day and the columns of the report.
+    """
+    known = _summed(facts.where(F.col("known_on") <= to_day), [F.col(c) for c in ("channel_name", "date", "known_on")])
+    first = F.greatest("known_on", F.lit(from_day)).cast("date")
+    days = F.explode(F.sequence(first, F.lit(to_day).cast("date")).cast("array<string>"))
+    each = known.select(
+        "channel_name", "date", F.col("cost").alias("__cost"), F.col("ihc").alias("__ihc"), F.col("ihc_revenue").alias("__rev"), days.alias("run_day")
+    )
+    keys = ["run_day", "channel_name", "date"]
+    return with_kpis(rounded_measures(_summed(each, [F.col(k) for k in keys]), keys))
+
+
 def channel_kpis(
     sessions_clean: DataFrame, costs: DataFrame, credit: DataFrame, conversions: DataFrame
 ) -> DataFrame:
@@ -421,3 +446,27 @@ SELECT s.channel_name, s.event_date AS date,
 FROM normalized_scores n JOIN clean_sessions s USING (session_id)
 WHERE s.channel_name IS NOT NULL GROUP BY ALL
 """
+
+CATCH_UP_REPORTS_SQL = f"""
+WITH days AS (SELECT strftime(d, '%Y-%m-%d') AS run_day
+              FROM generate_series(DATE '2026-06-01', DATE '2026-06-14', INTERVAL 1 DAY) t(d)),
+cost_g AS (
+  SELECT run_day, s.channel_name, s.event_date AS date,
+         CAST(sum(CAST(coalesce(k.cost, 0.0) AS DECIMAL(38,18))) AS DECIMAL(38,9)) AS cost
+  FROM days JOIN clean_sessions s ON s.event_date <= run_day JOIN distinct_costs k USING (session_id)
+  WHERE s.channel_name IS NOT NULL GROUP BY ALL
+),
+credit_g AS (
+  SELECT run_day, channel_label AS channel_name, event_date AS date,
+         CAST(sum(CAST(ihc AS DECIMAL(38,18))) AS DECIMAL(38,9)) AS ihc,
+         CAST(sum(CAST(ihc * revenue AS DECIMAL(38,18))) AS DECIMAL(38,9)) AS ihc_revenue
+  FROM days JOIN native_scores ON conv_date <= run_day
+  WHERE channel_label IS NOT NULL GROUP BY ALL
+),
+rounded AS (
+  SELECT run_day, channel_name, date, {_round_sql('cost', 2)} AS cost,
+         {_round_sql('coalesce(ihc, 0)', 3)} AS ihc, {_round_sql('coalesce(ihc_revenue, 0)', 3)} AS ihc_revenue
+  FROM cost_g FULL OUTER JOIN credit_g USING (run_day, channel_name, date)
+)
+SELECT *, {_ratio_sql('cost', 'ihc')} AS CPO, {_ratio_sql('ihc_revenue', 'cost')} AS ROAS FROM rounded
+"""

@@ -454,6 +454,24 @@ def channel_report_native(spark: SparkSession, tables_dir: str, output_dir: str
     return reporting.with_kpis(stored)
 
 
+def catch_up_reports(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, from_day: str = "2026-06-01", to_day: str = "2026-06-14"
+) -> DataFrame:
+    """The native KPI report of each day in a range, as that day's run would have given it.
+
+    Reports go to the history table, one partition per run day; a rerun replaces
+    the days of its range and leaves all others. Returns the days of the range.
+    """
+    inp = Inputs(spark, tables_dir, ["session_sources", "conversions", "session_costs"])
+    path = f"{_out(spark, 'report_history', output_dir)}/report_history"
+    facts = reporting.journey_facts(inp.report_sessions(), inp.costs, inp.native_scored())
+    reports = reporting.report_history(facts, from_day, to_day)
+    writer = reports.repartition("run_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("run_day").parquet(path)
+    history = spark.read.schema(reports.schema).parquet(path).select(reports.columns)
+    return history.where(F.col("run_day").between(from_day, to_day))
+
+
 def channel_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.channel_totals(*_report_inputs(Inputs(spark, tables_dir)))
 
