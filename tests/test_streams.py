@@ -121,3 +121,37 @@ def test_tables_stored_as_folders_before_the_first_order(spark, data_root, tmp_p
     want = jobs.channel_report_native(spark, str(tmp_path))
     assert want.count() > 0
     assert_same_rows(got.collect(), want.collect(), got.columns, want.columns)
+
+
+def test_the_report_is_current_while_its_stream_runs(spark, data_root, delivery, tmp_path):
+    """New files are delivered to a running stream; after each the report equals a batch run over all so far."""
+    import glob
+    import shutil
+
+    _, first, later = delivery
+    tables, out = tmp_path / "tables", f"{tmp_path}/out"
+    tables.mkdir()
+
+    def deliver(pieces):
+        for t, p, path in pieces:
+            shutil.copy(glob.glob(f"{path}/part-*.parquet")[0], f"{tables}/{t}-part{p}.parquet")
+
+    def batch_report(name):
+        for t in TABLES:
+            spark.read.parquet(*glob.glob(f"{tables}/{t}-part*.parquet")).write.parquet(f"{tmp_path}/{name}/{t}.parquet")
+        return jobs.channel_report_native(spark, f"{tmp_path}/{name}").collect()
+
+    deliver(first)
+    query = streams.native_report_writer(spark, str(tables), out, trigger={"processingTime": "0 seconds"}).start()
+    try:
+        query.processAllAvailable()
+        early = streams.native_report(spark, out).collect()
+        assert_same_rows(early, batch_report("early"))
+        deliver(later)
+        query.processAllAvailable()
+        assert query.isActive
+        late = streams.native_report(spark, out).collect()
+    finally:
+        query.stop()
+    assert_same_rows(late, batch_report("late"))
+    assert {(r.channel_name, r.date): r.ihc for r in early}.items() - {(r.channel_name, r.date): r.ihc for r in late}.items()  # rows were revised

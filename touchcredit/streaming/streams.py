@@ -38,8 +38,6 @@ from touchcredit.functions.expressions import (
     EXACT,
     flag_is_one,
     parse_timestamp,
-    ratio_or_zero,
-    round_units,
     stable_sum,
     timestamp_text,
     units,
@@ -48,6 +46,8 @@ from touchcredit.functions.expressions import (
 from touchcredit.operators import responses as resp_ops
 from touchcredit.operators.cleaning import CONVERSION_COLUMNS, SESSION_COLUMNS
 from touchcredit.operators.journeys import JOURNEY_COLUMNS
+from touchcredit.operators.native_scoring import score_journeys
+from touchcredit.operators.reporting import rounded_measures, with_kpis
 from touchcredit.sources.tables import INPUT_TABLES, JOURNEY_ROW, is_folder, new_run_dir, table_path
 
 
@@ -115,6 +115,8 @@ def read_log(spark: SparkSession, path: str, keys: list[str], before: int | None
     Starts from the newest complete snapshot at or before ``before`` and
     reads only the change folders from it on."""
     log = spark.read.parquet(f"{path}/changes")
+    if before is not None:  # a replayed micro-batch replaces its own folder while earlier ones are read
+        log = log.where(F.col("batch").cast("bigint") < before)
     snaps = [u for u in _complete_snapshots(spark, path) if before is None or u <= before]
     if snaps:
         upto = max(snaps)
@@ -122,8 +124,6 @@ def read_log(spark: SparkSession, path: str, keys: list[str], before: int | None
         log = log.where(F.col("batch").cast("bigint") >= upto).drop("batch").unionByName(snap)
     else:
         log = log.drop("batch")
-    if before is not None:
-        log = log.where(F.col("__batch") < before)
     newest = Window.partitionBy(*keys)
     return log.withColumn("__last", F.max("__batch").over(newest)).where(
         F.col("__batch") == F.col("__last")
@@ -383,9 +383,18 @@ def stream_channel_traffic(
 
 # ---------------------------------------------------------------- journeys
 
-def journey_row_stream(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+# Partitions over which a visitor's sessions are spread in the join with orders.
+VISITOR_PARTS = 8
+
+
+def journey_row_stream(sessions: DataFrame, conversions: DataFrame, parts: int = VISITOR_PARTS) -> DataFrame:
     """Journey rows from two streams: each (conversion, session) pair once,
-    emitted when the second of the two arrives, with no time limit between."""
+    emitted when the second of the two arrives, with no time limit between.
+
+    Sessions of one visitor are dealt to ``parts`` state partitions and each
+    order is held in all of them, so a visitor with a large share of the
+    sessions doesn't fill one partition. Orders are few beside sessions.
+    """
     s = _valid_sessions(sessions).dropDuplicates(["session_id"]).select(
         "session_id",
         F.col("user_id").alias("s_user"),
@@ -396,11 +405,13 @@ def journey_row_stream(sessions: DataFrame, conversions: DataFrame) -> DataFrame
         "event_ts",
         "event_date",
         F.concat("event_date", F.lit(" "), "event_time").alias("timestamp"),
+        _bucket_of("session_id", parts).alias("s_part"),
     )
     c = _valid_conversions(conversions).dropDuplicates(["conv_id"]).select(
-        F.col("conv_id").alias("conversion_id"), F.col("user_id").alias("c_user"), "conv_ts", "conv_date", "revenue"
+        F.col("conv_id").alias("conversion_id"), F.col("user_id").alias("c_user"), "conv_ts", "conv_date", "revenue",
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("c_part"),
     )
-    pairs = s.join(c, (F.col("s_user") == F.col("c_user")) & (F.col("event_ts") <= F.col("conv_ts")))
+    pairs = s.join(c, (F.col("s_user") == F.col("c_user")) & (F.col("s_part") == F.col("c_part")) & (F.col("event_ts") <= F.col("conv_ts")))
     return pairs.select(
         "session_id",
         "channel_label",
@@ -622,110 +633,99 @@ def stream_attribution_from_responses(
 
 # ---------------------------------------------------------------- native report
 
-# Hash buckets of conversion_id in the journey store of the native report stream.
-JOURNEY_STORE_BUCKETS = 64
+REPORT_KEYS = ["channel_name", "date"]
+REPORT_SUMS = ["__cost", "__ihc", "__rev"]
 
 
-def _native_credit_upsert(out: str, buckets: int = JOURNEY_STORE_BUCKETS):
-    """foreachBatch step of the native report stream: new journey rows go to
-    the journey store (idempotently per batch id), then the native credit of
-    every conversion they touch is recomputed from the store, because a new
-    earlier session changes the whole journey's credit.
+def _amounts(scored: DataFrame, taken_off: bool = False) -> DataFrame:
+    """Credit and revenue of scored journey rows, to be added to the report or taken off it."""
+    ihc, revenue = units("ihc"), units(F.col("ihc") * F.col("revenue"))
+    return scored.where(F.col("channel_label").isNotNull()).select(
+        F.col("channel_label").alias("channel_name"),
+        F.col("event_date").alias("date"),
+        F.lit(None).cast(EXACT).alias("__cost"),
+        (-ihc if taken_off else ihc).alias("__ihc"),
+        (-revenue if taken_off else revenue).alias("__rev"),
+    )
 
-    The store is partitioned by a hash bucket of conversion_id, so a
-    micro-batch reads only the buckets it touched (the bucket list has at most
-    ``buckets`` entries)."""
-    store = f"{out}/journey_rows"
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        from touchcredit.operators.native_scoring import score_journeys
+def _report_update(out: str, buckets: int):
+    """foreachBatch step of the native report stream.
 
+    A new session changes the credit of its whole journey. So the journeys that the
+    micro-batch touches are scored twice, with and without its rows; the old amounts
+    are taken off the report and the new ones added, and the changed report rows are
+    written as this micro-batch's change.
+
+    Journey rows are kept in ``buckets`` folders by a hash of the order, and only the
+    touched ones are read. A replayed micro-batch rewrites its own rows and its
+    own change from the same earlier state.
+    """
+    store, report = f"{out}/journey_rows", f"{out}/channel_reporting"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        compact_log(spark, f"{out}/credit", ["conv_id"], batch_id)
-        bucket = F.pmod(F.xxhash64("conversion_id"), F.lit(buckets))
+        compact_log(spark, report, REPORT_KEYS, batch_id)
+        # Read back from its files: any further action on the batch frame would
+        # run the stateful joins again. Costs have no order and lie in bucket -1.
+        bucket = F.when(F.col("conversion_id").isNull(), -1).otherwise(_bucket_of("conversion_id", buckets))
         here = f"{store}/batch={batch_id:012d}"
-        # One file per touched bucket: without the repartition every task
-        # would write a file into every bucket.
-        batch.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(here)
-        # The micro-batch is read back from its files: every action on the
-        # batch frame itself would run the stateful join again.
-        row_schema = batch.schema
-        written = spark.read.schema(
-            T.StructType(list(row_schema.fields) + [T.StructField("bucket", T.IntegerType())])
-        ).parquet(here)
-        touched = written.select("conversion_id").distinct()
-        hit = [r[0] for r in written.select("bucket").distinct().collect()]
-        # Without any journey yet, an empty change still creates the credit log.
-        rows = written
-        if hit:
-            rows = spark.read.option("basePath", store).parquet(f"{store}/batch=*").where(F.col("bucket").isin(hit))
-        journey = rows.drop("batch", "bucket").join(touched, "conversion_id", "left_semi")
-        scored = score_journeys(journey).select(
-            F.col("conversion_id").alias("conv_id"),
-            "session_id",
-            "channel_label",
-            "event_date",
-            "revenue",
-            "ihc",
+        batch.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(here)
+        kept = T.StructType([*batch.schema.fields, T.StructField("bucket", T.IntegerType())])
+        written = spark.read.schema(kept).parquet(here)
+        hit = [r[0] for r in written.select("bucket").distinct().collect() if r[0] >= 0]
+
+        stored_rows = T.StructType([*kept.fields, T.StructField("batch", T.LongType())])
+        rows = spark.read.schema(stored_rows).option("basePath", store).parquet(f"{store}/batch=*").where(F.col("bucket").isin(hit))
+        touched = written.where("bucket >= 0").select("conversion_id").distinct()
+        rows = rows.where(F.col("batch") <= batch_id).join(touched, "conversion_id", "left_semi")
+        costs = written.where("bucket = -1").select(
+            F.col("channel_label").alias("channel_name"), F.col("event_date").alias("date"), units("cost").alias("__cost")
         )
-        scored.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out}/credit/changes/batch={batch_id:012d}"
+        change = costs.unionByName(_amounts(score_journeys(rows)), allowMissingColumns=True).unionByName(
+            _amounts(score_journeys(rows.where(F.col("batch") < batch_id)), taken_off=True)
         )
+        if _has_changes(spark, report):
+            before = read_latest(spark, report, REPORT_KEYS, before=batch_id)
+            changed = change.select(*REPORT_KEYS).distinct()
+            change = change.unionByName(before.join(changed, REPORT_KEYS, "left_semi"))
+        sums = change.groupBy(*REPORT_KEYS).agg(*[F.sum(c).cast(EXACT).alias(c) for c in REPORT_SUMS])
+        sums.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{report}/changes/batch={batch_id:012d}")
 
     return step
 
 
-def stream_channel_report_native(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """The native KPI report kept current while sessions, conversions and
-    costs stream in.
-
-    Two streams feed it: journey rows (native credit of touched journeys is
-    recomputed and written as a change) and costed sessions (cost per
-    channel and day in update mode). After they catch up, the report table
-    channel_reporting is replaced from the current cost and credit, so
-    earlier report rows are revised, not only appended.
+def native_report_writer(
+    spark: SparkSession, tables_dir: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None, buckets: int = 64
+):
+    """The stream that keeps the native report below ``out`` current; call ``start`` on it.
+
+    One stream carries journey rows and costed sessions, so each micro-batch
+    moves the report from one consistent state to the next.
     """
-    out = _out(spark, "stream_report_native", output_dir)
     sessions = table_stream(spark, tables_dir, "session_sources", max_files_per_trigger)
     conversions = table_stream(spark, tables_dir, "conversions", max_files_per_trigger)
     costs = table_stream(spark, tables_dir, "session_costs", max_files_per_trigger)
-
-    rows = journey_row_stream(sessions, conversions)
-    cost = (
-        _costed_sessions(sessions, costs)
-        .where(F.col("channel_name").isNotNull())
-        .select("channel_name", F.col("event_date").alias("date"), units(F.coalesce(F.col("cost"), F.lit(0.0))).alias("__cost"))
-    )
-    _run(
-        [
-            _writer(rows, "append", f"{out}/_checkpoints/journeys", trigger).foreachBatch(_native_credit_upsert(out)),
-            _writer(cost, "append", f"{out}/_checkpoints/cost", trigger).foreachBatch(
-                delta_sum_sink(f"{out}/cost", ["channel_name", "date"], ["__cost"])
-            ),
-        ]
-    )
-    cost_now = read_latest(spark, f"{out}/cost", ["channel_name", "date"])
-    credit_now = read_log(spark, f"{out}/credit", ["conv_id"]).where(F.col("channel_label").isNotNull())
-    credit_g = credit_now.groupBy(F.col("channel_label").alias("channel_name"), F.col("event_date").alias("date")).agg(
-        stable_sum("ihc").alias("__ihc"), stable_sum(F.col("ihc") * F.col("revenue")).alias("__rev")
+    spent = _costed_sessions(sessions, costs).where(F.col("channel_name").isNotNull()).select(
+        F.col("channel_name").alias("channel_label"), "event_date", F.coalesce("cost", F.lit(0.0)).alias("cost")
     )
+    facts = journey_row_stream(sessions, conversions).unionByName(spent, allowMissingColumns=True)
+    return _writer(facts, "append", f"{out}/_checkpoints/report", trigger).foreachBatch(_report_update(out, buckets))
+
+
+def native_report(spark: SparkSession, out: str) -> DataFrame:
+    """The native report below ``out`` as of the newest finished micro-batch, also while its stream runs."""
+    sums = read_latest(spark, f"{out}/channel_reporting", REPORT_KEYS)
     zero = F.lit(0).cast(EXACT)
-    report = cost_now.select("channel_name", "date", "__cost").join(credit_g, ["channel_name", "date"], "full").select(
-        "channel_name",
-        "date",
-        round_units("__cost", 2).alias("cost"),
-        round_units(F.coalesce(F.col("__ihc"), zero), 3).alias("ihc"),
-        round_units(F.coalesce(F.col("__rev"), zero), 3).alias("ihc_revenue"),
-    )
-    report.write.mode("overwrite").parquet(f"{out}/channel_reporting")
-    stored = spark.read.parquet(f"{out}/channel_reporting")
-    return stored.select(
-        "*",
-        ratio_or_zero("cost", "ihc").alias("CPO"),
-        ratio_or_zero("ihc_revenue", "cost").alias("ROAS"),
-    )
+    sums = sums.select(*REPORT_KEYS, F.col("__cost").alias("cost"), F.coalesce("__ihc", zero).alias("ihc"), F.coalesce("__rev", zero).alias("ihc_revenue"))
+    return with_kpis(rounded_measures(sums, REPORT_KEYS))
+
+
+def stream_channel_report_native(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The native KPI report kept current while sessions, conversions and costs stream in."""
+    out = _out(spark, "stream_report_native", output_dir)
+    _run([native_report_writer(spark, tables_dir, out, trigger, max_files_per_trigger)])
+    return native_report(spark, out)
