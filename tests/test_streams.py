@@ -113,6 +113,33 @@ def test_compacted_change_logs_give_batch_result(spark, data_root, delivery, tmp
     assert glob.glob(f"{out}/**/snapshots/upto=*/_SUCCESS", recursive=True)
 
 
+def test_quarantine_keeps_first_arrival_over_repeats_and_restarts(spark, data_root, delivery, tmp_path):
+    import glob
+    import shutil
+
+    _, first, later = delivery
+    tables, out = tmp_path / "tables", f"{tmp_path}/out"
+    tables.mkdir()
+    arrivals = {}
+    for round, pieces in enumerate([first, later, first]):  # the first files arrive again at the end
+        for t, p, path in pieces:
+            shutil.copy(glob.glob(f"{path}/part-*.parquet")[0], f"{tables}/{t}-part{p}-{round}.parquet")
+        got = streams.stream_quarantine_rows(spark, str(tables), output_dir=out, max_files_per_trigger=1).collect()
+        for key, batch in arrivals.items():
+            assert batch == {tuple(r[:4]): r.arrival_batch for r in got}[key]
+        new = {tuple(r[:4]): r.arrival_batch for r in got if tuple(r[:4]) not in arrivals}
+        assert min(new.values(), default=99) > max(arrivals.values(), default=-1)
+        arrivals.update(new)
+        assert len(got) == len(arrivals)
+    assert len(arrivals) > 3
+    assert_same_rows(arrivals, jobs.quarantine_rows(spark, f"{data_root}/odd").collect())
+    for name in ("session_sources", "scorer_responses"):
+        stored = spark.read.parquet(f"{data_root}/odd/{name}.parquet")
+        back = streams.rows_for_replay(streams.quarantined_rows(spark, out), name)
+        assert back.count() == sum(key[0] == name for key in arrivals)
+        assert back.select(stored.columns).exceptAll(stored).isEmpty()
+
+
 def test_tables_stored_as_folders_before_the_first_order(spark, data_root, tmp_path):
     for t in TABLES:
         df = spark.read.parquet(f"{data_root}/odd/{t}.parquet")

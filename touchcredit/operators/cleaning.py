@@ -16,12 +16,14 @@ aggregated hash aggregate that removes most repeats before the exchange.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions import envelopes as env
 from touchcredit.functions.expressions import parse_timestamp, timestamp_text
-from touchcredit.sources.tables import SESSION_COSTS, SESSION_SOURCES, CONVERSIONS
+from touchcredit.sources.tables import CONVERSIONS, INPUT_TABLES, SESSION_COSTS, SESSION_SOURCES
 
 SESSION_COLUMNS = [f.name for f in SESSION_SOURCES.fields]
 CONVERSION_COLUMNS = [f.name for f in CONVERSIONS.fields]
@@ -103,6 +105,32 @@ def clean_session_costs(costs: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+# Rows kept as JSON lose nothing: nulls are written, times have microseconds.
+WHOLE_ROW_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def failing_rows(df: DataFrame, name: str) -> DataFrame:
+    """Rows of an input table that fail validation: table_name, row_key, reason, raw and row.
+
+    Sessions and conversions fail when their date and time text is not a valid
+    timestamp; scorer responses fail when a non-null body is not a JSON object.
+    ``raw`` is the offending text (the body cut to 200 characters), ``row`` the whole
+    row as JSON.
+    """
+    row = F.to_json(F.struct(*[f.name for f in INPUT_TABLES[name].fields]), WHOLE_ROW_JSON)
+    if name == "scorer_responses":
+        df = env.with_parsed_body(df, "__v")
+        failing = df.where(F.col("body").isNotNull() & ~env.is_json_object("body", F.col("__v")))
+        key, reason, raw = "response_id", "invalid_json", F.substring("body", 1, 200)
+    else:
+        key, date, time = {"session_sources": ("session_id", "event_date", "event_time"), "conversions": ("conv_id", "conv_date", "conv_time")}[name]
+        failing = df.where(parse_timestamp(date, time).isNull())
+        reason, raw = "invalid_timestamp", timestamp_text(date, time)
+    return failing.select(
+        F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.lit(reason).alias("reason"), raw.alias("raw"), row.alias("row")
+    )
+
+
 def quarantine_rows(
     sessions: DataFrame | None = None,
     conversions: DataFrame | None = None,
@@ -110,46 +138,13 @@ def quarantine_rows(
 ) -> DataFrame:
     """Every distinct input row that fails validation, with table and reason.
 
-    Sessions and conversions fail when their date and time text is not a valid
-    timestamp; scorer responses fail when a non-null body is not a JSON object.
-    ``raw`` holds the offending text (the body cut to 200 characters). Any of
-    the three inputs may be left out.
+    Any of the three inputs may be left out.
     """
-    parts = []
-    if sessions is not None:
-        parts.append(
-            sessions.where(parse_timestamp("event_date", "event_time").isNull()).select(
-                F.lit("session_sources").alias("table_name"),
-                F.col("session_id").alias("row_key"),
-                F.lit("invalid_timestamp").alias("reason"),
-                timestamp_text("event_date", "event_time").alias("raw"),
-            )
-        )
-    if conversions is not None:
-        parts.append(
-            conversions.where(parse_timestamp("conv_date", "conv_time").isNull()).select(
-                F.lit("conversions").alias("table_name"),
-                F.col("conv_id").alias("row_key"),
-                F.lit("invalid_timestamp").alias("reason"),
-                timestamp_text("conv_date", "conv_time").alias("raw"),
-            )
-        )
-    if responses is not None:
-        parsed = env.with_parsed_body(responses.select("response_id", "body"), "__v")
-        parts.append(
-            parsed.where(F.col("body").isNotNull() & ~env.is_json_object("body", F.col("__v"))).select(
-                F.lit("scorer_responses").alias("table_name"),
-                F.col("response_id").cast("string").alias("row_key"),
-                F.lit("invalid_json").alias("reason"),
-                F.substring("body", 1, 200).alias("raw"),
-            )
-        )
+    inputs = {"session_sources": sessions, "conversions": conversions, "scorer_responses": responses}
+    parts = [failing_rows(df, name).drop("row") for name, df in inputs.items() if df is not None]
     if not parts:
         raise ValueError("quarantine_rows needs at least one input table")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def orphan_session_costs(costs: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,12 +41,11 @@ from touchcredit.functions.expressions import (
     flag_is_one,
     parse_timestamp,
     stable_sum,
-    timestamp_text,
     units,
     units_to_double,
 )
 from touchcredit.operators import responses as resp_ops
-from touchcredit.operators.cleaning import CONVERSION_COLUMNS, SESSION_COLUMNS
+from touchcredit.operators.cleaning import CONVERSION_COLUMNS, SESSION_COLUMNS, WHOLE_ROW_JSON, failing_rows
 from touchcredit.operators.journeys import JOURNEY_COLUMNS
 from touchcredit.operators.native_scoring import score_journeys
 from touchcredit.operators.reporting import rounded_measures, with_kpis
@@ -209,30 +210,8 @@ def _valid_conversions(src: DataFrame) -> DataFrame:
     return src.select(*CONVERSION_COLUMNS, ts.alias("conv_ts")).where(F.col("conv_ts").isNotNull())
 
 
-def _session_quarantine(src: DataFrame) -> DataFrame:
-    return (
-        src.where(parse_timestamp("event_date", "event_time").isNull())
-        .select(
-            F.lit("session_sources").alias("table_name"),
-            F.col("session_id").alias("row_key"),
-            F.lit("invalid_timestamp").alias("reason"),
-            timestamp_text("event_date", "event_time").alias("raw"),
-        )
-        .dropDuplicates(["table_name", "row_key", "reason"])
-    )
-
-
-def _conversion_quarantine(src: DataFrame) -> DataFrame:
-    return (
-        src.where(parse_timestamp("conv_date", "conv_time").isNull())
-        .select(
-            F.lit("conversions").alias("table_name"),
-            F.col("conv_id").alias("row_key"),
-            F.lit("invalid_timestamp").alias("reason"),
-            timestamp_text("conv_date", "conv_time").alias("raw"),
-        )
-        .dropDuplicates(["table_name", "row_key", "reason"])
-    )
+def _quarantine(src: DataFrame, name: str) -> DataFrame:
+    return failing_rows(src, name).drop("row").dropDuplicates(["table_name", "row_key", "reason"])
 
 
 def _out(spark: SparkSession, label: str, output_dir: str | None) -> str:
@@ -255,7 +234,7 @@ def stream_clean_sessions(
             _writer(clean, "append", f"{out}/_checkpoints/clean", trigger).format("parquet").option(
                 "path", f"{out}/session_sources_clean"
             ),
-            _writer(_session_quarantine(src), "append", f"{out}/_checkpoints/quarantine", trigger)
+            _writer(_quarantine(src, "session_sources"), "append", f"{out}/_checkpoints/quarantine", trigger)
             .format("parquet")
             .option("path", f"{out}/quarantine"),
         ]
@@ -444,10 +423,10 @@ def stream_customer_journeys(
             _writer(rows, "append", f"{out}/_checkpoints/journeys", trigger).format("parquet").option(
                 "path", f"{out}/journeys"
             ),
-            _writer(_session_quarantine(sessions), "append", f"{out}/_checkpoints/q_sessions", trigger)
+            _writer(_quarantine(sessions, "session_sources"), "append", f"{out}/_checkpoints/q_sessions", trigger)
             .format("parquet")
             .option("path", f"{out}/quarantine_sessions"),
-            _writer(_conversion_quarantine(conversions), "append", f"{out}/_checkpoints/q_conversions", trigger)
+            _writer(_quarantine(conversions, "conversions"), "append", f"{out}/_checkpoints/q_conversions", trigger)
             .format("parquet")
             .option("path", f"{out}/quarantine_conversions"),
         ]
@@ -682,10 +661,9 @@ def _report_update(out: str, buckets: int):
         costs = written.where("bucket = -1").select(
             F.col("channel_label").alias("channel_name"), F.col("event_date").alias("date"), units("cost").alias("__cost")
         )
-        change = costs.unionByName(_amounts(score_journeys(rows)), allowMissingColumns=True).unionByName(
-            _amounts(score_journeys(rows.where(F.col("batch") < batch_id)), taken_off=True)
-        )
+        change = costs.unionByName(_amounts(score_journeys(rows)), allowMissingColumns=True)
         if _has_changes(spark, report):
+            change = change.unionByName(_amounts(score_journeys(rows.where(F.col("batch") < batch_id)), taken_off=True))
             before = read_latest(spark, report, REPORT_KEYS, before=batch_id)
             changed = change.select(*REPORT_KEYS).distinct()
             change = change.unionByName(before.join(changed, REPORT_KEYS, "left_semi"))
@@ -729,3 +707,51 @@ def stream_channel_report_native(
     out = _out(spark, "stream_report_native", output_dir)
     _run([native_report_writer(spark, tables_dir, out, trigger, max_files_per_trigger)])
     return native_report(spark, out)
+
+
+# ---------------------------------------------------------------- quarantine
+
+FAILING_ROW = "table_name string, row_key string, reason string, raw string, row string"
+
+
+def quarantine_writer(spark: SparkSession, tables_dir: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """The stream that adds failing rows of all three inputs to the quarantine below ``out``; call ``start`` on it.
+
+    A row is added by the micro-batch that first brings it. What is already in
+    quarantine is looked up in the table itself, which holds failing rows only, so the
+    stream keeps no state and a replayed micro-batch finds the same rows.
+    """
+    names = ["session_sources", "conversions", "scorer_responses"]
+    failing = [failing_rows(table_stream(spark, tables_dir, name, max_files_per_trigger), name) for name in names]
+    table = f"{out}/quarantine"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        keys = ["table_name", "row_key", "reason"]
+        new = batch.dropDuplicates(keys)
+        if batch_id > 0:
+            known = batch.sparkSession.read.schema(f"{FAILING_ROW}, arrival_batch bigint").parquet(table)
+            new = new.join(known.where(F.col("arrival_batch") < batch_id).select(*keys), keys, "left_anti")
+        new.write.mode("overwrite").parquet(f"{table}/arrival_batch={batch_id}")
+
+    return _writer(reduce(DataFrame.unionByName, failing), "append", f"{out}/_checkpoints/quarantine", trigger).foreachBatch(add)
+
+
+def quarantined_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantine below ``out``: table_name, row_key, reason, raw, the whole row as JSON, and arrival_batch."""
+    return spark.read.schema(f"{FAILING_ROW}, arrival_batch bigint").parquet(f"{out}/quarantine")
+
+
+def rows_for_replay(quarantine: DataFrame, name: str) -> DataFrame:
+    """The quarantined rows of one input table as they arrived, with the table's columns."""
+    rows = quarantine.where(F.col("table_name") == name)
+    return rows.select(F.from_json("row", INPUT_TABLES[name], WHOLE_ROW_JSON).alias("row")).select("row.*")
+
+
+def stream_quarantine_rows(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """All failing rows of the three streamed inputs, each with the micro-batch that first brought it."""
+    out = _out(spark, "stream_quarantine", output_dir)
+    _run([quarantine_writer(spark, tables_dir, out, trigger, max_files_per_trigger)])
+    return quarantined_rows(spark, out).drop("row")
