@@ -18,6 +18,7 @@ from touchcredit.operators import (
     batching,
     checks,
     cleaning,
+    cohorts,
     greedy_batches,
     journey_stats,
     journeys,
@@ -623,3 +624,18 @@ def markov_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir, ["session_sources", "conversions"])
     sessions = inp.sessions_clean(["session_id", "user_id", "channel_name"])
     return markov.markov_attribution(sessions, inp.conversions_clean())
+
+
+def acquisition_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per acquiring channel and week, what the visitors won then cost and bring in the weeks that follow."""
+    inp = Inputs(spark, tables_dir, ["session_sources", "conversions", "session_costs"])
+    sessions = inp.sessions_clean(["session_id", "user_id", "channel_name", "event_date"])
+    return cohorts.acquisition_payback(sessions, inp.conversions_clean(), inp.costs)
+
+
+def forecast_channel_returns(spark: SparkSession, tables_dir: str, run_day: str = "2026-06-14", horizon: int = 14) -> DataFrame:
+    """Per channel and day, credit so far and what it will be ``horizon`` days after the sessions."""
+    inp = Inputs(spark, tables_dir, ["session_sources", "conversions", "session_costs"])
+    sessions = inp.report_sessions().where(F.col("event_date") <= run_day)
+    scored = inp.native_scored().where(F.col("conv_date") <= run_day)
+    return cohorts.channel_forecast(sessions, inp.costs, scored, run_day, horizon)
