@@ -19,6 +19,7 @@ from touchcredit.operators import (
     checks,
     cleaning,
     cohorts,
+    credit_model,
     greedy_batches,
     journey_stats,
     journeys,
@@ -639,3 +640,16 @@ def forecast_channel_returns(spark: SparkSession, tables_dir: str, run_day: str
     sessions = inp.report_sessions().where(F.col("event_date") <= run_day)
     scored = inp.native_scored().where(F.col("conv_date") <= run_day)
     return cohorts.channel_forecast(sessions, inp.costs, scored, run_day, horizon)
+
+
+def train_attribution_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn the external scorer's credit from the journeys it has scored; the model is saved.
+
+    Returns how well it does per measure on journeys kept back, beside the built-in rule.
+    """
+    inp = Inputs(spark, tables_dir, ["session_sources", "conversions", "scorer_responses"])
+    features = stored(credit_model.journey_features(inp.journeys(materialize=True)), "journey-features")
+    credit = stored(responses.normalize_scores(inp.responses), "scorer-credit")
+    models = credit_model.fit_credit_model(features, credit)
+    credit_model.save_model(models, f"{_out(spark, 'attribution_model', output_dir)}/model")
+    return credit_model.judge_model(models, features, credit)
