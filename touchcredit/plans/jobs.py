@@ -10,10 +10,12 @@ returned rows are the stored rows and the lineage is cut at the sink.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchcredit.functions.expressions import stable_sum
 from touchcredit.operators import (
     batching,
     checks,
@@ -29,7 +31,7 @@ from touchcredit.operators import (
     reporting,
     responses,
 )
-from touchcredit.sources import tables
+from touchcredit.sources import publishing, tables
 from touchcredit.sources.tables import (
     ATTRIBUTION_CUSTOMER_JOURNEY,
     CHANNEL_REPORTING,
@@ -653,3 +655,23 @@ def train_attribution_model(spark: SparkSession, tables_dir: str, output_dir: st
     models = credit_model.fit_credit_model(features, credit)
     credit_model.save_model(models, f"{_out(spark, 'attribution_model', output_dir)}/model")
     return credit_model.judge_model(models, features, credit)
+
+
+def publish_credit(spark: SparkSession, tables_dir: str, root: str, credit: DataFrame) -> publishing.Version:
+    """Publish a credit table and the channel report made from it as one version below ``root``."""
+    inp = Inputs(spark, tables_dir, ["session_sources", "conversions", "session_costs"])
+    credit = stored(credit.select("conv_id", "session_id", "ihc"), "credit")
+    report = reporting.channel_reporting(inp.report_sessions(), inp.costs, credit, inp.conversions)
+    return publishing.publish(spark, root, {"attribution_customer_journey": credit, "channel_reporting": report})
+
+
+def published_credit(spark: SparkSession, root: str) -> DataFrame:
+    """(version, table_name, n_rows, ihc, is_current) of all published credit tables and reports."""
+    now, parts = publishing.current(spark, root), []
+    for version in publishing.published(spark, root).values():
+        for table in ("attribution_customer_journey", "channel_reporting"):
+            sums = publishing.read_version(spark, version, table).agg(
+                F.count("*").alias("n_rows"), F.coalesce(stable_sum("ihc").cast("double"), F.lit(0.0)).alias("ihc")
+            )
+            parts.append(sums.select(F.lit(version.number).alias("version"), F.lit(table).alias("table_name"), "*", F.lit(version == now).alias("is_current")))
+    return reduce(DataFrame.union, parts)

@@ -114,7 +114,7 @@ _CHECKED: set[tuple] = set()
 
 
 def _signature(spark: SparkSession, path: str) -> tuple | None:
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return None
     summary = fs.getContentSummary(hpath)
@@ -204,19 +204,19 @@ def create_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
     return paths
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The file system that a path belongs to, and the path as it names it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
