@@ -22,6 +22,7 @@ from touchcredit.operators import (
     cleaning,
     cohorts,
     credit_model,
+    erasure,
     greedy_batches,
     journey_stats,
     journeys,
@@ -675,3 +676,22 @@ def published_credit(spark: SparkSession, root: str) -> DataFrame:
             )
             parts.append(sums.select(F.lit(version.number).alias("version"), F.lit(table).alias("table_name"), "*", F.lit(version == now).alias("is_current")))
     return reduce(DataFrame.union, parts)
+
+
+def erase_visitors(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, user_ids: DataFrame | None = None, inactive_since: str = "2026-05-25"
+) -> DataFrame:
+    """Write all tables without some visitors; returns the size of each input table before and after.
+
+    Without ``user_ids``, those go who have no session or order since ``inactive_since``.
+    The credit table is written too, from the archived answers.
+    """
+    inp = Inputs(spark, tables_dir, list(tables.INPUT_TABLES))
+    if user_ids is None:
+        user_ids = stored(erasure.inactive_visitors(inp.sessions, inp.conversions, inactive_since), "inactive-visitors")
+    out = _out(spark, "erased", output_dir)
+    left = erasure.erase_visitors(inp.raw | {"attribution_customer_journey": inp.scorer_credit()}, user_ids)
+    for name, df in left.items():
+        df.write.mode("overwrite").parquet(tables.table_path(out, name))
+    after = {name: read_table(spark, out, name) for name in inp.raw}
+    return erasure.table_sizes(inp.raw, "n_before").join(erasure.table_sizes(after, "n_after"), "table_name")
