@@ -532,29 +532,7 @@ def encode_requests(spark: SparkSession, tables_dir: str, output_dir: str | None
     return batching.encode_requests(batches, jf)
 
 
-# ---------------------------------------------------------------- building blocks as jobs
-
-def create_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Create the five tables where missing (safe to repeat); returns each
-    table's name, path and row count. The inputs are checked first."""
-    read_tables(spark, tables_dir, ["session_sources", "conversions", "session_costs"])
-    out = _out(spark, "warehouse", output_dir)
-    paths = tables.create_tables(spark, out)
-    rows = []
-    for name, path in sorted(paths.items()):
-        rows.append((name, path, spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, "table_name string, path string, n_rows bigint")
-
-
-def join_sessions_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every same-visitor pair of a valid session and a valid conversion,
-    before the time filter, with both zone-less timestamps."""
-    inp = Inputs(spark, tables_dir, ["session_sources", "conversions"])
-    s = inp.sessions_clean().select("session_id", "user_id", "channel_name", "event_ts")
-    c = inp.conversions_clean().select("conv_id", "user_id", "revenue", "conv_ts")
-    from touchcredit.operators.skew import salted_join
-
-    return salted_join(s, c, ["user_id"], ["session_id"], hot_source=inp.sessions.select("user_id"))
+# ---------------------------------------------------------------- models, cohorts and published tables
 
 
 def join_sessions_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -567,46 +545,6 @@ def join_sessions_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def journey_session_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per conversion, its journey's distinct session ids, sorted."""
-    return journey_stats.journey_statistics(Inputs(spark, tables_dir).journeys()).select(
-        "conversion_id", "session_ids"
-    )
-
-
-def journey_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per conversion, the exact number of distinct sessions in its journey."""
-    return journey_stats.journey_lengths(Inputs(spark, tables_dir).journeys()).select(
-        "conversion_id", F.col("length").alias("num_unique_sessions")
-    )
-
-
-def attribution_table(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str = "native"
-) -> DataFrame:
-    """Score journeys and store the credit as attribution_customer_journey:
-    with the built-in rule (``source='native'``) or from the scorer archive
-    (``source='scorer'``)."""
-    if source == "native":
-        return attribution_native(spark, tables_dir, output_dir)
-    if source == "scorer":
-        return attribution_from_responses(spark, tables_dir, output_dir)
-    raise ValueError("source must be 'native' or 'scorer'")
-
-
-def run_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole daily flow as one Spark job (see ``daily_attribution_run``)."""
-    from touchcredit.plans.daily_run import daily_attribution_run
-
-    return daily_attribution_run(spark, tables_dir, output_dir)
-
-
-def sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The KPI report ordered by channel_name, then date (binary text order)."""
-    kpis = reporting.channel_kpis(*_report_inputs(Inputs(spark, tables_dir)))
-    return kpis.orderBy("channel_name", "date")
-
-
 def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel, orders and revenue under first touch, last touch, linear
     and the built-in rule."""
