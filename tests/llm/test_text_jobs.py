@@ -266,28 +266,41 @@ def test_relatives_among_licences_are_told_apart(spark):
 # Language model
 
 
-def test_scores_equal_plain_stupid_backoff(spark):
-    texts = [prose(i, 40, 60) for i in range(50)] + ["", None, "unheard words"]
-    pairs, words = Counter(), Counter()
-    for t in texts:
-        w = (t or "").split()
-        words.update(w)
-        pairs.update(zip(["<s>", *w], w))
-    before = Counter()
-    for (a, _), n in pairs.items():
-        before[a] += n
-    total = sum(words.values())
-    for r in ngram_scores.scored(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect():
-        w = (texts[r.doc_id] or "").split()
-        want = sum(log(pairs[p] / before[p[0]]) if pairs[p] else log(0.4 * words[p[1]] / total) for p in zip(["<s>", *w], w))
-        assert r.n_words == len(w)
-        assert r.score == pytest.approx(want) if w else r.score is None
-
-
-def test_rare_words_and_pairs_keep_their_own_counts(spark):
-    texts = [" ".join(map(str, range(250_000))), "x seldom", "x seldom", "x once"]
-    got = {r.doc_id: r.score for r in ngram_scores.scored(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()}
-    assert got[1] == pytest.approx(log(3 / 4) + log(2 / 3)) and got[3] == pytest.approx(log(3 / 4) + log(1 / 3))
+def plain_scores(texts):
+    """Each text by a stupid-backoff model counted anew over all other texts."""
+    for i, text in enumerate(texts):
+        pairs, words = Counter(), Counter()
+        for other in texts[:i] + texts[i + 1 :]:
+            w = (other or "").split()
+            words.update(w)
+            pairs.update(zip(["<s>", *w], w))
+        before = Counter()
+        for (a, _), n in pairs.items():
+            before[a] += n
+        total, w = max(sum(words.values()), 1), (text or "").split()
+        yield len(w), sum(log(pairs[p] / before[p[0]]) if pairs[p] else log(0.4 * (words[p[1]] or 0.5) / total) for p in zip(["<s>", *w], w)) if w else None
+
+
+def test_scores_equal_a_model_of_all_other_texts(spark):
+    texts = [prose(i, 40, 60) for i in range(50)] + ["", None, "unheard words", "w1 w1 w1 w1", prose(3, 40, 60), " ".join(map(str, range(3000)))]
+    got = {r.doc_id: r for r in ngram_scores.scored(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()}
+    for i, (n_words, want) in enumerate(plain_scores(texts)):
+        assert got[i].n_words == n_words and got[i].score == pytest.approx(want)
+
+
+def test_random_letters_score_below_ordinary_text(spark):
+    rng = np.random.default_rng(1)
+    junk = " ".join("".join(map(chr, rng.integers(97, 123, 9))) for _ in range(400))
+    texts = [prose(i, 400, 500) for i in range(40)] + [junk]
+    got = {r.doc_id: r.score_per_word for r in ngram_scores.scored(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()}
+    assert got.pop(40) < min(got.values()) - 1
+
+
+def test_repeated_rows_are_scored_alike(spark):
+    rows = [(1, "a b c", "en", "s"), (1, "a b c", "en", "s"), (2, "a b d", "en", "s")]
+    got = sorted((r.doc_id, round(r.score, 9)) for r in ngram_scores.scored(documents(spark, rows)).collect())
+    want = [score for _, score in plain_scores([t for _, t, _, _ in rows])]
+    assert got == [(i, pytest.approx(score)) for (i, *_), score in zip(rows, want)]
 
 
 # Odd rows

@@ -1,29 +1,36 @@
-"""Scores texts by a bigram language model of the corpus they belong to, as joins.
+"""Scores texts by a bigram language model of the other documents, as joins.
 
-The score of a word is c(previous, word) / c(previous), with the counts of all
-pairs of the corpus, however rare. That is stupid backoff: it turns to the shares
-of single words only for pairs that the corpus lacks, and each text scored here
-is part of the corpus.
+A text must not vouch for itself: its own words and pairs are taken off the
+corpus counts that it is scored with. With what is left, a word that follows v has
+
+    c(v, word) / c(v)                if the pair occurs in another document,
+    0.4 * c(word) / (all words)      if not (stupid backoff);
+
+a word that no other document has counts as half an occurrence. So text made of
+words or pairs that the corpus lacks scores low, and a copied text scores high.
 
 A pair is one 64-bit number: 36 bits of the hash of the first word and 28 of
-the second's. Of a hundred million different words, one in 700 shares its 36
-bits with another, which hardly moves a mean. Pairs are counted within tasks
-before they are shuffled, and the counts are joined back by pair, so no
-table has to fit into one task.
+the second's. Of a million different words, one in 300 shares its 28 bits with
+another, which hardly moves a mean. The pairs of a text are counted
+within its task, so a pair is shuffled once for each text that has it, and the
+counts are joined back by pair, so no table has to fit into one task.
 
 Odd input: a null, empty or blank text has no words and a null score; the first
-word of a text follows a start mark; repeated rows are scored alike, and count
-as often as they occur; no documents give no rows.
+word of a text follows a start mark; repeated rows are documents of their own, so
+each vouches for the others; no documents give no rows.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.sources.tables import stored
 
 SECOND_BITS = 28
+BACKOFF = 0.4
 
 
 def word_hashes(text: str) -> Column:
@@ -32,27 +39,63 @@ def word_hashes(text: str) -> Column:
     return F.coalesce(F.filter(F.transform(words, lambda w: F.when(w != "", F.xxhash64(w))), lambda h: h.isNotNull()), F.array().cast("array<bigint>"))
 
 
-def first_part(h: Column) -> Column:
-    return F.shiftrightunsigned(h, SECOND_BITS)
+def first_part(pair: Column) -> Column:
+    return F.shiftrightunsigned(pair, SECOND_BITS)
+
+
+def second_part(pair: Column) -> Column:
+    return pair.bitwiseAND(F.lit((1 << SECOND_BITS) - 1))
+
+
+def occurrences(group: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of ``n`` over all entries of its group."""
+    _, at = np.unique(group, return_inverse=True)
+    return np.bincount(at, n).astype(np.int64)[at]
+
+
+def pairs_of(texts: DataFrame) -> DataFrame:
+    """(row, pair, n, n_first, n_second): each pair of a text, and how often the text has it and its two words.
+
+    ``n_first`` counts the first word where another follows. ``texts`` has a key ``row`` and the hashes ``h``.
+    """
 
+    def count(batches):
+        for batch in batches:
+            for row, hashes in zip(batch["row"].to_pylist(), batch["h"]):
+                words = hashes.values.to_numpy().view(np.uint64)
+                if not len(words):
+                    continue
+                before = np.concatenate((np.zeros(1, np.uint64), words[:-1]))
+                second = words & np.uint64((1 << SECOND_BITS) - 1)
+                pair, n = np.unique(before >> np.uint64(SECOND_BITS) << np.uint64(SECOND_BITS) | second, return_counts=True)
+                first, second = pair >> np.uint64(SECOND_BITS), pair & np.uint64((1 << SECOND_BITS) - 1)
+                columns = [np.full(len(pair), row), pair.view(np.int64), n, occurrences(first, n), occurrences(second, n)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "pair", "n", "n_first", "n_second"])
 
-def second_part(h: Column) -> Column:
-    return h.bitwiseAND(F.lit((1 << SECOND_BITS) - 1))
+    return texts.select("row", "h").mapInArrow(count, "row bigint, pair bigint, n bigint, n_first bigint, n_second bigint")
 
 
 def scored(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, score, score_per_word): natural logarithms, a row for each row of ``docs``."""
-    start = F.array(F.lit(0).cast("bigint"))
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), word_hashes("text").alias("h"))
-    pair = F.zip_with(F.slice(F.concat(start, "h"), F.lit(1), F.size("h")), "h", lambda a, b: F.shiftleft(first_part(a), SECOND_BITS).bitwiseOR(second_part(b)))
-    pairs = texts.select("key", F.explode(pair).alias("pair"))
-
-    counts = stored(pairs.groupBy("pair").agg(F.count("*").alias("n")), "pair-counts").withColumn("first", first_part(F.col("pair")))
-    previous = counts.groupBy("first").agg(F.sum("n").alias("n_first"))
-    known = counts.join(previous, "first").select("pair", "n", "n_first")
-    sums = pairs.join(known, "pair").groupBy("key").agg(F.avg(F.ln(F.col("n") / F.col("n_first"))).alias("score_per_word"))
-    rows = texts.select("doc_id", "key", F.size("h").cast("bigint").alias("n_words"))
-    return rows.join(sums, "key", "left").select("doc_id", "n_words", (F.col("score_per_word") * F.col("n_words")).alias("score"), "score_per_word")
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), word_hashes("text").alias("h"))
+    pairs = pairs_of(texts)
+    counts = stored(pairs.groupBy("pair").agg(F.sum("n").alias("all")), "pair-counts")
+    counts = counts.withColumns({"first": first_part(F.col("pair")), "second": second_part(F.col("pair"))})
+    first, second = (counts.groupBy(c).agg(F.sum("all").alias(f"all_{c}")) for c in ("first", "second"))
+    known = counts.join(first, "first").join(second, "second").select("pair", "all", "all_first", "all_second")
+    words = counts.agg(F.coalesce(F.sum("all"), F.lit(0))).first()[0]
+
+    seen = F.col("all") > F.col("n")
+    in_others = F.greatest(F.col("all_second") - F.col("n_second"), F.lit(0.5))
+    share = F.when(seen, (F.col("all") - F.col("n")) / (F.col("all_first") - F.col("n_first"))).otherwise(BACKOFF * in_others)
+    # Repeated rows share their sums, so these are means over all their words.
+    mean = lambda x: F.sum(x) / F.sum("n")
+    sums = pairs.join(known, "pair").groupBy("row").agg(
+        mean(F.col("n") * F.ln(share)).alias("mean"), mean(F.when(seen, 0).otherwise(F.col("n"))).alias("backed_off")
+    )
+    rows = texts.select("doc_id", "row", F.size("h").cast("bigint").alias("n_words")).join(sums, "row", "left")
+    score = F.col("mean") - F.col("backed_off") * F.ln(F.greatest(F.lit(words) - F.col("n_words"), F.lit(1)))
+    return rows.withColumn("score_per_word", score).select("doc_id", "n_words", (F.col("score_per_word") * F.col("n_words")).alias("score"), "score_per_word")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
