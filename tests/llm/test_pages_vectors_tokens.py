@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from touchcredit.llm import embedding_dedup, html_text, token_counts
@@ -59,6 +60,19 @@ def test_names_of_layout_do_not_hide_the_article():
     assert main(f'<div><h1>Title</h1><p>Text</p></div><div id="comments">{comments}</div>') == "Title Text"
 
 
+@pytest.mark.parametrize(
+    "between, text",
+    [
+        ('<svg viewBox="0 > 1"/>', "one two"), ("<iframe src='x' />", "one two"), ("<button-group>", "one two"), ("<svg-icon></svg-icon>", "one two"),
+        ("<title-card>", "one two"), ("<svg><path d='M0'/>drawn</svg>", "one two"), ("<script>if (a</b>/c) d</script>", "one two"),
+        ("x<strike>y</strike>z", "one xyz two"), ("x<big>y</big>z", "one xyz two"),
+    ],
+)
+def test_elements_without_content_do_not_swallow_text(between, text):
+    found = html_text.blocks(f"<article><p>one</p>{between}<p>two</p></article>")
+    assert " ".join(t for _, t in found) == text
+
+
 def test_repeats_fold_and_missing_parts_become_optional():
     names = [n for n, _ in html_text.folded(list("axyxyxybb"))]
     assert names == list("axyb")

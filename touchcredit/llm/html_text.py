@@ -44,13 +44,14 @@ STANDING_PAGES = 10  # a text on so many different pages, and no other in its pl
 SHARES = 64
 
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:noscript|template|textarea|title|svg|iframe|select|button)(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements within a line of text; any other starts a new block.
-INLINE = frozenset("a abbr b bdi bdo cite code data dfn del em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big blink cite code data dfn del em font i ins kbd mark nobr q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without an end tag, or whose end is often left out: they part blocks and hold no others.
 SINGLE = frozenset("area base col embed hr img input link meta param source track wbr p li dt dd tr td th option thead tbody tfoot h1 h2 h3 h4 h5 h6".split())
 ASIDE_ELEMENTS = frozenset("nav header footer aside form head menu dialog".split())
