@@ -512,24 +512,17 @@ def assign_batches(spark: SparkSession, tables_dir: str, max_journeys: int = 100
     return batching.assign_batches(inp.journeys(materialize=True), inp.sessions_clean(), max_journeys, max_sessions)
 
 
-def greedy_reference_batches(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_journeys: int = 100, max_sessions: int = 3000
-) -> DataFrame:
-    out = _out(spark, "greedy_batches", output_dir)
-    return greedy_batches.greedy_reference_batches(
-        Inputs(spark, tables_dir).journeys(), out, max_journeys, max_sessions
-    )
+def greedy_reference_batches(spark: SparkSession, tables_dir: str, max_journeys: int = 100, max_sessions: int = 3000) -> DataFrame:
+    return greedy_batches.greedy_reference_batches(Inputs(spark, tables_dir).journeys(), max_journeys, max_sessions)
 
 
-def batch_sizes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    return batching.batch_sizes(greedy_reference_batches(spark, tables_dir, output_dir))
+def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batching.batch_sizes(greedy_reference_batches(spark, tables_dir))
 
 
-def encode_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    inp = Inputs(spark, tables_dir)
-    jf = inp.journeys(materialize=True)
-    batches = greedy_batches.greedy_reference_batches(jf, _out(spark, "encode", output_dir))
-    return batching.encode_requests(batches, jf)
+def encode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    jf = Inputs(spark, tables_dir).journeys(materialize=True)
+    return batching.encode_requests(greedy_batches.greedy_reference_batches(jf), jf)
 
 
 # ---------------------------------------------------------------- models, cohorts and published tables
