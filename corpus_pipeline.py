@@ -50,7 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of tokenized documents with their place in a sequence."""
-    return packing.packed(packing.tokenized(docs))
+    return packing.packed(docs)
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from touchcredit.llm import line_dedup, license_scan, mixing, ngram_scores, packing, quality_rules, simhash_dedup
 from touchcredit.llm.components import components
-from touchcredit.llm.tokens import tokenizer_spec
+from touchcredit.llm.tokens import WordTokens, tokenizer_spec
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ODD_TEXTS = [None, "", " \n\t ", "one", "a b c d", "Ünï cödé   wörds #* | <x>", "x y z " * 40, "long " + " ".join(map(str, range(60_000)))]
@@ -196,7 +196,7 @@ def test_packing_keeps_every_token_in_few_sequences(spark):
 
     tokenizer = Tokenizer.from_str(tokenizer_spec())
     texts = [prose(i, 30 + i * 3) for i in range(300)] + ODD_TEXTS + ["it's <|endoftext|> ok wide", "É é don't"]
-    rows = packing.packed(packing.tokenized(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)]))).collect()
+    rows = packing.packed(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()
     ids = defaultdict(bytes)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert r.start == len(ids[r.doc_id]) // 4 and len(r.token_ids) == 4 * r.length <= 4 * 4096
@@ -314,7 +314,7 @@ def test_odd_rows_have_defined_results(spark, odd):
     assert mixing.mixed(odd).count() == n
     assert ngram_scores.scored(odd).count() == n
     assert license_scan.license_matches(odd).count() == 0
-    assert len({r.doc_id for r in packing.packed(packing.tokenized(odd)).collect()}) == len(ODD_TEXTS) + 3
+    assert len({r.doc_id for r in packing.packed(odd).collect()}) == len(ODD_TEXTS) + 3
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
@@ -327,7 +327,16 @@ def test_stages_return_the_columns_they_get(spark, odd, tmp_path, name, stage):
         assert (got.count() > 0) == (rows is odd)
 
 
+def test_words_go_whole_to_a_tokenizer_that_keeps_capitals():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    letters = Tokenizer(models.BPE({c: i for i, c in enumerate("abAB.,")}, []))
+    letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    found = WordTokens(letters.to_str()).each(["Ab, bA. ab", None])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [[2, 1, 5, 1, 2, 4, 0, 1], []]
+
+
 def test_packing_of_nothing(spark, odd):
-    assert packing.packed(packing.tokenized(odd.limit(0))).count() == 0
+    assert packing.packed(odd.limit(0)).count() == 0
     assert ngram_scores.scored(odd.limit(0)).count() == 0
     assert zlib.crc32(b"\1\0\0\0") == spark.sql("SELECT crc32(X'01000000')").first()[0]

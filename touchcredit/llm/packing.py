@@ -6,9 +6,10 @@ greedily, the longest piece that fits first; then its smallest piece gives way
 to the two unpacked pieces that fill the larger gap best, if they fill it better.
 
 Pieces of one length are alike to this rule, so a task works on the number of
-pieces of each length. Pieces are dealt at random to groups of bounded size that
+pieces of each length. Pieces are dealt evenly to groups of bounded size that
 are packed independently; each group wastes part of one sequence at most on
-being separate, one in thousands. Only row numbers and lengths are dealt out.
+being separate, one in thousands. The task that packs a group also writes it, so
+tokens are shuffled once and never joined.
 
 Odd input: a null, empty or blank text is a piece holding the end token alone;
 repeated rows and rows with a null doc_id are packed like any other; no
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from touchcredit.llm.tokens import tokenizer_spec, word_tokens
-from touchcredit.sources.tables import stored
 
 CAPACITY = 4096
 END_TOKEN = 1
-GROUP_PIECES = 20_000
+GROUP_BYTES = 64 << 20  # of text; a group's tokens take about as much
+GROUP_DOCUMENTS = 200_000
 
 
 def best_two_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
@@ -73,10 +74,17 @@ def best_two_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
     return bins
 
 
-def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` (length, any more columns) with ``sequence_id`` and ``offset`` added."""
-    rows = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    groups = -(-rows.count() // GROUP_PIECES)
+def packed(docs: DataFrame, capacity: int = CAPACITY, keep_tokens: bool = True, tokenizer_path: str | None = None) -> DataFrame:
+    """The pieces of each document with their ``sequence_id`` and ``offset``; their tokens as
+    ``token_ids`` or, without ``keep_tokens``, as the checksum ``ids_crc32``.
+
+    ``docs`` has to give the same rows in the same order when read again, as stored tables do.
+    """
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    groups = 1 + max(size["rows"] // GROUP_DOCUMENTS, size["bytes"] // GROUP_BYTES)
+    pieces = tokenized(docs, capacity, tokenizer_path)
+    if not keep_tokens:
+        pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
     def place(table: pa.Table) -> pa.Table:
         length = table["length"].to_numpy()
@@ -86,12 +94,15 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         ends = np.cumsum(flat)
         offset = ends - flat - np.concatenate(([0], ends))[np.searchsorted(number, number)]
         by_piece, by_slot = np.argsort(length, kind="stable"), np.argsort(flat, kind="stable")
-        sequence = table["_group"][0].as_py() << 32 | number[by_slot]
-        return pa.table({"_row": table["_row"].to_numpy()[by_piece], "sequence_id": sequence, "offset": offset[by_slot]})
+        slot = np.empty_like(by_slot)
+        slot[by_piece] = by_slot
+        sequence = table["_group"][0].as_py() << 32 | number[slot]
+        return table.drop_columns("_group").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset[slot]))
 
-    dealt = rows.select("_row", F.col("length").cast("bigint").alias("length"), F.pmod(F.xxhash64("_row"), F.lit(max(1, groups))).alias("_group"))
-    places = dealt.groupBy("_group").applyInArrow(place, "_row bigint, sequence_id bigint, offset bigint")
-    return rows.join(places, "_row").drop("_row")
+    # Rows are dealt by number: by content, a row repeated very often would fill one group.
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    places = StructType(pieces.schema.fields + [StructField(n, LongType()) for n in ("sequence_id", "offset")])
+    return dealt.repartition(groups, "_group").groupBy("_group").applyInArrow(place, places)
 
 
 def tokenized(docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str | None = None) -> DataFrame:
@@ -123,6 +134,4 @@ def tokenized(docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str | N
 
 def packing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies; its tokens as a CRC-32."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    pieces = tokenized(docs).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packed(pieces)
+    return packed(spark.read.parquet(f"{tables_dir}/documents.parquet"), keep_tokens=False)
