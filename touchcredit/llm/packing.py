@@ -28,7 +28,7 @@ from touchcredit.llm.tokens import tokenizer_spec, word_tokens
 
 CAPACITY = 4096
 END_TOKEN = 1
-GROUP_BYTES = 64 << 20  # of text; a group's tokens take about as much
+GROUP_BYTES = 32 << 20  # of text; a group's tokens take about as much
 GROUP_DOCUMENTS = 200_000
 
 

@@ -13,7 +13,7 @@ from functools import cache
 from string import ascii_letters
 from struct import pack
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 WORDS_AT_ONCE = 200_000
 
 
