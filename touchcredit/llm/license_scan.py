@@ -2,11 +2,11 @@
 
 A text is read in windows of eight words that overlap by four, so each shingle
 of five words lies in exactly one window, four to a window. Each window has a
-number of independent MinHash bands of one row: the smallest of its shingle
-hashes under one hash function. A band retrieves a notice if its value is the
-hash of one of the notice's shingles. A window that holds one such shingle in
-four is missed by a band with probability 3/4, so by all 32 bands in one case
-of 10,000; a window that is all notice is never missed.
+number of MinHash bands of one row: the shingle whose hash is the smallest
+under the band's hash function. A band retrieves a notice that has this shingle.
+A window that holds one such shingle in four is missed by a band with probability
+3/4, so by all 32 bands in one case of 10,000; a window that is all notice is
+never missed.
 
 The shingles of retrieved windows are then compared exactly. A notice is
 reported if a stretch of text contains 80 % of its shingles, and those with the
@@ -26,9 +26,8 @@ rows with a null doc_id are told apart by their text.
 
 from __future__ import annotations
 
+import random
 import string
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +37,8 @@ from touchcredit.llm.license_notices import NOTICES
 SHINGLE = 5
 STEP = 4  # shingles of a window
 BANDS = 32
+LOW = (1 << 32) - 1
+MULTIPLIERS = [random.Random(band).getrandbits(31) | 1 for band in range(BANDS)]  # a hash function each
 PUNCTUATION = string.punctuation + "“”‘’«»–—•·©"
 
 
@@ -61,6 +62,11 @@ def shingle(window: str, at: int) -> Column:
     return F.when(words[-1].isNotNull(), F.xxhash64(*words))
 
 
+def smallest_first(low: Column, multiplier: Column) -> Column:
+    """A shingle's rank under a band's hash function, followed by the shingle's own 32 bits."""
+    return F.shiftleft((low * multiplier).bitwiseAND(F.lit(LOW >> 1)), 32).bitwiseOR(low)
+
+
 def notice_shingles(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
     """(notice, license, shingle, size, telling, tells): a row for each different shingle of each notice.
 
@@ -87,17 +93,17 @@ def license_matches(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     ``containment`` is that of its best notice, ``word`` about where it starts.
     """
     wanted = notice_shingles(docs.sparkSession, notices).collect()
-    known = sorted({r.shingle for r in wanted})
-    values = docs.sparkSession.createDataFrame([(s,) for s in known], "s bigint")
-    bands = values.select(*[F.xxhash64("s", F.lit(k)).alias(f"b{k}") for k in range(BANDS)]).collect()
+    known = sorted({r.shingle & LOW for r in wanted})
     texts = docs.select("doc_id", F.xxhash64("text").alias("_text"), plain_words("text").alias("_words"))
     cut = texts.select("doc_id", "_text", F.posexplode(windows("_words")).alias("_at", "_window"))
     # A generator's output is computed once, however often the bands use it.
     hashes = F.array(F.struct(*[shingle("_window", k).alias(f"_s{k}") for k in range(STEP)]))
     hashed = cut.select("doc_id", "_text", "_at", F.inline(hashes))
-    filled = [F.coalesce(f"_s{k}", "_s0") for k in range(STEP)]
-    retrieved = [F.least(*[F.xxhash64(s, F.lit(k)) for s in filled]).isin([b[k] for b in bands]) for k in range(BANDS)]
-    shingles = hashed.where(reduce(or_, retrieved)).select(
+    # One band a row: 32 bands in one expression make a method that the JVM doesn't compile.
+    banded = hashed.withColumn("_m", F.explode(F.array(*map(F.lit, MULTIPLIERS))))
+    ranked = [smallest_first(F.col(f"_s{k}").bitwiseAND(F.lit(LOW)), F.col("_m")) for k in range(STEP)]
+    retrieved = banded.where(F.least(*ranked).bitwiseAND(F.lit(LOW)).isin(known))
+    shingles = retrieved.select(
         "doc_id", "_text", "_at", F.posexplode(F.array(*[f"_s{k}" for k in range(STEP)])).alias("_k", "shingle")
     )
     table = docs.sparkSession.createDataFrame(wanted, "notice int, license string, shingle bigint, size bigint, telling boolean, tells bigint")
