@@ -28,7 +28,7 @@ from touchcredit.llm.tokens import tokenizer_spec, word_tokens
 
 CAPACITY = 4096
 END_TOKEN = 1
-GROUP_BYTES = 32 << 20  # of text; a group's tokens take about as much
+GROUP_BYTES = 16 << 20  # of text; a group's tokens take about as much
 GROUP_DOCUMENTS = 200_000
 
 
@@ -87,6 +87,7 @@ def packed(docs: DataFrame, capacity: int = CAPACITY, keep_tokens: bool = True,
         pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
     def place(table: pa.Table) -> pa.Table:
+        word_tokens.cache_clear()  # a worker that tokenized before needs the memory now
         length = table["length"].to_numpy()
         bins = best_two_fit(np.bincount(length, minlength=capacity + 1), capacity)
         flat = np.array([n for b in bins for n in b])
