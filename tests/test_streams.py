@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from touchcredit.plans import jobs
+from touchcredit.sources.tables import INPUT_TABLES
 from touchcredit.streaming import streams
 
 TABLES = ["session_sources", "conversions", "session_costs", "scorer_responses"]
@@ -182,3 +183,24 @@ def test_the_report_is_current_while_its_stream_runs(spark, data_root, delivery,
         query.stop()
     assert_same_rows(late, batch_report("late"))
     assert {(r.channel_name, r.date): r.ihc for r in early}.items() - {(r.channel_name, r.date): r.ihc for r in late}.items()  # rows were revised
+
+
+# Streams that join arrived rows from files; state in memory would grow with all rows ever seen.
+STATELESS_STREAMS = ["stream_channel_daily_cost"]
+
+
+@pytest.mark.parametrize("name", STATELESS_STREAMS)
+def test_report_streams_keep_no_state(spark, tmp_path, name):
+    import glob
+
+    rows = {
+        "session_sources": [("s1", "u1", "2026-01-01", "10:00:00", "tv", 1, 0, 0), ("s2", "u1", "2026-01-01", "11:00:00", "tv", 0, 1, 0)],
+        "conversions": [("c1", "u1", "2026-01-01", "12:00:00", 10.0)],
+        "session_costs": [("s1", 2.5), ("s2", None)],
+    }
+    for table, values in rows.items():
+        spark.createDataFrame(values, INPUT_TABLES[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    got = STREAMS[name][0](spark, str(tmp_path), output_dir=f"{tmp_path}/out").collect()
+    assert [(r.date, r[0]) for r in got] == [("2026-01-01", "tv")]
+    assert glob.glob(f"{tmp_path}/out/_checkpoints/*/commits/*")
+    assert not glob.glob(f"{tmp_path}/out/_checkpoints/*/state")

@@ -1,11 +1,14 @@
 """Structured Streaming versions of the cleaning, journey, cost, traffic,
 audit and credit jobs.
 
-Every stream reads its tables with the declared schema, validates rows and
-drops repeats with a keyed ``dropDuplicates`` whose state keeps every key
-seen (no watermark), so a copy that arrives much later is still recognised
-and no row is ever dropped for being late. Streams that join two inputs use
-stream-stream joins without watermarks, so either side may arrive first.
+Every stream reads its tables with the declared schema and validates rows. A copy
+that arrives much later is still recognised, no row is ever dropped for being
+late, and where two inputs are joined either side may arrive first:
+
+- clean tables and journey rows drop repeats with a keyed ``dropDuplicates`` and use
+  stream-stream joins, whose state keeps every key seen (no watermark);
+- the cost, traffic and native reports keep arrived rows in files and join these in
+  each micro-batch, for all rows that share a session or visitor with the new ones.
 
 Results:
 
@@ -38,17 +41,25 @@ from pyspark.sql import types as T
 
 from touchcredit.functions.expressions import (
     EXACT,
-    flag_is_one,
     parse_timestamp,
     stable_sum,
     units,
     units_to_double,
 )
 from touchcredit.operators import responses as resp_ops
-from touchcredit.operators.cleaning import CONVERSION_COLUMNS, SESSION_COLUMNS, WHOLE_ROW_JSON, failing_rows
-from touchcredit.operators.journeys import JOURNEY_COLUMNS
+from touchcredit.operators.cleaning import (
+    CONVERSION_COLUMNS,
+    SESSION_COLUMNS,
+    WHOLE_ROW_JSON,
+    clean_conversions,
+    clean_sessions,
+    failing_rows,
+    valid_sessions,
+)
+from touchcredit.operators.journey_stats import channel_traffic
+from touchcredit.operators.journeys import JOURNEY_COLUMNS, journey_frame
 from touchcredit.operators.native_scoring import score_journeys
-from touchcredit.operators.reporting import rounded_measures, with_kpis
+from touchcredit.operators.reporting import reported_sessions, rounded_measures, session_cost_rows, with_kpis
 from touchcredit.sources.tables import INPUT_TABLES, JOURNEY_ROW, is_folder, new_run_dir, table_path
 
 
@@ -169,35 +180,32 @@ def _has_changes(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def delta_sum_sink(path: str, keys: list[str], measures: list[str]):
-    """foreachBatch function for append-only contribution rows: the batch's
-    per-group sums are added to each group's value as of the previous
-    micro-batches and written as this batch's change. A replay reads the
-    same earlier state, so it writes the same change (idempotent). Keys
-    compare null-safely, so a null channel is its own group."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        compact_log(spark, path, keys, batch_id)
-        delta = batch.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-        if _has_changes(spark, path):
-            prev = read_latest(spark, path, keys, before=batch_id).select(
-                *[F.col(k).alias(f"__p_{k}") for k in keys], *[F.col(m).alias(f"__p_{m}") for m in measures]
-            )
-            cond = F.lit(True)
-            for k in keys:
-                cond = cond & F.col(k).eqNullSafe(F.col(f"__p_{k}"))
-            # All changes keep one type: adding decimals would take a place off them.
-            types = {m: delta.schema[m].dataType for m in measures}
-            delta = delta.join(prev, cond, "left").select(
-                *keys,
-                *[(F.col(m) + F.coalesce(F.col(f"__p_{m}"), F.lit(0).cast(t))).cast(t).alias(m) for m, t in types.items()],
-            )
-        delta.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{path}/changes/batch={batch_id:012d}"
+def add_to_sums(change: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
+    """Add a micro-batch's amounts to the sums kept in a change log.
+
+    The new sums of the rows that change are written as this micro-batch's change.
+    A replay reads the same earlier state, so it writes the same change (idempotent).
+    Keys compare null-safely, so a null channel is its own group; a sum stays null
+    until something is added to it."""
+    spark = change.sparkSession
+    compact_log(spark, path, keys, batch_id)
+    measures = [c for c in change.columns if c not in keys]
+    sums = change.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    if batch_id > 0 and _has_changes(spark, path):
+        prev = read_latest(spark, path, keys, before=batch_id).select(
+            *[F.col(k).alias(f"__p_{k}") for k in keys], *[F.col(m).alias(f"__p_{m}") for m in measures]
         )
-
-    return write
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & F.col(k).eqNullSafe(F.col(f"__p_{k}"))
+        # All changes keep one type: adding decimals would take a place off them.
+        types = {m: sums.schema[m].dataType for m in measures}
+        sums = sums.join(prev, cond, "left").select(
+            *keys, *[F.coalesce((F.col(m) + F.col(f"__p_{m}")).cast(t), F.col(m), F.col(f"__p_{m}")).alias(m) for m, t in types.items()]
+        )
+    sums.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        f"{path}/changes/batch={batch_id:012d}"
+    )
 
 
 def _valid_sessions(src: DataFrame) -> DataFrame:
@@ -275,13 +283,54 @@ FROM clean_conversions GROUP BY conv_date
 """
 
 
-# ---------------------------------------------------------------- costs and traffic
+# ---------------------------------------------------------------- reports over all arrived rows
+
+REPORT_KEYS = ["channel_name", "date"]
+
 
-def _costed_sessions(sessions: DataFrame, costs: DataFrame) -> DataFrame:
-    """Each valid session with a cost row, once, whichever arrived first."""
-    s = _valid_sessions(sessions).dropDuplicates(["session_id"])
-    c = costs.select("session_id", "cost").dropDuplicates(["session_id"])
-    return s.join(c, "session_id")
+def _arrivals_writer(spark: SparkSession, tables_dir: str, out: str, names: list[str], update, trigger: dict | None, max_files_per_trigger: int | None):
+    """The stream that keeps the rows of some inputs below ``out`` and has ``update`` bring a report up to date.
+
+    Each micro-batch's rows are stored first; then ``update(*tables, batch_id)`` gets each
+    input as arrived so far, with the ``batch`` that brought a row. So the inputs meet in
+    ordinary joins over stored files, and the stream holds no state in memory, however many
+    rows have arrived. A replayed micro-batch rewrites its own rows.
+    """
+    store = f"{out}/arrivals"
+    inputs = [table_stream(spark, tables_dir, name, max_files_per_trigger).withColumn("table_name", F.lit(name)) for name in names]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), inputs)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("table_name").parquet(f"{store}/batch={batch_id:012d}")
+        tables = []
+        for name in names:
+            kept = T.StructType([*INPUT_TABLES[name].fields, T.StructField("batch", T.LongType()), T.StructField("table_name", T.StringType())])
+            arrived = batch.sparkSession.read.schema(kept).parquet(store)
+            tables.append(arrived.where((F.col("table_name") == name) & (F.col("batch") <= batch_id)).drop("table_name"))
+        update(*tables, batch_id)
+
+    return _writer(rows, "append", f"{out}/_checkpoints/arrivals", trigger).foreachBatch(step)
+
+
+def _change(amounts, tables: list[DataFrame], key: str, batch_id: int) -> DataFrame:
+    """What a micro-batch changes in the sums of ``amounts(*tables)``, rows of amounts per channel and date.
+
+    Amounts may depend on all rows that share a ``key``. So the keys of the new rows are
+    counted twice, with and without this micro-batch, and the old amounts are taken off.
+    """
+    if batch_id == 0:
+        return amounts(*tables)
+    new = reduce(DataFrame.union, [t.where(F.col("batch") == batch_id).select(F.col(key).alias("__new")) for t in tables]).distinct()
+    touched = [t.join(new, F.col(key).eqNullSafe(F.col("__new")), "left_semi") for t in tables]
+    now, before = amounts(*touched), amounts(*[t.where(F.col("batch") < batch_id) for t in touched])
+    taken_off = [(-F.col(c)).cast(now.schema[c].dataType).alias(c) for c in before.columns if c not in REPORT_KEYS]
+    return now.unionByName(before.select(*REPORT_KEYS, *taken_off))
+
+
+def _spent(sessions: DataFrame, costs: DataFrame) -> DataFrame:
+    """Costs of valid sessions, to be added to a report."""
+    rows = session_cost_rows(reported_sessions(valid_sessions(sessions, ["session_id", "channel_name", "event_date"])), costs)
+    return rows.select("channel_name", F.col("event_date").alias("date"), units("cost").alias("__cost"))
 
 
 def stream_channel_daily_cost(
@@ -290,74 +339,44 @@ def stream_channel_daily_cost(
 ) -> DataFrame:
     """Per-channel daily cost kept current while sessions and cost rows stream in."""
     out = _out(spark, "stream_channel_daily_cost", output_dir)
-    joined = _costed_sessions(
-        table_stream(spark, tables_dir, "session_sources", max_files_per_trigger),
-        table_stream(spark, tables_dir, "session_costs", max_files_per_trigger),
-    ).where(F.col("channel_name").isNotNull())
-    contributions = joined.select(
-        "channel_name", F.col("event_date").alias("date"), units(F.coalesce(F.col("cost"), F.lit(0.0))).alias("__cost")
-    )
-    _run(
-        [
-            _writer(contributions, "append", f"{out}/_checkpoints/agg", trigger).foreachBatch(
-                delta_sum_sink(f"{out}/result", ["channel_name", "date"], ["__cost"])
-            )
-        ]
-    )
-    return read_latest(spark, f"{out}/result", ["channel_name", "date"]).select(
-        "channel_name", "date", units_to_double("__cost").alias("cost")
-    )
+
+    def update(sessions: DataFrame, costs: DataFrame, batch_id: int) -> None:
+        add_to_sums(_change(_spent, [sessions, costs], "session_id", batch_id), f"{out}/result", REPORT_KEYS, batch_id)
+
+    _run([_arrivals_writer(spark, tables_dir, out, ["session_sources", "session_costs"], update, trigger, max_files_per_trigger)])
+    return read_latest(spark, f"{out}/result", REPORT_KEYS).select(*REPORT_KEYS, units_to_double("__cost").alias("cost"))
 
 
 TRAFFIC_MEASURES = ["n_sessions", "n_users", "n_holder", "n_closer", "n_impression", "n_costed", "n_null_cost"]
 
 
+def _session_counts(sessions: DataFrame, costs: DataFrame) -> DataFrame:
+    return channel_traffic(clean_sessions(sessions), costs).drop("n_users")
+
+
+def _user_counts(sessions: DataFrame) -> DataFrame:
+    visits = valid_sessions(sessions).select("channel_name", F.col("event_date").alias("date"), "user_id").distinct()
+    return visits.groupBy(*REPORT_KEYS).agg(F.count("user_id").alias("n_users"))
+
+
 def stream_channel_traffic(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Live per-channel daily traffic counts.
 
-    Three append-only contribution streams are unioned and summed per
-    (channel, date): each new session (its flags), each new (channel, date,
-    user) triple (distinct users, exact), and each session whose cost row has
-    met it (costed, null cost).
+    Sessions and their cost rows are counted by session, distinct users by user: a
+    micro-batch changes only the counts of sessions and users that it brings.
     """
     out = _out(spark, "stream_channel_traffic", output_dir)
-    sessions = table_stream(spark, tables_dir, "session_sources", max_files_per_trigger)
-    costs = table_stream(spark, tables_dir, "session_costs", max_files_per_trigger)
-    valid = _valid_sessions(sessions)
-
-    def contribution(df, **values):
-        cols = [F.col("channel_name"), F.col("event_date").alias("date")]
-        for m in TRAFFIC_MEASURES:
-            cols.append((values.get(m, F.lit(0))).cast("bigint").alias(m))
-        return df.select(*cols)
-
-    per_session = contribution(
-        valid.dropDuplicates(["session_id"]),
-        n_sessions=F.lit(1),
-        n_holder=flag_is_one("holder_engagement"),
-        n_closer=flag_is_one("closer_engagement"),
-        n_impression=flag_is_one("impression_interaction"),
-    )
-    per_user = contribution(valid.dropDuplicates(["channel_name", "event_date", "user_id"]), n_users=F.lit(1))
-    per_cost = contribution(
-        _costed_sessions(sessions, costs),
-        n_costed=F.lit(1),
-        n_null_cost=F.when(F.col("cost").isNull(), F.lit(1)).otherwise(F.lit(0)),
-    )
-    contributions = per_session.unionByName(per_user).unionByName(per_cost)
-    _run(
-        [
-            _writer(contributions, "append", f"{out}/_checkpoints/agg", trigger).foreachBatch(
-                delta_sum_sink(f"{out}/result", ["channel_name", "date"], TRAFFIC_MEASURES)
-            )
-        ]
-    )
-    return read_latest(spark, f"{out}/result", ["channel_name", "date"]).select(
-        "channel_name", "date", *TRAFFIC_MEASURES
-    )
+
+    def update(sessions: DataFrame, costs: DataFrame, batch_id: int) -> None:
+        counts = _change(_session_counts, [sessions, costs], "session_id", batch_id)
+        users = _change(_user_counts, [sessions], "user_id", batch_id)
+        add_to_sums(counts.unionByName(users, allowMissingColumns=True), f"{out}/result", REPORT_KEYS, batch_id)
+
+    _run([_arrivals_writer(spark, tables_dir, out, ["session_sources", "session_costs"], update, trigger, max_files_per_trigger)])
+    return read_latest(spark, f"{out}/result", REPORT_KEYS).select(*REPORT_KEYS, *TRAFFIC_MEASURES)
 
 
 # ---------------------------------------------------------------- journeys
@@ -612,83 +631,40 @@ def stream_attribution_from_responses(
 
 # ---------------------------------------------------------------- native report
 
-REPORT_KEYS = ["channel_name", "date"]
-REPORT_SUMS = ["__cost", "__ihc", "__rev"]
-
-
-def _amounts(scored: DataFrame, taken_off: bool = False) -> DataFrame:
-    """Credit and revenue of scored journey rows, to be added to the report or taken off it."""
-    ihc, revenue = units("ihc"), units(F.col("ihc") * F.col("revenue"))
-    return scored.where(F.col("channel_label").isNotNull()).select(
-        F.col("channel_label").alias("channel_name"),
-        F.col("event_date").alias("date"),
-        F.lit(None).cast(EXACT).alias("__cost"),
-        (-ihc if taken_off else ihc).alias("__ihc"),
-        (-revenue if taken_off else revenue).alias("__rev"),
-    )
-
-
-def _report_update(out: str, buckets: int):
-    """foreachBatch step of the native report stream.
-
-    A new session changes the credit of its whole journey. So the journeys that the
-    micro-batch touches are scored twice, with and without its rows; the old amounts
-    are taken off the report and the new ones added, and the changed report rows are
-    written as this micro-batch's change.
-
-    Journey rows are kept in ``buckets`` folders by a hash of the order, and only the
-    touched ones are read. A replayed micro-batch rewrites its own rows and its
-    own change from the same earlier state.
-    """
-    store, report = f"{out}/journey_rows", f"{out}/channel_reporting"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        compact_log(spark, report, REPORT_KEYS, batch_id)
-        # Read back from its files: any further action on the batch frame would
-        # run the stateful joins again. Costs have no order and lie in bucket -1.
-        bucket = F.when(F.col("conversion_id").isNull(), -1).otherwise(_bucket_of("conversion_id", buckets))
-        here = f"{store}/batch={batch_id:012d}"
-        batch.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(here)
-        kept = T.StructType([*batch.schema.fields, T.StructField("bucket", T.IntegerType())])
-        written = spark.read.schema(kept).parquet(here)
-        hit = [r[0] for r in written.select("bucket").distinct().collect() if r[0] >= 0]
-
-        stored_rows = T.StructType([*kept.fields, T.StructField("batch", T.LongType())])
-        rows = spark.read.schema(stored_rows).option("basePath", store).parquet(f"{store}/batch=*").where(F.col("bucket").isin(hit))
-        touched = written.where("bucket >= 0").select("conversion_id").distinct()
-        rows = rows.where(F.col("batch") <= batch_id).join(touched, "conversion_id", "left_semi")
-        costs = written.where("bucket = -1").select(
-            F.col("channel_label").alias("channel_name"), F.col("event_date").alias("date"), units("cost").alias("__cost")
-        )
-        change = costs.unionByName(_amounts(score_journeys(rows)), allowMissingColumns=True)
-        if _has_changes(spark, report):
-            change = change.unionByName(_amounts(score_journeys(rows.where(F.col("batch") < batch_id)), taken_off=True))
-            before = read_latest(spark, report, REPORT_KEYS, before=batch_id)
-            changed = change.select(*REPORT_KEYS).distinct()
-            change = change.unionByName(before.join(changed, REPORT_KEYS, "left_semi"))
-        sums = change.groupBy(*REPORT_KEYS).agg(*[F.sum(c).cast(EXACT).alias(c) for c in REPORT_SUMS])
-        sums.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{report}/changes/batch={batch_id:012d}")
-
-    return step
-
-
 def native_report_writer(
-    spark: SparkSession, tables_dir: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None, buckets: int = 64
+    spark: SparkSession, tables_dir: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ):
     """The stream that keeps the native report below ``out`` current; call ``start`` on it.
 
-    One stream carries journey rows and costed sessions, so each micro-batch
-    moves the report from one consistent state to the next.
+    One stream carries all three inputs, so each micro-batch moves the report from one
+    consistent state to the next. A new session changes the credit of its visitor's whole
+    journeys, so these are scored with and without the new rows.
     """
-    sessions = table_stream(spark, tables_dir, "session_sources", max_files_per_trigger)
-    conversions = table_stream(spark, tables_dir, "conversions", max_files_per_trigger)
-    costs = table_stream(spark, tables_dir, "session_costs", max_files_per_trigger)
-    spent = _costed_sessions(sessions, costs).where(F.col("channel_name").isNotNull()).select(
-        F.col("channel_name").alias("channel_label"), "event_date", F.coalesce("cost", F.lit(0.0)).alias("cost")
-    )
-    facts = journey_row_stream(sessions, conversions).unionByName(spent, allowMissingColumns=True)
-    return _writer(facts, "append", f"{out}/_checkpoints/report", trigger).foreachBatch(_report_update(out, buckets))
+
+    def update(sessions: DataFrame, conversions: DataFrame, costs: DataFrame, batch_id: int) -> None:
+        held = []
+
+        def earned(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+            # Scoring reads the rows twice, for the journeys' aggregates and for each row.
+            rows = journey_frame(clean_sessions(sessions), clean_conversions(conversions), hot_source=sessions).persist()
+            held.append(rows)
+            return score_journeys(rows).where(F.col("channel_label").isNotNull()).select(
+                F.col("channel_label").alias("channel_name"),
+                F.col("event_date").alias("date"),
+                units("ihc").alias("__ihc"),
+                units(F.col("ihc") * F.col("conv_revenue")).alias("__rev"),
+            )
+
+        spent = _change(_spent, [sessions, costs], "session_id", batch_id)
+        credit = _change(earned, [sessions, conversions], "user_id", batch_id)
+        try:
+            add_to_sums(spent.unionByName(credit, allowMissingColumns=True), f"{out}/channel_reporting", REPORT_KEYS, batch_id)
+        finally:
+            for rows in held:
+                rows.unpersist()
+
+    names = ["session_sources", "conversions", "session_costs"]
+    return _arrivals_writer(spark, tables_dir, out, names, update, trigger, max_files_per_trigger)
 
 
 def native_report(spark: SparkSession, out: str) -> DataFrame:
