@@ -186,7 +186,7 @@ def test_the_report_is_current_while_its_stream_runs(spark, data_root, delivery,
 
 
 # Streams that join arrived rows from files; state in memory would grow with all rows ever seen.
-STATELESS_STREAMS = ["stream_channel_daily_cost", "stream_channel_traffic"]
+STATELESS_STREAMS = ["stream_channel_daily_cost", "stream_channel_report_native", "stream_channel_traffic"]
 
 
 @pytest.mark.parametrize("name", STATELESS_STREAMS)
