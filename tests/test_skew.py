@@ -85,3 +85,10 @@ def test_join_with_thousands_of_hot_keys(spark):
     small = spark.range(2000).select(F.col("id").alias("k"), F.lit(1).alias("one"))
     joined = salted_join(large, small, ["k"], ["id"], settings=SkewSettings(hot_rows=5, rows_per_salt=2))
     assert joined.agg(F.count("*"), F.count_distinct("id")).first() == (20_000, 20_000)
+
+
+def test_repeats_of_the_large_side_count_once(spark):
+    visits = spark.createDataFrame([("u1", "s1"), ("u1", "s1"), ("u1", "s2"), ("u2", "s3")], "user_id string, session_id string")
+    orders = spark.createDataFrame([("u1", "c1")], "user_id string, conv_id string")
+    rows = salted_join(visits, orders, ["user_id"], ["session_id"], drop_repeats=True).collect()
+    assert sorted((r.session_id, r.conv_id) for r in rows) == [("s1", "c1"), ("s2", "c1")]

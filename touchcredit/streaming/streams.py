@@ -646,7 +646,7 @@ def native_report_writer(
 
         def earned(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
             # Scoring reads the rows twice, for the journeys' aggregates and for each row.
-            rows = journey_frame(clean_sessions(sessions), clean_conversions(conversions), hot_source=sessions).persist()
+            rows = journey_frame(valid_sessions(sessions), clean_conversions(conversions), hot_source=sessions).persist()
             held.append(rows)
             return score_journeys(rows).where(F.col("channel_label").isNotNull()).select(
                 F.col("channel_label").alias("channel_name"),
