@@ -3,6 +3,8 @@ rows, stopped and restarted: the final tables equal the batch results."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,14 +195,28 @@ STATELESS_STREAMS = ["stream_channel_daily_cost", "stream_channel_report_native"
 def test_report_streams_keep_no_state(spark, tmp_path, name):
     import glob
 
+    _small_tables(spark, tmp_path)
+    got = STREAMS[name][0](spark, str(tmp_path), output_dir=f"{tmp_path}/out").collect()
+    assert [(r.date, r[0]) for r in got] == [("2026-01-01", "tv")]
+    assert glob.glob(f"{tmp_path}/out/_checkpoints/*/commits/*")
+    assert not glob.glob(f"{tmp_path}/out/_checkpoints/*/state")
+
+
+def _small_tables(spark, path):
+    """One visitor with two costed sessions and an order, made up for the test."""
     rows = {
         "session_sources": [("s1", "u1", "2026-01-01", "10:00:00", "tv", 1, 0, 0), ("s2", "u1", "2026-01-01", "11:00:00", "tv", 0, 1, 0)],
         "conversions": [("c1", "u1", "2026-01-01", "12:00:00", 10.0)],
         "session_costs": [("s1", 2.5), ("s2", None)],
     }
     for table, values in rows.items():
-        spark.createDataFrame(values, INPUT_TABLES[table]).write.parquet(f"{tmp_path}/{table}.parquet")
-    got = STREAMS[name][0](spark, str(tmp_path), output_dir=f"{tmp_path}/out").collect()
-    assert [(r.date, r[0]) for r in got] == [("2026-01-01", "tv")]
-    assert glob.glob(f"{tmp_path}/out/_checkpoints/*/commits/*")
-    assert not glob.glob(f"{tmp_path}/out/_checkpoints/*/state")
+        spark.createDataFrame(values, INPUT_TABLES[table]).write.parquet(f"{path}/{table}.parquet")
+
+
+def test_traffic_deals_out_sessions_once_and_without_users(spark, tmp_path):
+    _small_tables(spark, tmp_path)
+    sessions, costs = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("session_sources", "session_costs"))
+    counts = streams._session_counts(sessions, costs)
+    assert counts.first().n_sessions == 2
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "user_id" not in re.sub(r"Relation \[.*?\]", "", plan)

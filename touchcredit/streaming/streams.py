@@ -52,7 +52,6 @@ from touchcredit.operators.cleaning import (
     SESSION_COLUMNS,
     WHOLE_ROW_JSON,
     clean_conversions,
-    clean_sessions,
     failing_rows,
     valid_sessions,
 )
@@ -301,8 +300,10 @@ def _arrivals_writer(spark: SparkSession, tables_dir: str, out: str, names: list
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), inputs)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("table_name").parquet(f"{store}/batch={batch_id:012d}")
         tables = []
+        for name in names:  # one by one: a single partitioned write would sort all rows first
+            own = batch.where(F.col("table_name") == name).select(INPUT_TABLES[name].names)
+            own.write.mode("overwrite").parquet(f"{store}/batch={batch_id:012d}/table_name={name}")
         for name in names:
             kept = T.StructType([*INPUT_TABLES[name].fields, T.StructField("batch", T.LongType()), T.StructField("table_name", T.StringType())])
             arrived = batch.sparkSession.read.schema(kept).parquet(store)
@@ -351,7 +352,10 @@ TRAFFIC_MEASURES = ["n_sessions", "n_users", "n_holder", "n_closer", "n_impressi
 
 
 def _session_counts(sessions: DataFrame, costs: DataFrame) -> DataFrame:
-    return channel_traffic(clean_sessions(sessions), costs).drop("n_users")
+    # Dealt out by session first, so that one shuffle serves dropping repeats and joining costs.
+    columns = ["session_id", "channel_name", "event_date", "holder_engagement", "closer_engagement", "impression_interaction"]
+    rows = valid_sessions(sessions, columns).drop("event_ts").repartition("session_id").distinct()
+    return channel_traffic(rows, costs, count_users=False)
 
 
 def _user_counts(sessions: DataFrame) -> DataFrame:
@@ -646,7 +650,8 @@ def native_report_writer(
 
         def earned(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
             # Scoring reads the rows twice, for the journeys' aggregates and for each row.
-            rows = journey_frame(valid_sessions(sessions), clean_conversions(conversions), hot_source=sessions).persist()
+            rows = journey_frame(valid_sessions(sessions), clean_conversions(conversions), hot_source=sessions)
+            rows = rows.persist()
             held.append(rows)
             return score_journeys(rows).where(F.col("channel_label").isNotNull()).select(
                 F.col("channel_label").alias("channel_name"),
