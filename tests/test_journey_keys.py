@@ -20,6 +20,19 @@ def _plan(df, kind="optimizedPlan"):
     return re.sub(r"Relation \[.*?\]", "", getattr(df._jdf.queryExecution(), kind)().toString())
 
 
+@pytest.mark.parametrize("facts", [journey_stats.journey_statistics, journey_stats.journey_lengths])
+def test_journey_rows_are_shuffled_once(spark, facts):
+    rows = spark.createDataFrame([("c1", "s2"), ("c1", "s1"), ("c2", "s1")], "conversion_id string, session_id string")
+    df = facts(rows)
+    assert _plan(df, "sparkPlan").count("Aggregate(") == 2  # one partial, one final
+    assert {r.conversion_id for r in df.collect()} == {"c1", "c2"}
+
+
+@pytest.mark.parametrize("job", [jobs.journey_statistics])
+def test_only_ids_and_times_are_joined(spark, data_root, job):
+    assert "channel_name" not in _plan(job(spark, f"{data_root}/sf0.001"))
+
+
 def test_pairs_are_stored_compressed(spark, data_root, tmp_path):
     pairs = jobs.extract_session_conversion_pairs(spark, f"{data_root}/sf0.001", output_dir=str(tmp_path))
     assert pairs.count() > 0
