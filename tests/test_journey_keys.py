@@ -28,7 +28,7 @@ def test_journey_rows_are_shuffled_once(spark, facts):
     assert {r.conversion_id for r in df.collect()} == {"c1", "c2"}
 
 
-@pytest.mark.parametrize("job", [jobs.journey_statistics, jobs.approx_journey_length_quantiles])
+@pytest.mark.parametrize("job", [jobs.journey_statistics, jobs.journey_length_histogram, jobs.approx_journey_length_quantiles])
 def test_only_ids_and_times_are_joined(spark, data_root, job):
     assert "channel_name" not in _plan(job(spark, f"{data_root}/sf0.001"))
 
