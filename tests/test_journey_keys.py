@@ -38,3 +38,15 @@ def test_pairs_are_stored_compressed(spark, data_root, tmp_path):
     assert pairs.count() > 0
     files = glob.glob(f"{tmp_path}/pairs/part-*")
     assert files and all(f.endswith(".json.gz") for f in files)
+
+
+def test_batch_ends_hold_few_bytes_a_row():
+    n = 40_000
+    ids = {"conversion_id": [f"order-{i // 9}" for i in range(n)], "session_id": [f"session-{i}" for i in range(n)]}
+    rows = pa.table(ids)
+    tracemalloc.start()
+    ends = greedy_batches.batch_ends(*greedy_batches.numbered_ids(rows, np.arange(n)), 100, 3000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ends[0] == 892 and ends[-1] == n
+    assert peak < 50 * n
