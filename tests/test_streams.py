@@ -220,3 +220,11 @@ def test_traffic_deals_out_sessions_once_and_without_users(spark, tmp_path):
     assert counts.first().n_sessions == 2
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert "user_id" not in re.sub(r"Relation \[.*?\]", "", plan)
+
+
+def test_native_report_keeps_only_what_scoring_reads(spark, tmp_path, monkeypatch):
+    _small_tables(spark, tmp_path)
+    kept = []
+    monkeypatch.setattr(streams, "score_journeys", lambda rows, score=streams.score_journeys: kept.append(set(rows.columns)) or score(rows))
+    assert streams.stream_channel_report_native(spark, str(tmp_path), output_dir=f"{tmp_path}/out").first().ihc == 1.0
+    assert kept and not kept[0] & {"timestamp", "user_id", "conversion", "impression_interaction", "conv_ts", "conv_date"}

@@ -57,7 +57,7 @@ from touchcredit.operators.cleaning import (
 )
 from touchcredit.operators.journey_stats import channel_traffic
 from touchcredit.operators.journeys import JOURNEY_COLUMNS, journey_frame
-from touchcredit.operators.native_scoring import score_journeys
+from touchcredit.operators.native_scoring import SCORED_COLUMNS, score_journeys
 from touchcredit.operators.reporting import reported_sessions, rounded_measures, session_cost_rows, with_kpis
 from touchcredit.sources.tables import INPUT_TABLES, JOURNEY_ROW, is_folder, new_run_dir, table_path
 
@@ -651,7 +651,7 @@ def native_report_writer(
         def earned(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
             # Scoring reads the rows twice, for the journeys' aggregates and for each row.
             rows = journey_frame(valid_sessions(sessions), clean_conversions(conversions), hot_source=sessions)
-            rows = rows.persist()
+            rows = rows.select(*SCORED_COLUMNS, "channel_label", "event_date", "conv_revenue").persist()
             held.append(rows)
             return score_journeys(rows).where(F.col("channel_label").isNotNull()).select(
                 F.col("channel_label").alias("channel_name"),
