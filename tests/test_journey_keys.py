@@ -50,3 +50,10 @@ def test_batch_ends_hold_few_bytes_a_row():
     tracemalloc.stop()
     assert ends[0] == 892 and ends[-1] == n
     assert peak < 50 * n
+
+
+def test_requests_shuffle_each_id_once(spark):
+    rows = spark.createDataFrame([("s1", "tv", 1, 0, 0, "c1", 1, "2026-01-01 10:00:00")], JOURNEY_COLUMNS)
+    batches = spark.createDataFrame([("c1", "s1", 1)], "conversion_id string, session_id string, batch_no bigint")
+    collected = re.search(r"collect_list\((.*?), 0, 0\)", _plan(batching.encode_requests(batches, rows))).group(1)
+    assert len(re.findall(r"\bconversion_id#", collected)) == 1
