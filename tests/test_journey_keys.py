@@ -57,3 +57,9 @@ def test_requests_shuffle_each_id_once(spark):
     batches = spark.createDataFrame([("c1", "s1", 1)], "conversion_id string, session_id string, batch_no bigint")
     collected = re.search(r"collect_list\((.*?), 0, 0\)", _plan(batching.encode_requests(batches, rows))).group(1)
     assert len(re.findall(r"\bconversion_id#", collected)) == 1
+
+
+def test_credit_is_decoded_once_and_without_other_measures(spark, data_root):
+    plan = _plan(jobs.attribution_from_responses(spark, f"{data_root}/sf0.001"))
+    credit = _plan(jobs.Inputs(spark, f"{data_root}/sf0.001").scorer_credit())
+    assert "parse_json" not in plan + credit and "initializer" not in credit

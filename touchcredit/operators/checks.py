@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchcredit.sources.tables import stored
+
 
 def journey_credit_check(native_scored: DataFrame, scorer: DataFrame) -> DataFrame:
     """Per journey: rows, native sum, scorer rows inside the journey, their
@@ -172,6 +174,7 @@ def fit_native_weights(native_scored: DataFrame, scorer: DataFrame) -> DataFrame
         ["conversion_id", "session_id"],
     ).where(F.col("y").isNotNull())
     names = ["initializer", "holder", "closer"]
+    rows = stored(rows.select(*names, "y"), "compared-credit")  # summed twice
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("y") * F.col("y")).alias("yy")]
     for i, a in enumerate(names):
         aggs.append(F.sum(F.col(a) * F.col("y")).alias(f"b{i}"))
