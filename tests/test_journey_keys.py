@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from touchcredit.operators import batching, greedy_batches, journey_stats
+from touchcredit.operators import batching, greedy_batches, journey_stats, reporting
 from touchcredit.operators.journeys import JOURNEY_COLUMNS
 from touchcredit.plans import jobs
+from touchcredit.sources.tables import SESSION_COSTS
 
 
 def _plan(df, kind="optimizedPlan"):
@@ -63,3 +64,11 @@ def test_credit_is_decoded_once_and_without_other_measures(spark, data_root):
     plan = _plan(jobs.attribution_from_responses(spark, f"{data_root}/sf0.001"))
     credit = _plan(jobs.Inputs(spark, f"{data_root}/sf0.001").scorer_credit())
     assert "parse_json" not in plan + credit and "initializer" not in credit
+
+
+def test_costs_are_shuffled_once_for_the_report(spark):
+    sessions = spark.createDataFrame([("s1", "tv", "2026-01-01")], "session_id string, channel_name string, event_date string")
+    costs = spark.createDataFrame([("s1", 2.0), ("s1", 2.0)], SESSION_COSTS)
+    rows = reporting.session_cost_rows(reporting.reported_sessions(sessions), costs)
+    assert [r.cost for r in rows.collect()] == [2.0]
+    assert not re.search(r"hashpartitioning\(session_id#\d+, cost", _plan(rows, "executedPlan"))

@@ -131,12 +131,15 @@ def measure_sums(
     Cost rows and credit rows (credit already joined to its conversion) form
     one fact stream that meets the sessions in a single join on session_id,
     and one aggregate per group replaces a full outer join of two aggregates.
+    Both kinds are dealt out by session_id before they are put together, so
+    each row is shuffled once for that join, and as plain doubles.
     """
     sess = reported_sessions(sessions_clean)
     conv = distinct_conversions(conversions).select("conv_id", "revenue", "conv_date")
     credit_c = credit.select("conv_id", "session_id", "ihc").join(
         conv, "conv_id", "inner" if credit_needs_conversion else "left"
     )
+    credit_c = credit_c.select("session_id", "ihc", "revenue", "conv_date").repartition("session_id")
     null_units = F.lit(None).cast(EXACT)
     cost_facts = distinct_costs(costs).select(
         "session_id",
