@@ -288,6 +288,16 @@ def test_scores_equal_a_model_of_all_other_texts(spark):
         assert got[i].n_words == n_words and got[i].score == pytest.approx(want)
 
 
+def test_pairs_are_counted_by_blocks_of_texts(spark, monkeypatch):
+    texts = [prose(i, 40, 60) for i in range(30)] + [prose(3, 40, 60), None]
+    monkeypatch.setattr(ngram_scores, "BLOCK_BYTES", 1500)
+    monkeypatch.setattr(ngram_scores, "RANGE_BYTES", 2500)
+    scores = ngram_scores.scored(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)]))
+    got = {r.doc_id: r.score for r in scores.collect()}
+    assert [got[i] for i in range(len(texts))] == [want and pytest.approx(want) for _, want in plain_scores(texts)]
+    assert "Join" not in scores._jdf.queryExecution().executedPlan().toString()  # would shuffle each pair of each text as a row
+
+
 def test_random_letters_score_below_ordinary_text(spark):
     rng = np.random.default_rng(1)
     junk = " ".join("".join(map(chr, rng.integers(97, 123, 9))) for _ in range(400))
