@@ -30,6 +30,7 @@ CAPACITY = 4096
 END_TOKEN = 1
 GROUP_BYTES = 16 << 20  # of text; a group's tokens take about as much
 GROUP_DOCUMENTS = 200_000
+BATCH_BYTES = 2 << 20  # of tokens that a task hands on at once; it holds them three times
 
 
 def best_two_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
@@ -123,7 +124,7 @@ def tokenized(docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str | N
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id.as_py(), piece, at // 4, len(part) // 4, part))
                     size += len(part)
-                    if size > 16 << 20:
+                    if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                         rows, size = [], 0
             if rows:

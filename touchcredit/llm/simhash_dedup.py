@@ -126,6 +126,7 @@ def keyed(prints: DataFrame, side: int, name: str) -> DataFrame:
                 part = values[at : at + 10_000]
                 rows, keys = keys_of(part.view(np.uint64), side)
                 yield pa.RecordBatch.from_arrays([pa.array(part[rows]), pa.array(keys)], [name, "key"])
+        golay_indices.cache_clear()  # 16 MB, which would stay with the worker in later stages
 
     return prints.mapInArrow(explode, f"{name} bigint, key bigint")
 
